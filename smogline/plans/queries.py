@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smogline.config import FEATURES, SEED
+from smogline.config import CLASSES, FEATURES, MODEL_NAME, SEED
 from smogline.functions.calendar import calendar_columns
 from smogline.functions.indices import (
     aqi,
@@ -34,7 +34,12 @@ from smogline.operators.cleaning import (
 )
 from smogline.operators.responses import RESPONSE_COLUMNS
 from smogline.operators.split import stratified_split as split_rows
+from smogline.ml.inspect import PROFILE_SCHEMA
+from smogline.ml.persistence import load_model, serving_info
+from smogline.ml.scoring import predict, readings_scored
+from smogline.ml.training import TrainedModel
 from smogline.plans import readings as reading_jobs
+from smogline.plans import training
 from smogline.plans.scoring import respond, score_batch
 from smogline.sources import requests as req
 from smogline.sources.tables import ADVICE, READINGS, REQUESTS, output_dir, read_table, write_parquet
@@ -309,3 +314,138 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_batch(
         read_table(spark, data_dir, REQUESTS), read_table(spark, data_dir, ADVICE), output_dir(spark, "score_requests_batch")
     )
+
+
+# ---- the risk model ------------------------------------------------------------------------------
+
+# One trained model per (Spark application, data folder), so that the reports of
+# one training run are not refitted for every query in the same session.
+_TRAINED: dict[tuple[str, str], TrainedModel] = {}
+
+
+def trained_model(spark: SparkSession, data_dir: str) -> TrainedModel:
+    """Train (once per session and folder) on the labelled readings and save the model."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _TRAINED:
+        out = output_dir(spark, "train_risk_model")
+        labelled = reading_jobs.label_job(_readings(spark, data_dir), f"{out}/labelled")
+        _TRAINED[key] = training.train_model(spark, labelled, out, ["reading_id"])
+    return _TRAINED[key]
+
+
+def _labelled_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{trained_model(spark, data_dir).extras['out_dir']}/labelled/labelled")
+
+
+def train_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and train/test accuracy of the fitted tree."""
+    stats = training.tree_summary(spark, trained_model(spark, data_dir))
+    schema = "depth int, num_nodes int, num_leaves int, min_leaf_rows bigint, train_accuracy double, test_accuracy double"
+    return spark.createDataFrame([stats], schema)
+
+
+def model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled reading scored by the model."""
+    trained = trained_model(spark, data_dir)
+    return readings_scored(_labelled_written(spark, data_dir), trained.model)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized impurity decrease per feature, ranked."""
+    imp = trained_model(spark, data_dir).extras["importances"]
+    order = sorted(range(len(FEATURES)), key=lambda i: (-imp[i], i))
+    rows = [(FEATURES[i], float(imp[i]), rank + 1) for rank, i in enumerate(order)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+
+
+def tree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per tree node with its split, impurity, share and class counts."""
+    return spark.createDataFrame(training.tree_profile(spark, trained_model(spark, data_dir)), PROFILE_SCHEMA)
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold stratified cross-validation accuracy over the training rows."""
+    trained = trained_model(spark, data_dir)
+    if "cv" not in trained.extras:
+        trained.extras["cv"] = training.cross_validate(spark, trained)
+    return spark.createDataFrame(trained.extras["cv"], "fold int, n_rows bigint, accuracy double")
+
+
+def sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model predictions for the five smallest distinct reading ids."""
+    trained = trained_model(spark, data_dir)
+    labelled = _labelled_written(spark, data_dir)
+    first = reports.preview(labelled.select("reading_id", "risk_level", *FEATURES), "reading_id", 5)
+    scored = predict(first, trained.model)
+    probs = F.create_map(*[x for i in range(3) for x in (F.lit(f"class_{i}"), F.element_at("fractions", i + 1))])
+    return scored.select(
+        "reading_id",
+        F.struct(*FEATURES).alias("input"),
+        F.col("risk_level").alias("actual"),
+        F.col("prediction").alias("predicted"),
+        probs.alias("probabilities"),
+    ).orderBy("reading_id")
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the trained and the reloaded model side by side, per distinct reading."""
+    trained = trained_model(spark, data_dir)
+    loaded = load_model(spark, trained.model_path)
+    if loaded is None:
+        raise ValueError(f"no model saved under {trained.model_path}")
+    rows = _labelled_written(spark, data_dir).select("reading_id", *FEATURES).dropDuplicates(["reading_id"])
+    both = predict(predict(rows, trained.model, "before_"), loaded[0], "after_")
+    return both.select(
+        "reading_id",
+        F.col("before_prediction").alias("prediction_before"),
+        F.col("after_prediction").alias("prediction_after"),
+        (F.col("before_fractions") == F.col("after_fractions")).alias("same_probabilities"),
+    )
+
+
+def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card of the model that scoring uses."""
+    loaded = load_model(spark, trained_model(spark, data_dir).model_path)
+    return serving_info(spark, None if loaded is None else loaded[1])
+
+
+def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, evaluate, cross-validate and save the classifier; one summary row."""
+    trained = trained_model(spark, data_dir)
+    cv = cross_validate(spark, data_dir).agg(F.avg("accuracy")).first()[0]
+    row = (
+        MODEL_NAME,
+        trained.n_train,
+        trained.n_test,
+        float(trained.test_accuracy),
+        cv,
+        list(FEATURES),
+        list(CLASSES),
+    )
+    schema = (
+        "model_type string, n_train bigint, n_test bigint, test_accuracy double, cv_mean_accuracy double, "
+        "features array<string>, classes array<string>"
+    )
+    return spark.createDataFrame([row], schema)
+
+
+def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out precision, recall, F1 and support per class (also writes the confusion matrix)."""
+    trained = trained_model(spark, data_dir)
+    return spark.read.parquet(f"{trained.extras['out_dir']}/evaluation/report")
+
+
+def score_requests_model_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-path responses and rejects for all stored requests, both written as tables."""
+    trained = trained_model(spark, data_dir)
+    loaded = load_model(spark, trained.model_path)
+    if loaded is None:
+        raise ValueError(f"no model saved under {trained.model_path}")
+    model, card = loaded
+    return score_batch(
+        read_table(spark, data_dir, REQUESTS),
+        read_table(spark, data_dir, ADVICE),
+        output_dir(spark, "score_requests_model_batch"),
+        model,
+        card["accuracy"],
+    )

@@ -38,11 +38,15 @@ from smogline.ml.inspect import PROFILE_SCHEMA
 from smogline.ml.persistence import load_model, serving_info
 from smogline.ml.scoring import predict, readings_scored
 from smogline.ml.training import TrainedModel
+from smogline.plans import export
+from smogline.plans import ingest as ingest_job
 from smogline.plans import readings as reading_jobs
 from smogline.plans import training
 from smogline.plans.scoring import respond, score_batch
 from smogline.sources import requests as req
-from smogline.sources.tables import ADVICE, READINGS, REQUESTS, output_dir, read_table, write_parquet
+from smogline.sources import sensor_csv
+from smogline.streaming import jobs as streams
+from smogline.sources.tables import ADVICE, READINGS, REQUESTS, SENSOR_FILES, output_dir, read_table, write_parquet
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,3 +453,127 @@ def score_requests_model_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         model,
         card["accuracy"],
     )
+
+
+# ---- uploaded CSV files --------------------------------------------------------------------------
+
+
+def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_job.parsed_uploads(read_table(spark, data_dir, SENSOR_FILES))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable landed CSV file as canonical reading columns, one row per data line."""
+    return sensor_csv.scan(_parsed_files(spark, data_dir))
+
+
+def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw header name of the readable files and its canonical name."""
+    return sensor_csv.header_names(_parsed_files(spark, data_dir))
+
+
+def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed CSV file: whether it loaded, data lines and header fields."""
+    return sensor_csv.load_report(_parsed_files(spark, data_dir))
+
+
+def parse_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which date or time columns of the uploads parse as timestamps in every value."""
+    return sensor_csv.date_time_profile(_parsed_files(spark, data_dir))
+
+
+def unify_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wall-clock timestamp per CSV data line from the date and time columns present."""
+    return sensor_csv.readings_with_timestamp(_parsed_files(spark, data_dir)).select("file_id", "line_number", "timestamp")
+
+
+def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readable files stacked by canonical column name, raw text, missing columns NULL."""
+    parsed = _parsed_files(spark, data_dir)
+    return sensor_csv.raw_rows(parsed, sensor_csv.column_names(parsed))
+
+
+def ingest_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned, typed readings table built from all landed uploads (written)."""
+    table, _ = ingest_job.ingest(spark, read_table(spark, data_dir, SENSOR_FILES), output_dir(spark, "ingest_sensor_files"))
+    return table
+
+
+# ---- streams -------------------------------------------------------------------------------------
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stored requests as a stream on the rule path; returns the response sink."""
+    out = output_dir(spark, "stream_predict")
+    requests = streams.table_stream(spark, data_dir, REQUESTS, read_table(spark, data_dir, REQUESTS).schema)
+    q = streams.start_request_scoring(
+        requests, read_table(spark, data_dir, ADVICE), f"{out}/responses", f"{out}/quarantine", f"{out}/checkpoint"
+    )
+    _run_to_end(q)
+    return spark.read.parquet(f"{out}/responses").select(*RESPONSE_COLUMNS)
+
+
+def stream_predict_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stored requests as a stream with the saved model, loaded once."""
+    trained = trained_model(spark, data_dir)
+    loaded = load_model(spark, trained.model_path)
+    if loaded is None:
+        raise ValueError(f"no model saved under {trained.model_path}")
+    model, card = loaded
+    out = output_dir(spark, "stream_predict_model")
+    requests = streams.table_stream(spark, data_dir, REQUESTS, read_table(spark, data_dir, REQUESTS).schema)
+    q = streams.start_request_scoring(
+        requests,
+        read_table(spark, data_dir, ADVICE),
+        f"{out}/responses",
+        f"{out}/quarantine",
+        f"{out}/checkpoint",
+        model,
+        card["accuracy"],
+    )
+    _run_to_end(q)
+    return spark.read.parquet(f"{out}/responses").select(*RESPONSE_COLUMNS)
+
+
+def stream_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the stored readings as a stream; returns the scored-readings sink."""
+    out = output_dir(spark, "stream_score_readings")
+    readings = streams.table_stream(spark, data_dir, READINGS, _readings(spark, data_dir).schema)
+    _run_to_end(streams.start_reading_scores(readings, f"{out}/scored", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/scored").select(*streams.SCORED_READING_COLUMNS)
+
+
+def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed uploads as a stream; returns the readings sink."""
+    out = output_dir(spark, "stream_ingest_files")
+    files = streams.table_stream(spark, data_dir, SENSOR_FILES, read_table(spark, data_dir, SENSOR_FILES).schema)
+    _run_to_end(streams.start_file_ingest(files, f"{out}/readings", f"{out}/load_report", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/readings").drop("batch_id")
+
+
+# ---- exports and the full run --------------------------------------------------------------------
+
+
+def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model card, dashboard and sample predictions written as JSON documents and verified."""
+    trained = trained_model(spark, data_dir)
+    labelled = _labelled_written(spark, data_dir)
+    docs = (
+        export.model_info_document(spark, trained.test_accuracy)
+        .unionByName(export.dashboard_document(reports.dashboard(labelled, trained.test_accuracy)))
+        .unionByName(export.samples_document(sample_predictions(spark, data_dir), ["reading_id"]))
+    )
+    return export.export_documents(docs, output_dir(spark, "json_export"))
+
+
+def full_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load uploads (or synthetic rows), clean, label, train, evaluate, save, dashboard, export."""
+    from smogline.plans.full_run import run
+
+    return run(spark, read_table(spark, data_dir, SENSOR_FILES), output_dir(spark, "full_training_run"))

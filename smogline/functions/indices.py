@@ -84,7 +84,11 @@ def label_code(risk: Column) -> Column:
 
 
 def label_name(code: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(c) for c in CLASSES]), code.cast("int") + 1)
+    """Class name of a code; NULL stays NULL."""
+    expr = F.lit(None).cast("string")
+    for i, name in enumerate(CLASSES):
+        expr = F.when(code == float(i), F.lit(name)).otherwise(expr)
+    return expr
 
 
 def _by_risk(risk: Column, values: dict[str, Column]) -> Column:

@@ -18,9 +18,14 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
+def strip_space(text: Column) -> Column:
+    """Text without surrounding white space (spaces, tabs, line ends)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_decimal(text: Column) -> Column:
     """Trimmed text read as a finite double, NULL when empty or not a number."""
-    t = F.trim(text)
+    t = strip_space(text)
     # Text matching the pattern casts to a finite value or, on overflow, to an infinity.
     value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)

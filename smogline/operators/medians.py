@@ -69,15 +69,23 @@ def exact_medians(
                 for i, s in state.items()
             ],
         ).first()
-        for i, s in state.items():
+        for i, s in list(state.items()):
             k_lo, k_hi = _middle_ranks(s["n"])
             below, inside = counts[f"b_{i}"], counts[f"w_{i}"]
             if below <= k_lo and below + inside >= k_hi + 1:
                 s["below"], s["inside"] = below, inside
             else:
                 s["lo"], s["hi"], s["below"], s["inside"] = s["min"], s["max"], 0, s["n"]
+            if s["lo"] == s["hi"]:
+                # Both middle ranks fall on one repeated value.
+                result[columns[i]] = float(s["lo"])
+                del state[i]
+                continue
+            # Collect when the bracket is small, or when narrowing made no progress.
+            s["stalled"] = s.get("previous", None) is not None and s["inside"] >= s["previous"]
+            s["previous"] = s["inside"]
 
-        small = {i: s for i, s in state.items() if s["inside"] <= max_collect}
+        small = {i: s for i, s in state.items() if s["inside"] <= max_collect or s["stalled"]}
         if small:
             pairs = F.explode(
                 F.array(

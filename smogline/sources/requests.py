@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.config import DEFAULT_LOCATION, FEATURES, REQUEST_DEFAULTS
-from smogline.functions.numbers import parse_decimal
+from smogline.functions.numbers import parse_decimal, strip_space
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -28,7 +28,7 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
     The work is split into narrow projection layers so that each generated
     expression stays small enough for whole-stage code generation.
     """
-    text = F.trim(F.col("payload"))
+    text = strip_space(F.col("payload"))
     shaped = text.startswith("{") & text.endswith("}")
     keys = [*FEATURES, "location"]
     step = requests.withColumn("_v", F.when(shaped, F.try_parse_json(text)))

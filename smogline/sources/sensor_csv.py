@@ -75,7 +75,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         & ~F.exists("_data", _open_quote)
         & ~F.exists("rows", lambda r: F.size(r) > n_header)
     )
-    return step.select(
+    checked = step.select(
         "file_id",
         "file_name",
         F.coalesce(readable, F.lit(False)).alias("readable"),
@@ -83,6 +83,17 @@ def parse_files(files: DataFrame) -> DataFrame:
         F.transform("header_raw", canonical_header).alias("header"),
         "rows",
     )
+    # Unreadable files keep their header for the load report but contribute no lines.
+    return checked.withColumn("rows", F.when(F.col("readable"), F.col("rows")).otherwise(F.array().cast("array<array<string>>")))
+
+
+def _if_readable(name: str) -> Column:
+    """The array column for readable files, NULL otherwise.
+
+    Exploding NULL yields no rows. Unlike a filter, this cannot be pushed below
+    the parsing projection, so each file is parsed exactly once.
+    """
+    return F.when(F.col("readable"), F.col(name)).alias(name)
 
 
 def load_report(parsed: DataFrame) -> DataFrame:
@@ -91,7 +102,7 @@ def load_report(parsed: DataFrame) -> DataFrame:
         "file_id",
         "file_name",
         F.col("readable").alias("loaded"),
-        F.when(F.col("readable"), F.size("rows")).otherwise(0).cast("bigint").alias("row_count"),
+        F.size("rows").cast("bigint").alias("row_count"),
         F.when(F.col("readable"), F.size("header")).cast("int").alias("column_count"),
     )
 
@@ -105,18 +116,18 @@ def raw_rows(parsed: DataFrame, names: list[str], keep: list[str] | None = None)
     """
     keep = keep or []
     positions = {n: F.array_position("header", n).cast("int") for n in names}
-    per_file = parsed.where(F.col("readable")).select(
+    per_file = parsed.select(
         "file_id", "rows", *keep, *[p.alias(f"_p_{i}") for i, p in enumerate(positions.values())]
     )
-    lines = per_file.select(
-        "file_id", *keep, *[f"_p_{i}" for i in range(len(names))], F.posexplode("rows").alias("_pos", "_fields")
-    )
-    return lines.select(
-        "file_id",
-        (F.col("_pos") + 1).cast("int").alias("line_number"),
-        *keep,
-        *[F.get("_fields", F.col(f"_p_{i}") - 1).alias(n) for i, n in enumerate(names)],
+    # Pick the named fields inside the array function, then explode small structs.
+    lines = F.transform(
+        "rows",
+        lambda r, i: F.struct(
+            (i + 1).cast("int").alias("line_number"),
+            *[F.get(r, F.col(f"_p_{k}") - 1).alias(n) for k, n in enumerate(names)],
+        ),
     )
+    return per_file.select("file_id", *keep, F.inline(lines)).select("file_id", "line_number", *keep, *names)
 
 
 def scan(parsed: DataFrame, extra: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -136,8 +147,7 @@ def scan(parsed: DataFrame, extra: list[str] | None = None, keep: list[str] | No
 def header_names(parsed: DataFrame) -> DataFrame:
     """Distinct raw header fields of readable files with their canonical names."""
     return (
-        parsed.where(F.col("readable"))
-        .select(F.explode("header_raw").alias("raw_header"))
+        parsed.select(F.explode(_if_readable("header_raw")).alias("raw_header"))
         .distinct()
         .select("raw_header", canonical_header(F.col("raw_header")).alias("canonical"))
     )
@@ -145,7 +155,7 @@ def header_names(parsed: DataFrame) -> DataFrame:
 
 def column_names(parsed: DataFrame) -> list[str]:
     """Canonical column names across readable files (a short list, one entry per distinct name)."""
-    rows = parsed.where(F.col("readable")).select(F.explode(F.array_distinct("header")).alias("n")).distinct().collect()
+    rows = parsed.select(F.explode(F.array_distinct(_if_readable("header"))).alias("n")).distinct().collect()
     return sorted(r["n"] for r in rows)
 
 
@@ -155,9 +165,7 @@ def _blank_to_null(c: Column) -> Column:
 
 def date_time_profile(parsed: DataFrame) -> DataFrame:
     """Per canonical column whose name has 'date' or 'time': values, unparseable values, verdict."""
-    per_line = parsed.where(F.col("readable")).select(
-        "header", F.explode("rows").alias("_fields")
-    )
+    per_line = parsed.select("header", F.explode("rows").alias("_fields"))
     pairs = per_line.select(
         F.explode(
             F.filter(

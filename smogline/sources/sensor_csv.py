@@ -165,15 +165,11 @@ def _blank_to_null(c: Column) -> Column:
 
 def date_time_profile(parsed: DataFrame) -> DataFrame:
     """Per canonical column whose name has 'date' or 'time': values, unparseable values, verdict."""
-    per_line = parsed.select("header", F.explode("rows").alias("_fields"))
-    pairs = per_line.select(
-        F.explode(
-            F.filter(
-                F.arrays_zip(F.col("header").alias("name"), F.col("_fields").alias("value")),
-                lambda x: x["name"].contains("date") | x["name"].contains("time"),
-            )
-        ).alias("p")
-    )
+    def date_time_fields(r):
+        zipped = F.arrays_zip(F.col("header").alias("name"), r.alias("value"))
+        return F.filter(zipped, lambda x: x["name"].contains("date") | x["name"].contains("time"))
+
+    pairs = parsed.select(F.explode(F.flatten(F.transform("rows", date_time_fields))).alias("p"))
     value = _blank_to_null(F.col("p.value"))
     return (
         pairs.groupBy(F.col("p.name").alias("column_name"))

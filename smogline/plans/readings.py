@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +52,5 @@ def dashboard_job(labelled: DataFrame, out_path: str, model_accuracy: float = 0.
     return doc
 
 
-def json_text(row_dict: dict) -> str:
-    return json.dumps(row_dict, default=str, allow_nan=False)
-
-
 def calendar_of(readings: DataFrame) -> DataFrame:
     return with_calendar(readings, "observed_at").withColumn("pm25", F.nanvl("pm25", F.lit(None).cast("double")))

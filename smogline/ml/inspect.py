@@ -25,6 +25,7 @@ def tree_nodes(spark: SparkSession, model_path: str) -> dict[int, dict]:
         nodes[r["id"]] = {
             "id": r["id"],
             "impurity": r["impurity"],
+            "prediction": r["prediction"],
             "left": r["leftChild"],
             "right": r["rightChild"],
             "feature": r["featureIndex"] if r["leftChild"] >= 0 else None,

@@ -46,9 +46,22 @@ def confusion_matrix(pairs: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)))
 
 
+def accuracy_from_matrix(cm: DataFrame) -> DataFrame:
+    """n_rows, correct and accuracy from the nine confusion cells."""
+    agg = cm.agg(
+        F.sum("count").cast("bigint").alias("n_rows"),
+        F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0)).cast("bigint").alias("correct"),
+    )
+    return agg.select("n_rows", "correct", F.when(F.col("n_rows") > 0, F.col("correct") / F.col("n_rows")).alias("accuracy"))
+
+
 def classification_report(pairs: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, plus macro and weighted averages."""
-    cm = confusion_matrix(pairs)
+    return report_from_matrix(confusion_matrix(pairs))
+
+
+def report_from_matrix(cm: DataFrame) -> DataFrame:
+    """The classification report computed from the nine confusion cells only."""
     tp = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0))
     per_actual = cm.groupBy(F.col("actual").alias("label")).agg(
         F.sum("count").alias("support"), tp.alias("tp")

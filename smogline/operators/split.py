@@ -29,7 +29,9 @@ def bucket_count(n: int) -> int:
     return max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
 
 
-def stratified_rank(df: DataFrame, class_col: str, key_cols: list[str], n: int, seed: int = SEED) -> DataFrame:
+def stratified_rank(
+    df: DataFrame, class_col: str, key_cols: list[str], n: int, n_classes: int, seed: int = SEED
+) -> DataFrame:
     """Add ``class_rank``: 0-based position of each row inside its class, in seeded hash order."""
     buckets = bucket_count(n)
     key = [F.col(k) for k in key_cols]
@@ -48,7 +50,8 @@ def stratified_rank(df: DataFrame, class_col: str, key_cols: list[str], n: int,
             )
         ).alias("_offset"),
     ).fillna({"_offset": 0})
-    if buckets * 16 <= MAX_BROADCAST_ROWS:
+    # The offset table has at most one row per (class, bucket).
+    if n_classes * buckets <= MAX_BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
     ranked = local.join(offsets, [class_col, "_bucket"], "left")
     return ranked.withColumn("class_rank", F.col("_offset") + F.col("_local")).drop("_h", "_bucket", "_local", "_offset")
@@ -91,7 +94,7 @@ def stratified_split(
     """
     n = sum(class_counts.values())
     quotas = test_quotas(class_counts, test_fraction)
-    ranked = stratified_rank(df, class_col, key_cols, n, seed)
+    ranked = stratified_rank(df, class_col, key_cols, n, len(class_counts), seed)
     quota = _by_class(class_col, quotas)
     out = ranked.withColumn("is_test", F.col("class_rank") < quota)
     if folds:

@@ -8,10 +8,12 @@ recomputes from the written files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.config import CV_FOLDS, FEATURES, SEED
+from smogline.config import CLASSES, CV_FOLDS, FEATURES, SEED
 from smogline.ml import inspect
 from smogline.ml.persistence import model_card, save_model
 from smogline.ml.scoring import predict
@@ -58,12 +60,13 @@ def train_model(
         raise ValueError(f"features without any value cannot be used for training: {missing}")
     model = fit_pipeline(train, scaling, balanced_weights(train_counts), seed)
 
-    pairs = prediction_pairs(test, model)
-    acc_row = metrics.accuracy(pairs).first()
-    test_accuracy = acc_row["accuracy"] if acc_row["accuracy"] is not None else 0.0
-    metrics.classification_report(pairs).write.mode("overwrite").parquet(f"{out_dir}/evaluation/report")
-    metrics.confusion_matrix(pairs).write.mode("overwrite").parquet(f"{out_dir}/evaluation/confusion")
-    metrics.accuracy(pairs).write.mode("overwrite").parquet(f"{out_dir}/evaluation/accuracy")
+    # One pass over the test rows gives the nine confusion cells; the report and
+    # the accuracy are derived from those cells.
+    cm = write_parquet(metrics.confusion_matrix(prediction_pairs(test, model)), f"{out_dir}/evaluation/confusion")
+    accuracy = write_parquet(metrics.accuracy_from_matrix(cm), f"{out_dir}/evaluation/accuracy")
+    metrics.report_from_matrix(cm).write.mode("overwrite").parquet(f"{out_dir}/evaluation/report")
+    acc_value = accuracy.first()["accuracy"]
+    test_accuracy = acc_value if acc_value is not None else 0.0
 
     importances = list(model.stages[-1].featureImportances.toArray())
     model_path = f"{out_dir}/model"
@@ -82,35 +85,44 @@ def train_model(
 
 
 def cross_validate(spark: SparkSession, trained: TrainedModel, folds: int = CV_FOLDS, seed: int = SEED) -> list[dict]:
-    """Accuracy per stratified fold of the training rows; a failing fold reports NULL."""
+    """Accuracy per stratified fold of the training rows; a failing fold reports NULL.
+
+    The folds are independent Spark jobs, so they are submitted concurrently and
+    share the cluster.
+    """
     train = spark.read.parquet(trained.split_path).where(~F.col("is_test"))
     per_fold = train.groupBy("fold", "risk_level").count().collect()
     sizes: dict[int, dict[str, int]] = {}
     for r in per_fold:
         sizes.setdefault(r["fold"], {})[r["risk_level"]] = r["count"]
-    results = []
-    for k in range(1, folds + 1):
+
+    def one_fold(k: int) -> dict:
         fold_size = sum(sizes.get(k, {}).values())
         try:
-            fit_counts = {
-                c: sum(s.get(c, 0) for f, s in sizes.items() if f != k) for c in trained.train_counts
-            }
+            fit_counts = {c: sum(s.get(c, 0) for f, s in sizes.items() if f != k) for c in trained.train_counts}
             model = fit_pipeline(train.where(F.col("fold") != k), trained.scaling, balanced_weights(fit_counts), seed)
             acc = metrics.accuracy(prediction_pairs(train.where(F.col("fold") == k), model)).first()["accuracy"]
         except Exception:
             acc = None
-        results.append({"fold": k, "n_rows": fold_size, "accuracy": acc})
-    return results
+        return {"fold": k, "n_rows": fold_size, "accuracy": acc}
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        return list(pool.map(one_fold, range(1, folds + 1)))
 
 
 def tree_summary(spark: SparkSession, trained: TrainedModel) -> dict:
-    """Depth, node counts, fewest training rows in a leaf and train/test accuracy."""
+    """Depth, node counts, fewest training rows in a leaf and train/test accuracy.
+
+    One pass counts training rows per (leaf, class); since every row reaching a
+    leaf gets that leaf's class, the training accuracy follows from those counts.
+    """
     tree = trained.model.stages[-1]
     nodes = inspect.tree_nodes(spark, trained.model_path)
-    split = spark.read.parquet(trained.split_path)
-    train = split.where(~F.col("is_test"))
+    train = spark.read.parquet(trained.split_path).where(~F.col("is_test"))
     leaf_counts = inspect.leaf_class_counts(trained.model.stages[0].transform(train), nodes)
-    train_acc = metrics.accuracy(prediction_pairs(train, trained.model)).first()["accuracy"]
+    total = sum(sum(c.values()) for c in leaf_counts.values())
+    correct = sum(c[CLASSES[int(nodes[leaf]["prediction"])]] for leaf, c in leaf_counts.items())
+    train_acc = correct / total if total else None
     return {
         "depth": tree.depth,
         "num_nodes": tree.numNodes,

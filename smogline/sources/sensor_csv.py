@@ -171,11 +171,23 @@ def date_time_profile(parsed: DataFrame) -> DataFrame:
 
     pairs = parsed.select(F.explode(F.flatten(F.transform("rows", date_time_fields))).alias("p"))
     value = _blank_to_null(F.col("p.value"))
+    stats = pairs.groupBy(F.col("p.name").alias("column_name")).agg(
+        F.count(value).alias("value_count"),
+        F.count_if(value.isNotNull() & parse_timestamp(value).isNull()).alias("bad_count"),
+    )
+    # Columns of readable files that hold no values (header-only files) still get a row.
+    names = (
+        parsed.where(F.col("readable"))
+        .select(F.explode(F.array_distinct("header")).alias("column_name"))
+        .where(F.col("column_name").contains("date") | F.col("column_name").contains("time"))
+        .distinct()
+    )
     return (
-        pairs.groupBy(F.col("p.name").alias("column_name"))
-        .agg(
-            F.count(value).alias("value_count"),
-            F.count_if(value.isNotNull() & parse_timestamp(value).isNull()).alias("bad_count"),
+        names.join(stats, "column_name", "left")
+        .select(
+            "column_name",
+            F.coalesce("value_count", F.lit(0)).cast("bigint").alias("value_count"),
+            F.coalesce("bad_count", F.lit(0)).cast("bigint").alias("bad_count"),
         )
         .withColumn("parsed", F.col("bad_count") == 0)
     )

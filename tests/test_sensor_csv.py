@@ -57,3 +57,12 @@ def test_scan_by_name_and_timestamps(spark):
     assert profile["date"]["bad_count"] == 1 and not profile["date"]["parsed"]
     assert profile["time"]["value_count"] == 2 and not profile["time"]["parsed"]
     assert profile["datetime"]["parsed"]
+
+
+def test_header_only_date_column_is_listed(spark):
+    rows = [(1, "landing", "a.csv", "pm25,date\n"), (2, "landing", "b.csv", "pm25,datetime\n1,2024-01-01\n")]
+    files = spark.createDataFrame(rows, "file_id bigint, folder string, file_name string, content string")
+    parsed = sensor_csv.parse_files(sensor_csv.landed_csv(files))
+    profile = {r["column_name"]: r for r in sensor_csv.date_time_profile(parsed).collect()}
+    assert profile["date"]["value_count"] == 0 and profile["date"]["parsed"]
+    assert profile["datetime"]["value_count"] == 1 and profile["datetime"]["bad_count"] == 0

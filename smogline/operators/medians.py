@@ -3,12 +3,14 @@
 Approach, per column:
 1. One aggregation pass takes the count and a narrow approximate bracket around
    the middle rank (``percentile_approx`` keeps bounded sketches per partition).
-2. A second pass counts values below and inside the bracket; if the bracket does
-   not provably contain the middle ranks it widens to [min, max].
-3. Once a bracket holds at most ``max_collect`` values, their distinct values
-   with counts (a grouped, partially aggregated result) are brought to the driver
-   and the exact middle values are read off. Otherwise the bracket is narrowed
-   again with a sketch over the bracket rows only.
+2. A second pass groups the values inside each bracket by value, with one extra
+   group counting the values below it, and brings at most ``max_collect`` groups
+   to the driver. When the counts prove that the bracket holds the middle ranks,
+   the median is read off; this is the usual case, two scans in all.
+3. Otherwise a counting pass checks each bracket (widening it to [min, max] when
+   it misses the middle ranks); once a bracket holds at most ``max_collect``
+   values, its distinct values with counts are collected. Larger brackets are
+   narrowed again with a sketch over the bracket rows only.
 
 All columns advance together, so every pass is one scan of the table.
 """
@@ -57,6 +59,17 @@ def exact_medians(
             "hi": q[1],
         }
 
+    if state:
+        grouped = _bracket_groups(df, columns, state, max_collect)
+        if grouped is not None:
+            for i, s in list(state.items()):
+                below, values = grouped.get(i, (0, []))
+                k_lo, k_hi = _middle_ranks(s["n"])
+                if below <= k_lo and below + sum(c for _, c in values) >= k_hi + 1:
+                    s["below"] = below
+                    result[columns[i]] = _read_median(sorted(values), s)
+                    del state[i]
+
     while state:
         # Count values below and inside each candidate bracket.
         counts = df.agg(
@@ -131,6 +144,36 @@ def exact_medians(
     return result
 
 
+def _bracket_groups(df: DataFrame, columns: list[str], state: dict[int, dict], max_collect: int):
+    """Per column: (values below the bracket, [(value, count)] inside it), or None if too many groups."""
+    entries = []
+    for i, s in state.items():
+        c = F.col(columns[i])
+        entries.append(
+            F.when(c < F.lit(s["lo"]), F.struct(F.lit(i).alias("i"), F.lit(None).cast("double").alias("v")))
+            .when(c <= F.lit(s["hi"]), F.struct(F.lit(i).alias("i"), c.cast("double").alias("v")))
+        )
+    rows = (
+        df.select(F.explode(F.array(*entries)).alias("p"))
+        .where(F.col("p").isNotNull())
+        .groupBy(F.col("p.i").alias("i"), F.col("p.v").alias("v"))
+        .count()
+        .limit(max_collect + 1)
+        .collect()
+    )
+    if len(rows) > max_collect:
+        return None
+    out: dict[int, tuple[int, list]] = {}
+    for r in rows:
+        below, values = out.get(r["i"], (0, []))
+        if r["v"] is None:
+            below = r["count"]
+        else:
+            values.append((r["v"], r["count"]))
+        out[r["i"]] = (below, values)
+    return out
+
+
 def _relative_bracket(s: dict, margin: float) -> list[float]:
     k_lo, k_hi = _middle_ranks(s["n"])
     inside = max(s["inside"], 1)

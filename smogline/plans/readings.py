@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogline.config import FEATURES
-from smogline.operators.cleaning import features_nan_as_null, impute_median, median_fill_report, with_calendar
+from smogline.operators.cleaning import features_nan_as_null, impute_median, with_calendar
 from smogline.operators.reports import aqi_stats, dashboard, data_profile, risk_counts, with_labels
 from smogline.sources.tables import write_parquet
 
@@ -25,13 +25,34 @@ def preprocess(readings: DataFrame, max_collect: int = 1_000_000) -> tuple[DataF
 
 
 def preprocess_job(readings: DataFrame, out_dir: str) -> DataFrame:
-    """Profile missing values, fill and add calendar fields, write the table and reports."""
-    data_profile(readings).write.mode("overwrite").parquet(f"{out_dir}/missing_profile")
+    """Profile missing values, fill and add calendar fields, write the table and reports.
+
+    The median report reuses the written profile's missing counts, so it costs no scan.
+    """
+    profile = write_parquet(data_profile(readings), f"{out_dir}/missing_profile")
     cleaned, medians = preprocess(readings)
-    median_fill_report(readings, medians).write.mode("overwrite").parquet(f"{out_dir}/median_report")
+    fill_report_from_profile(profile, medians).write.mode("overwrite").parquet(f"{out_dir}/median_report")
     return write_parquet(cleaned, f"{out_dir}/readings")
 
 
+def fill_report_from_profile(profile: DataFrame, medians: dict) -> DataFrame:
+    """The median report (as median_fill_report) built from a data profile and the medians."""
+    values = F.create_map(*[x for f, m in medians.items() for x in (F.lit(f), F.lit(m).cast("double"))])
+    rows = profile.where(F.col("column_name").isin(*medians)).select(
+        F.col("column_name").alias("feature"),
+        "row_count",
+        F.col("null_count").alias("missing_count"),
+        F.element_at(values, F.col("column_name")).alias("median"),
+    )
+    return rows.select(
+        "feature",
+        "row_count",
+        "missing_count",
+        F.when(F.col("median").isNotNull(), F.col("missing_count")).otherwise(F.lit(0).cast("bigint")).alias("filled_count"),
+        "median",
+    )
+
+
 def label(cleaned: DataFrame) -> DataFrame:
     return with_labels(cleaned)
 

@@ -69,3 +69,15 @@ def test_canonical_headers_and_idempotence(spark):
     for r in rows:
         assert r["c"] == HEADERS[r["raw"]]
         assert r["cc"] == r["c"]
+
+
+def test_median_report_from_profile_matches_direct_report(spark, sf001):
+    from smogline.operators.cleaning import features_nan_as_null, median_fill_report
+    from smogline.operators.reports import data_profile
+    from smogline.plans.readings import fill_report_from_profile
+
+    raw = spark.read.parquet(f"{sf001}/air_readings.parquet")
+    _, medians = impute_median(features_nan_as_null(raw))
+    direct = sorted(tuple(r) for r in median_fill_report(raw, medians).collect())
+    derived = sorted(tuple(r) for r in fill_report_from_profile(data_profile(raw), medians).collect())
+    assert direct == derived

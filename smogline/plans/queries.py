@@ -45,6 +45,7 @@ from smogline.plans import training
 from smogline.plans.scoring import respond, score_batch
 from smogline.sources import requests as req
 from smogline.sources import sensor_csv
+from smogline.sources.synthetic import synthetic_twins
 from smogline.streaming import jobs as streams
 from smogline.sources.tables import ADVICE, READINGS, REQUESTS, SENSOR_FILES, output_dir, read_table, write_parquet
 
@@ -155,6 +156,11 @@ def backfill_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_features(df, F.col("reading_id"), SEED).select("reading_id", *FEATURES)
 
 
+def synthetic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded synthetic twin of every distinct stored reading id (same keys, drawn values)."""
+    return synthetic_twins(_readings(spark, data_dir), "reading_id", SEED)
+
+
 def preprocess_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reading feed, written with its missing-value profile and median report."""
     return reading_jobs.preprocess_job(_readings(spark, data_dir), output_dir(spark, "preprocess_readings"))

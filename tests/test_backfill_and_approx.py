@@ -36,3 +36,16 @@ def test_approx_median_rank_error(spark):
     above = sum(1 for v in present if v > m)
     assert m in set(present)
     assert below <= 0.5 * n + 0.001 * n and above <= 0.5 * n + 0.001 * n
+
+
+def test_synthetic_twins_follow_the_fallback_distributions(spark):
+    from smogline.sources.synthetic import synthetic_readings, synthetic_twins
+
+    keys = spark.range(120_000).select((F.col("id") * 3).alias("reading_id")).union(spark.range(10).select((F.col("id") * 3).alias("reading_id")))
+    twins = synthetic_twins(keys, "reading_id")
+    stats = twins.agg(F.count("*").alias("n"), F.avg(F.log("pm25")).alias("lp"), F.avg("temperature").alias("t")).first()
+    assert stats["n"] == 120_000
+    assert abs(stats["lp"] - 2.5) < 0.01 and abs(stats["t"] - 28.0) < 0.05
+    a = synthetic_readings(spark, 500).collect()
+    b = synthetic_readings(spark, 500).repartition(7).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))

@@ -61,41 +61,54 @@ def classification_report(pairs: DataFrame) -> DataFrame:
 
 
 def report_from_matrix(cm: DataFrame) -> DataFrame:
-    """The classification report computed from the nine confusion cells only."""
-    tp = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0))
-    per_actual = cm.groupBy(F.col("actual").alias("label")).agg(
-        F.sum("count").alias("support"), tp.alias("tp")
+    """The classification report computed from the nine confusion cells only.
+
+    All arithmetic runs on one row in a fixed class order, so the averages do
+    not depend on the order in which rows arrive.
+    """
+    cells = cm.agg(
+        *[
+            F.sum(F.when((F.col("actual") == a) & (F.col("predicted") == p), F.col("count")).otherwise(0))
+            .cast("bigint")
+            .alias(f"{a}|{p}")
+            for a in CLASSES
+            for p in CLASSES
+        ]
     )
-    per_pred = cm.groupBy(F.col("predicted").alias("label")).agg(F.sum("count").alias("predicted_n"))
-    joined = per_actual.join(per_pred, "label")
 
-    def safe(num, den):
+    def cell(a: str, p: str):
+        return F.col(f"`{a}|{p}`")
+
+    def ratio(num, den):
         return F.when(den > 0, num / den).otherwise(F.lit(0.0))
 
-    classes = joined.select(
-        "label",
-        safe(F.col("tp"), F.col("predicted_n")).alias("precision"),
-        safe(F.col("tp"), F.col("support")).alias("recall"),
-        F.col("support").cast("bigint").alias("support"),
-    ).withColumn(
-        "f1",
-        safe(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")),
-    )
-    total = F.sum("support")
-    macro = classes.agg(
-        F.lit("macro avg").alias("label"),
-        F.avg("precision").alias("precision"),
-        F.avg("recall").alias("recall"),
-        F.avg("f1").alias("f1"),
-        total.cast("bigint").alias("support"),
-    )
-    weighted = classes.agg(
-        F.lit("weighted avg").alias("label"),
-        *[
-            F.when(total > 0, F.sum(F.col(m) * F.col("support")) / total).otherwise(F.lit(0.0)).alias(m)
-            for m in ("precision", "recall", "f1")
-        ],
-        total.cast("bigint").alias("support"),
+    cols = {}
+    for c in CLASSES:
+        tp = cell(c, c)
+        support = cell(c, CLASSES[0]) + cell(c, CLASSES[1]) + cell(c, CLASSES[2])
+        predicted = cell(CLASSES[0], c) + cell(CLASSES[1], c) + cell(CLASSES[2], c)
+        cols[f"s_{c}"] = support
+        cols[f"p_{c}"] = ratio(tp, predicted)
+        cols[f"r_{c}"] = ratio(tp, support)
+    per_class = cells.select(*[v.alias(k) for k, v in cols.items()])
+    per_class = per_class.withColumns(
+        {f"f_{c}": ratio(2 * F.col(f"p_{c}") * F.col(f"r_{c}"), F.col(f"p_{c}") + F.col(f"r_{c}")) for c in CLASSES}
     )
-    cols = ["label", "precision", "recall", "f1", "support"]
-    return classes.select(*cols).unionByName(macro.select(*cols)).unionByName(weighted.select(*cols))
+    total = F.col(f"s_{CLASSES[0]}") + F.col(f"s_{CLASSES[1]}") + F.col(f"s_{CLASSES[2]}")
+
+    def macro(m: str):
+        return (F.col(f"{m}_{CLASSES[0]}") + F.col(f"{m}_{CLASSES[1]}") + F.col(f"{m}_{CLASSES[2]}")) / 3.0
+
+    def weighted(m: str):
+        parts = [F.col(f"{m}_{c}") * F.col(f"s_{c}") for c in CLASSES]
+        return ratio(parts[0] + parts[1] + parts[2], total)
+
+    def entry(label, p, r, f, support):
+        return F.struct(
+            F.lit(label).alias("label"), p.alias("precision"), r.alias("recall"), f.alias("f1"), support.cast("bigint").alias("support")
+        )
+
+    entries = [entry(c, F.col(f"p_{c}"), F.col(f"r_{c}"), F.col(f"f_{c}"), F.col(f"s_{c}")) for c in CLASSES]
+    entries.append(entry("macro avg", macro("p"), macro("r"), macro("f"), total))
+    entries.append(entry("weighted avg", weighted("p"), weighted("r"), weighted("f"), total))
+    return per_class.select(F.inline(F.array(*entries)))

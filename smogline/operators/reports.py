@@ -183,3 +183,31 @@ def preview(df: DataFrame, key: str = "reading_id", n: int = 5) -> DataFrame:
     """The rows of the n smallest distinct keys, one row each, ordered by key."""
     keys = smallest_keys(df, key, n)
     return df.where(F.col(key).isin(keys)).dropDuplicates([key]).orderBy(key)
+
+
+def daily_station_summary(df: DataFrame) -> DataFrame:
+    """Per exact location text and calendar day of observation: pm25 mean, max, count and High rows."""
+    p = nan_to_null(F.col("pm25"))
+    return (
+        df.where(F.col("location").isNotNull() & F.col("observed_at").isNotNull())
+        .groupBy("location", F.to_date("observed_at").alias("day"))
+        .agg(
+            stable_mean(p).alias("avg_pm25"),
+            F.max(p).alias("max_pm25"),
+            F.count(p).alias("count_pm25"),
+            F.count_if(p > 35.4).alias("high_rows"),
+        )
+    )
+
+
+def high_risk_days(df: DataFrame) -> DataFrame:
+    """Per location: distinct calendar days with at least one High reading, and days observed.
+
+    Built on the daily summary, so each (location, day) is aggregated once and
+    partially inside each task before any shuffle.
+    """
+    daily = daily_station_summary(df)
+    return daily.groupBy("location").agg(
+        F.count(F.lit(1)).alias("days_observed"),
+        F.count_if(F.col("high_rows") > 0).alias("high_risk_days"),
+    )

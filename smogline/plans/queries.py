@@ -215,6 +215,16 @@ def location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.location_stats(_readings(spark, data_dir))
 
 
+def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, maximum and count of pm25 and High rows per station and observation day."""
+    return reports.daily_station_summary(_readings(spark, data_dir))
+
+
+def high_risk_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar days with a High reading, and days observed, per station."""
+    return reports.high_risk_days(_readings(spark, data_dir))
+
+
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline dashboard figures in one row (no model takes part)."""
     return reports.summary(reports.with_labels(_readings(spark, data_dir)), 0.0)

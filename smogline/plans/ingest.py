@@ -10,13 +10,14 @@ from smogline.functions.calendar import CALENDAR_COLUMNS, calendar_columns
 from smogline.operators.cleaning import impute_median
 from smogline.sources import sensor_csv
 from smogline.sources.synthetic import synthetic_readings
-from smogline.sources.tables import write_parquet
+from smogline.sources.tables import spread, write_parquet
 
 INGESTED_COLUMNS = ["file_id", "line_number", *FEATURES, "location", "timestamp", *CALENDAR_COLUMNS]
 
 
 def parsed_uploads(files: DataFrame) -> DataFrame:
-    return sensor_csv.parse_files(sensor_csv.landed_csv(files))
+    """Landed CSV files parsed per file row (spread over the cores when the input is one split)."""
+    return sensor_csv.parse_files(spread(sensor_csv.landed_csv(files), "file_id"))
 
 
 def ingest(spark: SparkSession, files: DataFrame, out_dir: str) -> tuple[DataFrame, str]:

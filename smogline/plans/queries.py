@@ -306,7 +306,8 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight valid feature values and location of each distinct request."""
-    parsed = req.parse_payloads(read_table(spark, data_dir, REQUESTS)).dropDuplicates(["request_id"])
+    requests = read_table(spark, data_dir, REQUESTS).repartition("request_id")
+    parsed = req.parse_payloads(requests).dropDuplicates(["request_id"])
     return parsed.select("request_id", "received_at", "is_object", *FEATURES, "location")
 
 

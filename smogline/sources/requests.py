@@ -91,7 +91,9 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
 def distinct_parsed_requests(requests: DataFrame) -> DataFrame:
     """One parsed row per request_id.
 
-    Parsing happens before the de-duplicating aggregate, which also keeps later
-    filters on ``error`` from being pushed back into the parse expressions.
+    Rows are first hash-partitioned by request_id, so parsing runs in parallel
+    and the de-duplicating aggregate needs no second shuffle. Parsing before
+    that aggregate also keeps later filters on ``error`` from being pushed back
+    into the parse expressions.
     """
-    return parsed_requests(requests).dropDuplicates(["request_id"])
+    return parsed_requests(requests.repartition("request_id")).dropDuplicates(["request_id"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from smogline.functions.indices import aqi, aqi_category, label_code, risk_level
+from smogline.functions.indices import AQI_CATEGORIES, aqi, aqi_category, label_code, risk_level
 from smogline.functions.numbers import nan_to_null, stable_mean
 
 
@@ -127,44 +127,73 @@ def summary(labelled: DataFrame, model_accuracy: float = 0.0) -> DataFrame:
     )
 
 
+def _shares(counts: dict[str, F.Column], total: F.Column) -> F.Column:
+    """Map of name to percent of total, leaving out names with no rows."""
+    entries = F.array(*[F.struct(F.lit(k).alias("k"), v.alias("n")) for k, v in counts.items()])
+    present = F.filter(entries, lambda e: e["n"] > 0)
+    return F.map_from_entries(F.transform(present, lambda e: F.struct(e["k"], F.lit(100.0) * e["n"] / total)))
+
+
 def dashboard(labelled: DataFrame, model_accuracy: float = 0.0) -> DataFrame:
     """Monthly trends, distributions, location statistics and summary as one row.
 
-    Each part is aggregated first; only the aggregated rows (one per month, level,
-    category or location) are gathered into the document.
+    Three scans: one grouped by month, one grouped by location, and one global
+    aggregate that yields the risk shares, the AQI-band shares and the summary
+    together. Only aggregated rows are gathered into the document.
     """
-    months = monthly_trends(labelled).agg(
-        F.sort_array(F.collect_list(F.struct("year", "month", "period", "avg_pm25"))).alias("monthly_trends")
+    month_rows = monthly_trends(labelled).select(F.struct("year", "month", "period", "avg_pm25").alias("m"))
+    place_rows = location_stats(labelled).select(
+        F.struct("location", "avg_pm25", "max_pm25", "count_pm25").alias("l")
     )
-    risk = risk_distribution(labelled).agg(
-        F.map_from_entries(F.collect_list(F.struct("risk_level", "percent"))).alias("risk_distribution")
+    p = nan_to_null(F.col("pm25"))
+    band = aqi_category(F.col("aqi"))
+    levels = ["Low", "Moderate", "High"]
+    whole = labelled.agg(
+        F.count(F.lit(1)).alias("total_samples"),
+        F.count(p).alias("_n"),
+        stable_mean(p).alias("avg_pm25"),
+        F.max(p).alias("max_pm25"),
+        F.min(p).alias("min_pm25"),
+        *[F.count_if(F.col("risk_level") == lv).alias(f"_r_{lv}") for lv in levels],
+        *[F.count_if(band == c).alias(f"_a_{i}") for i, c in enumerate(AQI_CATEGORIES)],
     )
-    places = location_stats(labelled).agg(
-        F.sort_array(F.collect_list(F.struct("location", "avg_pm25", "max_pm25", "count_pm25"))).alias(
-            "location_stats"
-        )
+    head_rows = whole.select(
+        F.struct(
+            _shares({lv: F.col(f"_r_{lv}") for lv in levels}, F.col("_n")).alias("risk_distribution"),
+            _shares({c: F.col(f"_a_{i}") for i, c in enumerate(AQI_CATEGORIES)}, F.col("_n")).alias(
+                "aqi_distribution"
+            ),
+            F.struct(
+                "total_samples",
+                "avg_pm25",
+                "max_pm25",
+                "min_pm25",
+                F.col("_r_High").alias("high_risk_days"),
+                F.lit(float(model_accuracy)).alias("model_accuracy"),
+            ).alias("summary"),
+        ).alias("h")
     )
-    bands = aqi_distribution(labelled).agg(
-        F.map_from_entries(F.collect_list(F.struct("aqi_category", "percent"))).alias("aqi_distribution")
+    # Stack the three parts as rows (each part in its own column) and fold them
+    # into one row with a single global aggregate; no join is needed.
+    m_type = month_rows.schema["m"].dataType
+    l_type = place_rows.schema["l"].dataType
+    h_type = head_rows.schema["h"].dataType
+    stacked = (
+        month_rows.select("m", F.lit(None).cast(l_type).alias("l"), F.lit(None).cast(h_type).alias("h"))
+        .unionByName(place_rows.select(F.lit(None).cast(m_type).alias("m"), "l", F.lit(None).cast(h_type).alias("h")))
+        .unionByName(head_rows.select(F.lit(None).cast(m_type).alias("m"), F.lit(None).cast(l_type).alias("l"), "h"))
     )
-    head = summary(labelled, model_accuracy).select(F.struct("*").alias("summary"))
-    empty_map = F.create_map().cast("map<string,double>")
-    return (
-        months.crossJoin(risk)
-        .crossJoin(places)
-        .crossJoin(bands)
-        .crossJoin(head)
-        .select(
-            F.coalesce("monthly_trends", F.array().cast(months.schema["monthly_trends"].dataType)).alias(
-                "monthly_trends"
-            ),
-            F.coalesce("risk_distribution", empty_map).alias("risk_distribution"),
-            F.coalesce("location_stats", F.array().cast(places.schema["location_stats"].dataType)).alias(
-                "location_stats"
-            ),
-            F.coalesce("aqi_distribution", empty_map).alias("aqi_distribution"),
-            "summary",
-        )
+    folded = stacked.agg(
+        F.sort_array(F.collect_list("m")).alias("monthly_trends"),
+        F.sort_array(F.collect_list("l")).alias("location_stats"),
+        F.first("h", ignorenulls=True).alias("h"),
+    )
+    return folded.select(
+        "monthly_trends",
+        F.col("h.risk_distribution").alias("risk_distribution"),
+        "location_stats",
+        F.col("h.aqi_distribution").alias("aqi_distribution"),
+        F.col("h.summary").alias("summary"),
     )
 
 

@@ -63,3 +63,12 @@ def test_query_equals_reference_sql(spark, folder, duck, name):
     got = sorted((_norm(r) for r in QUERIES[name](spark, folder).collect()), key=repr)
     want = sorted((_norm(r) for r in duck.execute(reference_sql.statement(name)).fetchall()), key=repr)
     assert got == want
+
+
+def test_dashboard_parts_equal_their_queries(spark, folder):
+    doc = q.dashboard(spark, folder).first()
+    assert [tuple(r) for r in doc["monthly_trends"]] == [tuple(r) for r in q.monthly_trends(spark, folder).collect()]
+    assert [tuple(r) for r in doc["location_stats"]] == [tuple(r) for r in q.location_stats(spark, folder).collect()]
+    assert doc["risk_distribution"] == {r["risk_level"]: r["percent"] for r in q.risk_distribution(spark, folder).collect()}
+    assert doc["aqi_distribution"] == {r["aqi_category"]: r["percent"] for r in q.aqi_distribution(spark, folder).collect()}
+    assert tuple(doc["summary"]) == tuple(q.summary(spark, folder).first())

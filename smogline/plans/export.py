@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.config import FEATURES, MODEL_DESCRIPTION, MODEL_NAME
+from smogline.sources.tables import write_parquet
 
 DOCUMENTS = ["model_info", "dashboard_data", "sample_predictions"]
 
@@ -40,15 +41,25 @@ def samples_document(samples: DataFrame, order: list[str]) -> DataFrame:
 
 
 def export_documents(documents: DataFrame, out_dir: str) -> DataFrame:
-    """Write one JSON file per document, read them back and fail unless they match."""
+    """Write one JSON file per document, read them back and fail unless they match.
+
+    Documents go from the executors to storage directly; the comparison of the
+    written files with the computed documents is a join, so no document passes
+    through the driver.
+    """
     spark = documents.sparkSession
-    docs = documents.collect()
-    for d in docs:
-        spark.createDataFrame([(d["body"],)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{out_dir}/{d['document']}.json"
-        )
-    for d in docs:
-        back = spark.read.text(f"{out_dir}/{d['document']}.json").collect()
-        if len(back) != 1 or back[0]["value"] != d["body"]:
-            raise ValueError(f"exported document {d['document']} does not read back unchanged")
-    return spark.createDataFrame([(d["document"], d["body"]) for d in docs], "document string, body string")
+    docs = write_parquet(documents, f"{out_dir}/_documents")
+    for name in DOCUMENTS:
+        docs.where(F.col("document") == name).select(F.col("body").alias("value")).coalesce(1).write.mode(
+            "overwrite"
+        ).text(f"{out_dir}/{name}.json")
+    back = None
+    for name in DOCUMENTS:
+        part = spark.read.text(f"{out_dir}/{name}.json").select(F.lit(name).alias("document"), F.col("value").alias("body"))
+        back = part if back is None else back.unionByName(part)
+    keys = ["document", "body"]
+    missing = docs.join(back, keys, "left_anti").limit(1).count()
+    extra = back.join(docs, keys, "left_anti").limit(1).count()
+    if missing or extra:
+        raise ValueError("exported documents do not read back unchanged")
+    return docs

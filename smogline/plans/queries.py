@@ -265,11 +265,6 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- training inputs -----------------------------------------------------------------------------
 
 
-def class_counts(labelled: DataFrame) -> dict[str, int]:
-    rows = labelled.groupBy("risk_level").count().where(F.col("risk_level").isNotNull()).collect()
-    return {r["risk_level"]: r["count"] for r in rows}
-
-
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced weight n / (k * n_class) per risk class of the labelled rows."""
     labelled = _labelled(spark, data_dir).where(F.col("risk_level").isNotNull())
@@ -293,7 +288,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of the labelled rows with exact per-class test quotas."""
     labelled = _labelled(spark, data_dir).where(F.col("risk_level").isNotNull())
-    counts = class_counts(labelled)
+    counts = training.class_counts(labelled)
     return split_rows(labelled, "risk_level", ["reading_id"], counts).select("reading_id", "risk_level", "is_test")
 
 

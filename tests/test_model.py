@@ -70,3 +70,14 @@ def test_samples_are_five_smallest(spark, sf001, trained):
         fractions = [r["probabilities"][f"class_{i}"] for i in range(3)]
         assert abs(sum(fractions) - 1.0) < 1e-9
         assert list(r["input"].asDict()) == FEATURES
+
+
+def test_json_export_documents_parse(spark, sf001, trained):
+    import json
+
+    docs = {r["document"]: json.loads(r["body"]) for r in q.json_export(spark, sf001).collect()}
+    assert set(docs) == {"model_info", "dashboard_data", "sample_predictions"}
+    assert docs["model_info"]["features"] == FEATURES
+    assert docs["dashboard_data"]["summary"]["model_accuracy"] == pytest.approx(trained.test_accuracy)
+    ids = [row["reading_id"] for row in docs["sample_predictions"]]
+    assert ids == sorted(ids) and len(ids) == 5

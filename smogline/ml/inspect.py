@@ -52,14 +52,16 @@ def leaf_expression(nodes: dict[int, dict]) -> Column:
     return build(root_id(nodes))
 
 
-def leaf_class_counts(train_scaled: DataFrame, nodes: dict[int, dict]) -> dict[int, dict[str, int]]:
-    """Training rows per (leaf, class); at most leaves x classes rows reach the driver."""
-    rows = (
-        train_scaled.groupBy(leaf_expression(nodes).alias("leaf"), "risk_level").count().collect()
-    )
+def leaf_class_counts(train_scaled: DataFrame, nodes: dict[int, dict], copies: str | None = None) -> dict[int, dict[str, int]]:
+    """Training rows per (leaf, class); at most leaves x classes rows reach the driver.
+
+    With ``copies``, each input row stands for that many identical rows.
+    """
+    n = F.sum(copies) if copies else F.count(F.lit(1))
+    rows = train_scaled.groupBy(leaf_expression(nodes).alias("leaf"), "risk_level").agg(n.alias("n")).collect()
     out: dict[int, dict[str, int]] = {}
     for r in rows:
-        out.setdefault(r["leaf"], {c: 0 for c in CLASSES})[r["risk_level"]] = r["count"]
+        out.setdefault(r["leaf"], {c: 0 for c in CLASSES})[r["risk_level"]] = int(r["n"])
     return out
 
 

@@ -10,6 +10,7 @@ has three classes even when one is absent.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -101,10 +102,37 @@ def tree_estimator(seed: int = SEED) -> DecisionTreeClassifier:
     )
 
 
+def weighted_scaling_constants(df: DataFrame, copies: str) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and population standard deviation per feature over rows repeated ``copies`` times.
+
+    Two passes (mean, then squared deviations) keep the variance accurate.
+    """
+    w = F.col(copies)
+    first = df.agg(F.sum(w).alias("n"), *[F.sum(w * F.col(f)).alias(f"s_{i}") for i, f in enumerate(FEATURES)]).first()
+    n = first["n"]
+    means = {f: (first[f"s_{i}"] / n if n and first[f"s_{i}"] is not None else None) for i, f in enumerate(FEATURES)}
+    if any(m is None for m in means.values()):
+        return {f: (means[f], None) for f in FEATURES}
+    second = df.agg(*[F.sum(w * (F.col(f) - F.lit(means[f])) ** 2).alias(f"v_{i}") for i, f in enumerate(FEATURES)]).first()
+    out = {}
+    for i, f in enumerate(FEATURES):
+        std = math.sqrt(second[f"v_{i}"] / n)
+        out[f] = (means[f], std if std != 0.0 else 1.0)
+    return out
+
+
 def fit_pipeline(
-    train: DataFrame, scaling: dict[str, tuple[float, float]], weights: dict[str, float], seed: int = SEED
+    train: DataFrame,
+    scaling: dict[str, tuple[float, float]],
+    weights: dict[str, float],
+    seed: int = SEED,
+    copies: str | None = None,
 ) -> PipelineModel:
-    rows = train.select(*FEATURES, label_column(F.col("risk_level")), weight_column(F.col("risk_level"), weights).alias("weight"))
+    """Fit on training rows; with ``copies``, each row stands for that many identical rows."""
+    weight = weight_column(F.col("risk_level"), weights)
+    if copies:
+        weight = weight * F.col(copies)
+    rows = train.select(*FEATURES, label_column(F.col("risk_level")), weight.alias("weight"))
     pipeline = Pipeline(
         stages=[scaler_stage(scaling), VectorAssembler(inputCols=SCALED, outputCol="features"), tree_estimator(seed)]
     )

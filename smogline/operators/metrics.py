@@ -25,19 +25,25 @@ def accuracy(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _cell_counts(pairs: DataFrame) -> DataFrame:
-    """Count per (actual, predicted) in one pass, as nine conditional counts."""
+def _cell_counts(pairs: DataFrame, weight: str | None = None) -> DataFrame:
+    """Count per (actual, predicted) in one pass, as nine conditional counts.
+
+    With ``weight``, each pair stands for that many rows (copies of one key).
+    """
+    w = F.col(weight) if weight else F.lit(1)
     cells = [
-        F.count_if((F.col("actual") == a) & (F.col("predicted") == p)).alias(f"{a}|{p}")
+        F.coalesce(F.sum(F.when((F.col("actual") == a) & (F.col("predicted") == p), w).otherwise(0)), F.lit(0))
+        .cast("bigint")
+        .alias(f"{a}|{p}")
         for a in CLASSES
         for p in CLASSES
     ]
     return pairs.agg(*cells)
 
 
-def confusion_matrix(pairs: DataFrame) -> DataFrame:
+def confusion_matrix(pairs: DataFrame, weight: str | None = None) -> DataFrame:
     """Nine rows, zero cells included."""
-    counts = _cell_counts(pairs)
+    counts = _cell_counts(pairs, weight)
     entries = [
         F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"), F.col(f"`{a}|{p}`").alias("count"))
         for a in CLASSES

@@ -1,12 +1,22 @@
-"""Exact stratified ranks, 80/20 splits and cross-validation folds at any scale.
-
-Rows are ordered inside their class by a seeded hash of a row key. To avoid one
-window task per class (a class may hold a third of all rows), rows are spread
-over ``buckets`` hash buckets: a window ranks rows inside each (class, bucket),
-and the bucket offsets come from a small (class, bucket) count table that is
-broadcast after its size bound (classes x buckets) is checked. The result equals
-a plain per-class row_number over the same order, and depends only on the seed
-and the rows, never on partitioning.
+"""Exact stratified 80/20 splits and cross-validation folds that tolerate hot keys.
+
+Rows that share a key are copies (identical rows). They are first aggregated
+to one row per key with a ``copies`` count; partial aggregation collapses even
+a key holding a third of all rows inside each task before the shuffle. All
+ranking then happens on distinct keys:
+
+* keys are ordered inside their class by a seeded hash of the key, spread over
+  ``buckets`` hash buckets so that a large class still uses many tasks;
+* a window inside each (class, bucket) gives the copies before each key, and a
+  small (class, bucket) total table, broadcast under a checked size bound, gives
+  the bucket offsets, so every key knows its first rank ``start`` in its class;
+* the first ``quota`` ranks of a class are test rows, so a key holds
+  ``n_test = clamp(quota - start, 0, copies)`` test copies;
+* training ranks r = rank - quota go to fold (r mod k) + 1, so each class's
+  fold sizes differ by at most one; per key, the copies per fold follow from
+  its training-rank interval.
+
+The result depends only on the seed and the rows, never on partitioning.
 """
 
 from __future__ import annotations
@@ -19,42 +29,16 @@ from pyspark.sql import functions as F
 
 from smogline.config import SEED, TEST_FRACTION
 
-# Rows per (class, bucket) window partition to aim for, and bounds on buckets.
-ROWS_PER_BUCKET = 2_000_000
+# Distinct keys per (class, bucket) window partition to aim for, and bounds on buckets.
+KEYS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1 << 17
 MAX_BROADCAST_ROWS = 1_000_000
+# Largest number of rows one generated chunk may hold when expanding copy counts.
+EXPAND_CHUNK = 100_000
 
 
-def bucket_count(n: int) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
-
-
-def stratified_rank(
-    df: DataFrame, class_col: str, key_cols: list[str], n: int, n_classes: int, seed: int = SEED
-) -> DataFrame:
-    """Add ``class_rank``: 0-based position of each row inside its class, in seeded hash order."""
-    buckets = bucket_count(n)
-    key = [F.col(k) for k in key_cols]
-    h = F.xxhash64(F.lit(seed), *key)
-    hashed = df.withColumns({"_h": h, "_bucket": F.pmod(h, F.lit(buckets))})
-    w = Window.partitionBy(class_col, "_bucket").orderBy("_h", *key_cols)
-    local = hashed.withColumn("_local", F.row_number().over(w) - 1)
-
-    sizes = hashed.groupBy(class_col, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        class_col,
-        "_bucket",
-        (
-            F.sum("_size").over(
-                Window.partitionBy(class_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            )
-        ).alias("_offset"),
-    ).fillna({"_offset": 0})
-    # The offset table has at most one row per (class, bucket).
-    if n_classes * buckets <= MAX_BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
-    ranked = local.join(offsets, [class_col, "_bucket"], "left")
-    return ranked.withColumn("class_rank", F.col("_offset") + F.col("_local")).drop("_h", "_bucket", "_local", "_offset")
+def bucket_count(n_keys: int) -> int:
+    return max(1, min(MAX_BUCKETS, math.ceil(n_keys / KEYS_PER_BUCKET)))
 
 
 def test_quotas(class_counts: dict[str, int], test_fraction: float = TEST_FRACTION) -> dict[str, int]:
@@ -78,28 +62,91 @@ def _by_class(class_col: str, values: dict[str, int]) -> Column:
     return expr
 
 
-def stratified_split(
-    df: DataFrame,
+def distinct_keys(df: DataFrame, class_col: str, key_cols: list[str], carry: list[str]) -> DataFrame:
+    """One row per key with its class, carried columns (from any copy) and ``copies``."""
+    return df.groupBy(*key_cols).agg(
+        F.first(class_col).alias(class_col),
+        *[F.first(c).alias(c) for c in carry],
+        F.count(F.lit(1)).alias("copies"),
+    )
+
+
+def key_starts(keys: DataFrame, class_col: str, key_cols: list[str], n_keys: int, n_classes: int, seed: int = SEED) -> DataFrame:
+    """Add ``start``: the rank of each key's first copy inside its class, in seeded hash order."""
+    buckets = bucket_count(n_keys)
+    key = [F.col(k) for k in key_cols]
+    h = F.xxhash64(F.lit(seed), *key)
+    hashed = keys.withColumns({"_h": h, "_bucket": F.pmod(h, F.lit(buckets))})
+    before = Window.partitionBy(class_col, "_bucket").orderBy("_h", *key_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = hashed.withColumn("_local", F.coalesce(F.sum("copies").over(before), F.lit(0)))
+
+    totals = hashed.groupBy(class_col, "_bucket").agg(F.sum("copies").alias("_size"))
+    earlier = Window.partitionBy(class_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(class_col, "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    # The offset table has at most one row per (class, bucket).
+    if n_classes * buckets <= MAX_BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
+    ranked = local.join(offsets, [class_col, "_bucket"], "left")
+    return ranked.withColumn("start", (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
+        "_h", "_bucket", "_local", "_offset"
+    )
+
+
+def split_keys(
+    keys: DataFrame,
     class_col: str,
     key_cols: list[str],
     class_counts: dict[str, int],
+    n_keys: int,
     test_fraction: float = TEST_FRACTION,
     folds: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add ``is_test`` (the first quota rows of each class) and, when asked, ``fold``.
-
-    Folds number training rows 1..folds round-robin in class order, so each class's
-    fold sizes differ by at most one.
-    """
-    n = sum(class_counts.values())
+    """Per key: ``n_test`` test copies, ``n_train`` training copies and, when asked,
+    ``fold_copies`` (training copies per fold, an array of ``folds`` counts)."""
     quotas = test_quotas(class_counts, test_fraction)
-    ranked = stratified_rank(df, class_col, key_cols, n, len(class_counts), seed)
+    ranked = key_starts(keys, class_col, key_cols, n_keys, len(class_counts), seed)
     quota = _by_class(class_col, quotas)
-    out = ranked.withColumn("is_test", F.col("class_rank") < quota)
+    n_test = F.least(F.greatest(quota - F.col("start"), F.lit(0)), F.col("copies"))
+    out = ranked.withColumn("n_test", n_test.cast("bigint")).withColumn(
+        "n_train", (F.col("copies") - F.col("n_test")).cast("bigint")
+    )
     if folds:
-        out = out.withColumn(
-            "fold",
-            F.when(~F.col("is_test"), (F.pmod(F.col("class_rank") - quota, F.lit(folds)) + 1).cast("int")),
-        )
-    return out.drop("class_rank")
+        # Training ranks of this key: [a, a + t) with a = start + n_test - quota.
+        a = F.col("start") + F.col("n_test") - quota
+        t = F.col("n_train")
+
+        def in_residue(j: int) -> Column:
+            hi = F.floor((a + t - 1 - j) / F.lit(folds))
+            lo = F.floor((a - 1 - j) / F.lit(folds))
+            return (hi - lo).cast("bigint")
+
+        out = out.withColumn("fold_copies", F.array(*[in_residue(j) for j in range(folds)]))
+    return out.drop("start")
+
+
+def expand(keys: DataFrame, parts: list[tuple[str, Column]], chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Row-level output from counts: for each (label column, count expression), that many rows.
+
+    Each key's rows are generated in chunks of at most ``chunk`` rows, and chunks
+    are spread round-robin before the rows are generated, so a key with a huge
+    number of copies is expanded by many tasks.
+    """
+    label_names = [name for name, _ in parts]
+    pieces = F.array(
+        *[
+            F.struct(*[F.lit(name == n).alias(n) for n in label_names], count.cast("bigint").alias("_n"))
+            for name, count in parts
+        ]
+    )
+    with_pieces = keys.select("*", F.inline(pieces)).where(F.col("_n") > 0)
+    chunks = with_pieces.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / F.lit(chunk)).cast("bigint")))
+    ).withColumn("_size", F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * F.lit(chunk)))
+    heavy = F.col("_n") > chunk
+    light_rows = chunks.where(~heavy)
+    heavy_rows = chunks.where(heavy).repartition(keys.sparkSession.sparkContext.defaultParallelism)
+    both = light_rows.unionByName(heavy_rows)
+    return both.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size")))).drop(
+        "_n", "_chunk", "_size", "_i"
+    )

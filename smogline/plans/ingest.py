@@ -17,7 +17,7 @@ INGESTED_COLUMNS = ["file_id", "line_number", *FEATURES, "location", "timestamp"
 
 def parsed_uploads(files: DataFrame) -> DataFrame:
     """Landed CSV files parsed per file row (spread over the cores when the input is one split)."""
-    return sensor_csv.parse_files(spread(sensor_csv.landed_csv(files), "file_id"))
+    return sensor_csv.parse_files(spread(sensor_csv.landed_csv(files)))
 
 
 def ingest(spark: SparkSession, files: DataFrame, out_dir: str) -> tuple[DataFrame, str]:

@@ -33,7 +33,7 @@ from smogline.operators.cleaning import (
     median_fill_report as fill_report,
 )
 from smogline.operators.responses import RESPONSE_COLUMNS
-from smogline.operators.split import stratified_split as split_rows
+from smogline.operators.split import distinct_keys, expand, split_keys
 from smogline.ml.inspect import PROFILE_SCHEMA
 from smogline.ml.persistence import load_model, serving_info
 from smogline.ml.scoring import predict, readings_scored
@@ -47,7 +47,7 @@ from smogline.sources import requests as req
 from smogline.sources import sensor_csv
 from smogline.sources.synthetic import synthetic_twins
 from smogline.streaming import jobs as streams
-from smogline.sources.tables import ADVICE, READINGS, REQUESTS, SENSOR_FILES, output_dir, read_table, write_parquet
+from smogline.sources.tables import ADVICE, READINGS, REQUESTS, SENSOR_FILES, output_dir, read_table, spread, write_parquet
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,10 +286,13 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded 80/20 split of the labelled rows with exact per-class test quotas."""
+    """Seeded 80/20 split of the labelled rows with exact per-class test quotas, one row per row."""
     labelled = _labelled(spark, data_dir).where(F.col("risk_level").isNotNull())
-    counts = training.class_counts(labelled)
-    return split_rows(labelled, "risk_level", ["reading_id"], counts).select("reading_id", "risk_level", "is_test")
+    keys = distinct_keys(labelled, "risk_level", ["reading_id"], [])
+    counts, n_keys = training.key_class_counts(keys)
+    split = split_keys(keys, "risk_level", ["reading_id"], counts, n_keys)
+    rows = expand(split, [("is_test", F.col("n_test")), ("_train", F.col("n_train"))])
+    return rows.select("reading_id", "risk_level", "is_test")
 
 
 # ---- scoring requests ----------------------------------------------------------------------------
@@ -301,8 +304,7 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight valid feature values and location of each distinct request."""
-    requests = read_table(spark, data_dir, REQUESTS).repartition("request_id")
-    parsed = req.parse_payloads(requests).dropDuplicates(["request_id"])
+    parsed = req.parse_payloads(spread(read_table(spark, data_dir, REQUESTS))).dropDuplicates(["request_id"])
     return parsed.select("request_id", "received_at", "is_object", *FEATURES, "location")
 
 

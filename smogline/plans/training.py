@@ -1,9 +1,13 @@
 """The training job: split, scale, weight, fit, evaluate, cross-validate, save.
 
-The labelled rows are written once and read back, and so is the split, so that
-every later pass (scaling fit, tree levels, evaluation, folds) reads a fixed
-table instead of recomputing medians and ranks, and a lost executor only
-recomputes from the written files.
+Copies of a reading are identical rows, so training works on one row per key
+with a ``copies`` count: the split assigns each key a number of test and
+training copies, the tree is fitted with weight = training copies x class
+weight, and evaluation sums copy counts. A key with a huge number of copies is
+therefore one row everywhere, and the partial aggregation that builds the key
+table absorbs it inside each task. The key table and the split are written
+once and read back, so later passes read fixed files and a lost executor only
+recomputes from them.
 """
 
 from __future__ import annotations
@@ -17,9 +21,9 @@ from smogline.config import CLASSES, CV_FOLDS, FEATURES, SEED
 from smogline.ml import inspect
 from smogline.ml.persistence import model_card, save_model
 from smogline.ml.scoring import predict
-from smogline.ml.training import TrainedModel, balanced_weights, fit_pipeline, scaling_constants
+from smogline.ml.training import TrainedModel, balanced_weights, fit_pipeline, weighted_scaling_constants
 from smogline.operators import metrics
-from smogline.operators.split import stratified_split, test_quotas
+from smogline.operators.split import distinct_keys, split_keys, test_quotas
 from smogline.sources.tables import write_parquet
 
 
@@ -28,9 +32,20 @@ def class_counts(labelled: DataFrame) -> dict[str, int]:
     return {r["risk_level"]: r["count"] for r in rows if r["risk_level"] is not None}
 
 
-def prediction_pairs(rows: DataFrame, model) -> DataFrame:
-    scored = predict(rows.select("risk_level", *FEATURES), model)
-    return scored.select(F.col("risk_level").alias("actual"), F.col("prediction").alias("predicted"))
+def key_class_counts(keys: DataFrame) -> tuple[dict[str, int], int]:
+    """Rows per class (copies included) and the number of distinct keys."""
+    rows = keys.groupBy("risk_level").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("keys")).collect()
+    return {r["risk_level"]: int(r["rows"]) for r in rows}, sum(r["keys"] for r in rows)
+
+
+def prediction_pairs(rows: DataFrame, model, weight: str | None = None) -> DataFrame:
+    carry = [weight] if weight else []
+    scored = predict(rows.select("risk_level", *FEATURES, *carry), model)
+    return scored.select(F.col("risk_level").alias("actual"), F.col("prediction").alias("predicted"), *carry)
+
+
+def weighted_accuracy(pairs: DataFrame, weight: str) -> float | None:
+    return metrics.accuracy_from_matrix(metrics.confusion_matrix(pairs, weight)).first()["accuracy"]
 
 
 def train_model(
@@ -41,28 +56,29 @@ def train_model(
     seed: int = SEED,
 ) -> TrainedModel:
     """Fit, evaluate on the hold-out rows and save the pipeline with its card."""
-    rows = labelled.where(F.col("risk_level").isNotNull()).select(*key_cols, *FEATURES, "risk_level")
-    counts = class_counts(rows)
+    rows = labelled.where(F.col("risk_level").isNotNull())
+    keys = write_parquet(distinct_keys(rows, "risk_level", key_cols, FEATURES), f"{out_dir}/keys")
+    counts, n_keys = key_class_counts(keys)
     if not counts:
         raise ValueError("no labelled rows to train on")
     split = write_parquet(
-        stratified_split(rows, "risk_level", key_cols, counts, folds=CV_FOLDS, seed=seed), f"{out_dir}/split"
+        split_keys(keys, "risk_level", key_cols, counts, n_keys, folds=CV_FOLDS, seed=seed), f"{out_dir}/split"
     )
     quotas = test_quotas(counts)
     test_counts = {c: quotas.get(c, 0) for c in counts}
     train_counts = {c: counts[c] - test_counts[c] for c in counts}
-    train = split.where(~F.col("is_test"))
-    test = split.where(F.col("is_test"))
+    train = split.where(F.col("n_train") > 0)
+    test = split.where(F.col("n_test") > 0)
 
-    scaling = scaling_constants(train)
+    scaling = weighted_scaling_constants(train, "n_train")
     missing = [f for f, (m, _) in scaling.items() if m is None]
     if missing:
         raise ValueError(f"features without any value cannot be used for training: {missing}")
-    model = fit_pipeline(train, scaling, balanced_weights(train_counts), seed)
+    model = fit_pipeline(train, scaling, balanced_weights(train_counts), seed, copies="n_train")
 
-    # One pass over the test rows gives the nine confusion cells; the report and
-    # the accuracy are derived from those cells.
-    cm = write_parquet(metrics.confusion_matrix(prediction_pairs(test, model)), f"{out_dir}/evaluation/confusion")
+    # One pass over the test keys gives the nine confusion cells (summing test
+    # copies); the report and the accuracy are derived from those cells.
+    cm = write_parquet(metrics.confusion_matrix(prediction_pairs(test, model, "n_test"), "n_test"), f"{out_dir}/evaluation/confusion")
     accuracy = write_parquet(metrics.accuracy_from_matrix(cm), f"{out_dir}/evaluation/accuracy")
     metrics.report_from_matrix(cm).write.mode("overwrite").parquet(f"{out_dir}/evaluation/report")
     acc_value = accuracy.first()["accuracy"]
@@ -90,18 +106,21 @@ def cross_validate(spark: SparkSession, trained: TrainedModel, folds: int = CV_F
     The folds are independent Spark jobs, so they are submitted concurrently and
     share the cluster.
     """
-    train = spark.read.parquet(trained.split_path).where(~F.col("is_test"))
-    per_fold = train.groupBy("fold", "risk_level").count().collect()
-    sizes: dict[int, dict[str, int]] = {}
-    for r in per_fold:
-        sizes.setdefault(r["fold"], {})[r["risk_level"]] = r["count"]
+    split = spark.read.parquet(trained.split_path).where(F.col("n_train") > 0)
+    per_class = split.groupBy("risk_level").agg(
+        *[F.sum(F.element_at("fold_copies", j + 1)).alias(f"f{j}") for j in range(folds)]
+    ).collect()
+    sizes = {r["risk_level"]: [int(r[f"f{j}"]) for j in range(folds)] for r in per_class}
 
     def one_fold(k: int) -> dict:
-        fold_size = sum(sizes.get(k, {}).values())
+        held = F.element_at("fold_copies", k)
+        fold_size = sum(v[k - 1] for v in sizes.values())
         try:
-            fit_counts = {c: sum(s.get(c, 0) for f, s in sizes.items() if f != k) for c in trained.train_counts}
-            model = fit_pipeline(train.where(F.col("fold") != k), trained.scaling, balanced_weights(fit_counts), seed)
-            acc = metrics.accuracy(prediction_pairs(train.where(F.col("fold") == k), model)).first()["accuracy"]
+            fit_counts = {c: sum(v) - v[k - 1] for c, v in sizes.items()}
+            rest = split.withColumn("_w", F.col("n_train") - held).where(F.col("_w") > 0)
+            model = fit_pipeline(rest, trained.scaling, balanced_weights(fit_counts), seed, copies="_w")
+            scored = split.withColumn("_w", held).where(F.col("_w") > 0)
+            acc = weighted_accuracy(prediction_pairs(scored, model, "_w"), "_w")
         except Exception:
             acc = None
         return {"fold": k, "n_rows": fold_size, "accuracy": acc}
@@ -110,6 +129,11 @@ def cross_validate(spark: SparkSession, trained: TrainedModel, folds: int = CV_F
         return list(pool.map(one_fold, range(1, folds + 1)))
 
 
+def _leaf_counts(spark: SparkSession, trained: TrainedModel, nodes: dict) -> dict[int, dict[str, int]]:
+    train = spark.read.parquet(trained.split_path).where(F.col("n_train") > 0)
+    return inspect.leaf_class_counts(trained.model.stages[0].transform(train), nodes, "n_train")
+
+
 def tree_summary(spark: SparkSession, trained: TrainedModel) -> dict:
     """Depth, node counts, fewest training rows in a leaf and train/test accuracy.
 
@@ -118,25 +142,19 @@ def tree_summary(spark: SparkSession, trained: TrainedModel) -> dict:
     """
     tree = trained.model.stages[-1]
     nodes = inspect.tree_nodes(spark, trained.model_path)
-    train = spark.read.parquet(trained.split_path).where(~F.col("is_test"))
-    leaf_counts = inspect.leaf_class_counts(trained.model.stages[0].transform(train), nodes)
+    leaf_counts = _leaf_counts(spark, trained, nodes)
     total = sum(sum(c.values()) for c in leaf_counts.values())
     correct = sum(c[CLASSES[int(nodes[leaf]["prediction"])]] for leaf, c in leaf_counts.items())
-    train_acc = correct / total if total else None
     return {
         "depth": tree.depth,
         "num_nodes": tree.numNodes,
         "num_leaves": sum(1 for n in nodes.values() if n["feature"] is None),
         "min_leaf_rows": min(sum(c.values()) for c in leaf_counts.values()),
-        "train_accuracy": train_acc,
+        "train_accuracy": correct / total if total else None,
         "test_accuracy": trained.test_accuracy,
     }
 
 
 def tree_profile(spark: SparkSession, trained: TrainedModel) -> list[dict]:
     nodes = inspect.tree_nodes(spark, trained.model_path)
-    train = spark.read.parquet(trained.split_path).where(~F.col("is_test"))
-    leaf_counts = inspect.leaf_class_counts(trained.model.stages[0].transform(train), nodes)
-    return inspect.node_profile(nodes, leaf_counts, trained.scaling)
-
-
+    return inspect.node_profile(nodes, _leaf_counts(spark, trained, nodes), trained.scaling)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from smogline.config import DEFAULT_LOCATION, FEATURES, REQUEST_DEFAULTS
 from smogline.functions.numbers import parse_decimal, strip_space
+from smogline.sources.tables import spread
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -91,9 +92,9 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
 def distinct_parsed_requests(requests: DataFrame) -> DataFrame:
     """One parsed row per request_id.
 
-    Rows are first hash-partitioned by request_id, so parsing runs in parallel
-    and the de-duplicating aggregate needs no second shuffle. Parsing before
-    that aggregate also keeps later filters on ``error`` from being pushed back
-    into the parse expressions.
+    Parsing runs before the de-duplicating aggregate, whose partial (map-side)
+    step collapses re-delivered copies inside each task, even for a request id
+    holding a large share of all rows. The aggregate also keeps later filters on
+    ``error`` from being pushed back into the parse expressions.
     """
-    return parsed_requests(requests.repartition("request_id")).dropDuplicates(["request_id"])
+    return parsed_requests(spread(requests)).dropDuplicates(["request_id"])

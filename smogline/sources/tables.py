@@ -55,14 +55,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a scan that yields fewer partitions than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
 
     Large inputs already arrive in many splits and pass through unchanged; a
     small input stored as one row group would otherwise be processed by a
     single task, which matters for CPU-heavy per-row work such as parsing.
+    Round-robin (not by key) keeps a hot key from landing in one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
+        return df.repartition(cores)
     return df

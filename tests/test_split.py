@@ -9,20 +9,51 @@ def test_quotas_largest_remainder():
     assert sum(split.test_quotas({"a": 1, "b": 1, "c": 1}).values()) == 1
 
 
-def test_split_is_exact_and_partition_invariant(spark, monkeypatch):
-    rows = [(i, ["High", "Low", "Moderate"][i % 7 % 3]) for i in range(5000)] + [(3, "Moderate")] * 3
-    df = spark.createDataFrame(rows, "reading_id bigint, risk_level string")
-    counts = {r["risk_level"]: r["count"] for r in df.groupBy("risk_level").count().collect()}
-    quotas = split.test_quotas(counts)
-    monkeypatch.setattr(split, "ROWS_PER_BUCKET", 200)
+def _rows(hot_copies):
+    rows = [(i, ["High", "Low", "Moderate"][i % 7 % 3]) for i in range(5000)]
+    # One reading re-delivered many times: it alone holds about a third of all rows.
+    rows += [(5000, "Moderate")] * hot_copies
+    return rows
+
+
+def _split(spark, rows, parts, folds=5):
+    df = spark.createDataFrame(rows, "reading_id bigint, risk_level string").repartition(parts)
+    keys = split.distinct_keys(df, "risk_level", ["reading_id"], [])
+    counts = {}
+    for key, cls in rows:
+        counts[cls] = counts.get(cls, 0) + 1
+    n_keys = len({k for k, _ in rows})
+    return split.split_keys(keys, "risk_level", ["reading_id"], counts, n_keys, folds=folds), counts
+
+
+def test_split_is_exact_balanced_and_partition_invariant(spark, monkeypatch):
+    monkeypatch.setattr(split, "KEYS_PER_BUCKET", 200)
+    rows = _rows(2500)
     results = []
     for parts in (1, 5, 13):
-        out = split.stratified_split(df.repartition(parts), "risk_level", ["reading_id"], counts, folds=5)
-        got = {r["risk_level"]: r["n"] for r in out.where("is_test").groupBy("risk_level").agg(F.count("*").alias("n")).collect()}
-        assert got == quotas
-        folds = out.where(~F.col("is_test")).groupBy("risk_level", "fold").count().collect()
-        for c in counts:
-            sizes = [r["count"] for r in folds if r["risk_level"] == c]
-            assert max(sizes) - min(sizes) <= 1
-        results.append(sorted((r["reading_id"], r["is_test"], r["fold"]) for r in out.collect()))
+        out, counts = _split(spark, rows, parts)
+        quotas = split.test_quotas(counts)
+        per_class = out.groupBy("risk_level").agg(
+            F.sum("n_test").alias("t"), F.sum("copies").alias("n"), *[F.sum(F.element_at("fold_copies", j + 1)).alias(f"f{j}") for j in range(5)]
+        ).collect()
+        for r in per_class:
+            assert r["t"] == quotas[r["risk_level"]] and r["n"] == counts[r["risk_level"]]
+            folds = [r[f"f{j}"] for j in range(5)]
+            assert sum(folds) == r["n"] - r["t"] and max(folds) - min(folds) <= 1
+        assert out.where((F.col("n_test") + F.col("n_train")) != F.col("copies")).count() == 0
+        results.append(sorted((r["reading_id"], r["n_test"], tuple(r["fold_copies"])) for r in out.collect()))
     assert results[0] == results[1] == results[2]
+
+
+def test_hot_key_straddling_the_quota_is_split_by_count(spark):
+    rows = [(i, "High") for i in range(10)] + [(99, "High")] * 40
+    out, counts = _split(spark, rows, 4)
+    assert sum(r["n_test"] for r in out.collect()) == split.test_quotas(counts)["High"] == 10
+    expanded = split.expand(out, [("is_test", F.col("n_test")), ("_train", F.col("n_train"))], chunk=7)
+    got = expanded.groupBy("reading_id", "is_test").count().collect()
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r["reading_id"], {})[r["is_test"]] = r["count"]
+    assert sum(v.get(True, 0) for v in by_key.values()) == 10
+    assert sum(sum(v.values()) for v in by_key.values()) == 50
+    assert sum(by_key[99].values()) == 40

@@ -25,13 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
-    Uses the session's checkpoint directory. Only when none is configured (a local
-    session) does it create one, so that lineage can still be cut.
+    Uses the session's checkpoint directory. Only a local session without one
+    gets a fresh temporary folder; on a cluster a missing setting is an error,
+    since a machine-local folder is not visible to every executor.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
             current = tempfile.mkdtemp(prefix="smogline-")
         spark.sparkContext.setCheckpointDir(current)
         current = spark.sparkContext.getCheckpointDir()

@@ -19,6 +19,8 @@ def parse_timestamp(text: Column) -> Column:
         return F.regexp_extract(t, pattern, idx).cast("int")
 
     iso_has_time = F.regexp_extract(t, _ISO, 4) != ""
+    # make_timestamp would roll second 60 into the next minute; it is not a real time.
+    iso_real = ~iso_has_time | (grab(_ISO, 6) < 60)
     iso = F.try_make_timestamp_ntz(
         grab(_ISO, 1),
         grab(_ISO, 2),
@@ -31,7 +33,7 @@ def parse_timestamp(text: Column) -> Column:
         grab(_US, 3), grab(_US, 1), grab(_US, 2), grab(_US, 4), grab(_US, 5), F.lit(0)
     )
     return (
-        F.when(t.rlike(_ISO), iso)
+        F.when(t.rlike(_ISO) & iso_real, iso)
         .when(t.rlike(_US), us)
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )

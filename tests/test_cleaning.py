@@ -81,3 +81,23 @@ def test_median_report_from_profile_matches_direct_report(spark, sf001):
     direct = sorted(tuple(r) for r in median_fill_report(raw, medians).collect())
     derived = sorted(tuple(r) for r in fill_report_from_profile(data_profile(raw), medians).collect())
     assert direct == derived
+
+
+def test_timestamp_layouts_and_real_times(spark):
+    from smogline.functions.timestamps import parse_timestamp
+
+    cases = {
+        "2024-01-06 13:45:00": "2024-01-06T13:45:00",
+        " 2024-01-06T13:45:07 ": "2024-01-06T13:45:07",
+        "2024-01-06": "2024-01-06T00:00:00",
+        "08/30/2023 00:36": "2023-08-30T00:36:00",
+        "2023-02-30": None,
+        "2023-01-01 24:00:00": None,
+        "2023-01-01 10:00:60": None,
+        "13:45:00": None,
+        "30/08/2023 00:36": None,
+        "NaN": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    got = {r["s"]: r["t"] for r in df.select("s", parse_timestamp(F.col("s")).alias("t")).collect()}
+    assert {k: (v.isoformat() if v else None) for k, v in got.items()} == cases

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession

@@ -25,19 +25,6 @@ from smogline.functions.indices import label_code
 SCALED = [f"{f}_z" for f in FEATURES]
 
 
-def scaling_constants(df: DataFrame) -> dict[str, tuple[float | None, float | None]]:
-    """Per feature: mean and population standard deviation (1.0 when zero)."""
-    row = df.agg(
-        *[F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)],
-        *[F.stddev_pop(f).alias(f"s_{i}") for i, f in enumerate(FEATURES)],
-    ).first()
-    out = {}
-    for i, f in enumerate(FEATURES):
-        mean, std = row[f"m_{i}"], row[f"s_{i}"]
-        if std is not None and std == 0.0:
-            std = 1.0
-        out[f] = (mean, std)
-    return out
 
 
 def scaling_table(df: DataFrame) -> DataFrame:

@@ -31,6 +31,3 @@ def with_advice(df: DataFrame, messages: DataFrame, risk_col: str, aqi_col: str)
     tiered = df.withColumn("advice_tier", advice_tier(F.col(risk_col), F.col(aqi_col)))
     return tiered.join(tiers, on="advice_tier", how="left")
 
-
-def recommendations_struct() -> F.Column:
-    return F.struct(*[F.col(a).alias(a) for a in AUDIENCES])

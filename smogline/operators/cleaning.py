@@ -22,9 +22,6 @@ def features_nan_as_null(df: DataFrame, columns: list[str] | None = None) -> Dat
     return df.withColumns({c: nan_to_null(F.col(c)) for c in cols})
 
 
-def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key; copies are identical, so any copy will do."""
-    return df.dropDuplicates([key])
 
 
 def feature_medians(

@@ -288,9 +288,10 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of the labelled rows with exact per-class test quotas, one row per row."""
     labelled = _labelled(spark, data_dir).where(F.col("risk_level").isNotNull())
+    counts = training.class_counts(labelled)
     keys = distinct_keys(labelled, "risk_level", ["reading_id"], [])
-    counts, n_keys = training.key_class_counts(keys)
-    split = split_keys(keys, "risk_level", ["reading_id"], counts, n_keys)
+    # The row count bounds the number of keys, which only sizes the hash buckets.
+    split = split_keys(keys, "risk_level", ["reading_id"], counts, sum(counts.values()))
     rows = expand(split, [("is_test", F.col("n_test")), ("_train", F.col("n_train"))])
     return rows.select("reading_id", "risk_level", "is_test")
 

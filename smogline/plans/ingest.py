@@ -25,11 +25,13 @@ def ingest(spark: SparkSession, files: DataFrame, out_dir: str) -> tuple[DataFra
 
     Writes the per-file load report and the cleaned table. When no file yields a
     row, the synthetic readings are written instead. Returns the table and its source.
+    Files are parsed once and the typed rows written once, so the median passes
+    read plain columns instead of re-parsing text.
     """
     parsed = write_parquet(parsed_uploads(files), f"{out_dir}/parsed_files")
-    sensor_csv.load_report(parsed).write.mode("overwrite").parquet(f"{out_dir}/load_report")
-    rows = sensor_csv.readings_with_timestamp(parsed)
-    if rows.limit(1).count() == 0:
+    report = write_parquet(sensor_csv.load_report(parsed), f"{out_dir}/load_report")
+    total = report.agg(F.sum("row_count")).first()[0] or 0
+    if total == 0:
         synthetic = synthetic_readings(spark)
         fallback = synthetic.select(
             F.lit(None).cast("bigint").alias("file_id"),
@@ -39,6 +41,7 @@ def ingest(spark: SparkSession, files: DataFrame, out_dir: str) -> tuple[DataFra
             F.lit(None).cast("timestamp_ntz").alias("timestamp"),
         ).withColumns(calendar_columns(F.col("timestamp")))
         return write_parquet(fallback.select(*INGESTED_COLUMNS), f"{out_dir}/readings"), "synthetic"
+    rows = write_parquet(sensor_csv.readings_with_timestamp(parsed), f"{out_dir}/typed_rows")
     filled, _ = impute_median(rows)
     cleaned = filled.withColumns(calendar_columns(F.col("timestamp"))).select(*INGESTED_COLUMNS)
     return write_parquet(cleaned, f"{out_dir}/readings"), "files"

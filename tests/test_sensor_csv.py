@@ -66,3 +66,14 @@ def test_header_only_date_column_is_listed(spark):
     profile = {r["column_name"]: r for r in sensor_csv.date_time_profile(parsed).collect()}
     assert profile["date"]["value_count"] == 0 and profile["date"]["parsed"]
     assert profile["datetime"]["value_count"] == 1 and profile["datetime"]["bad_count"] == 0
+
+
+def test_ingest_falls_back_to_synthetic_rows(spark, tmp_path):
+    from smogline.plans.ingest import ingest
+
+    # Made-up uploads of which none yields a data line.
+    rows = [(1, "landing", "a.csv", ""), (2, "landing", "b.csv", "pm25,location\n"), (3, "landing/archive", "c.csv", "pm25\n1\n")]
+    files = spark.createDataFrame(rows, "file_id bigint, folder string, file_name string, content string")
+    table, source = ingest(spark, files, str(tmp_path / "run"))
+    assert source == "synthetic" and table.count() == 1000
+    assert table.where("pm25 IS NULL OR humidity IS NULL").count() == 0

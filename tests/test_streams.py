@@ -56,3 +56,24 @@ def test_stream_readings_no_loss_or_repeat(spark, sf001, tmp_path):
     want = streams.scored_readings(spark.read.parquet(f"{sf001}/air_readings.parquet"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_ingest_no_file_lost_or_repeated(spark, sf001, tmp_path):
+    from smogline.sources import sensor_csv
+
+    parts = _split_into_files(spark, f"{sf001}/sensor_files.parquet", str(tmp_path / "parts"), "sensor_files", 3)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    schema = spark.read.parquet(f"{sf001}/sensor_files.parquet").schema
+    out = tmp_path / "out"
+    for upto in (1, 3):
+        _land(spark, parts, str(landing), "sensor_files", upto)
+        stream = streams.table_stream(spark, str(landing), "sensor_files", schema, max_files=1)
+        streams.start_file_ingest(stream, f"{out}/readings", f"{out}/report", f"{out}/checkpoint").awaitTermination()
+    got = spark.read.parquet(f"{out}/readings").drop("batch_id")
+    files = spark.read.parquet(f"{sf001}/sensor_files.parquet")
+    want = sensor_csv.readings_with_file_timestamp(sensor_csv.parse_files(sensor_csv.landed_csv(files)))
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    report = spark.read.parquet(f"{out}/report")
+    assert report.count() == report.select("file_id").distinct().count() == sensor_csv.landed_csv(files).count()

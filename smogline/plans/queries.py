@@ -21,6 +21,10 @@ from smogline.functions.indices import (
     rule_probabilities,
 )
 from smogline.functions.numbers import nan_to_null
+from smogline.ml.inspect import PROFILE_SCHEMA
+from smogline.ml.persistence import load_model, serving_info
+from smogline.ml.scoring import predict, readings_scored
+from smogline.ml.training import TrainedModel, scaling_table
 from smogline.operators import metrics, reports
 from smogline.operators.advice import with_advice
 from smogline.operators.cleaning import (
@@ -30,24 +34,20 @@ from smogline.operators.cleaning import (
     features_nan_as_null,
     fill_with,
     impute_median,
-    median_fill_report as fill_report,
 )
+from smogline.operators.cleaning import median_fill_report as fill_report
 from smogline.operators.responses import RESPONSE_COLUMNS
 from smogline.operators.split import distinct_keys, expand, split_keys
-from smogline.ml.inspect import PROFILE_SCHEMA
-from smogline.ml.persistence import load_model, serving_info
-from smogline.ml.scoring import predict, readings_scored
-from smogline.ml.training import TrainedModel
-from smogline.plans import export
+from smogline.plans import export, training
 from smogline.plans import ingest as ingest_job
 from smogline.plans import readings as reading_jobs
-from smogline.plans import training
+from smogline.plans.full_run import run as run_full
 from smogline.plans.scoring import respond, score_batch
 from smogline.sources import requests as req
 from smogline.sources import sensor_csv
 from smogline.sources.synthetic import synthetic_twins
-from smogline.streaming import jobs as streams
 from smogline.sources.tables import ADVICE, READINGS, REQUESTS, SENSOR_FILES, output_dir, read_table, spread, write_parquet
+from smogline.streaming import jobs as streams
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,8 +280,6 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population standard deviation (1.0 when zero) of each filled feature."""
     cleaned, _ = reading_jobs.preprocess(_readings(spark, data_dir))
-    from smogline.ml.training import scaling_table
-
     return scaling_table(cleaned)
 
 
@@ -589,6 +587,4 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load uploads (or synthetic rows), clean, label, train, evaluate, save, dashboard, export."""
-    from smogline.plans.full_run import run
-
-    return run(spark, read_table(spark, data_dir, SENSOR_FILES), output_dir(spark, "full_training_run"))
+    return run_full(spark, read_table(spark, data_dir, SENSOR_FILES), output_dir(spark, "full_training_run"))

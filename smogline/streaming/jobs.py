@@ -22,14 +22,23 @@ from smogline.plans.scoring import respond
 from smogline.sources import requests as req
 from smogline.sources import sensor_csv
 
+# Files per micro-batch when none is given, so that a large backlog is worked off
+# in bounded batches rather than one huge first batch.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 SCORED_READING_COLUMNS = ["reading_id", "location", "observed_at", "pm25", "risk_level", "aqi", "aqi_category", "advice_tier"]
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession, folder: str, name: str, schema, max_files: int = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
     """Files named ``<name>*.parquet`` under ``folder`` as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("maxFilesPerTrigger", max_files)
+        .option("latestFirst", "false")
+    )
     return reader.parquet(folder)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from smogline.config import FEATURES
 from smogline.ml.scoring import predict
+from smogline.operators.cleaning import backfill_features
 from smogline.operators import reports
 from smogline.plans import export, ingest, training
 from smogline.sources.tables import write_parquet
@@ -14,9 +15,27 @@ from smogline.sources.tables import write_parquet
 KEY = ["file_id", "line_number"]
 
 
-def run(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
-    """Returns one row: data source, rows, split sizes, hold-out and cross-validated accuracy, paths."""
+def backfill_empty_features(df: DataFrame, key: F.Column) -> DataFrame:
+    """Replace feature columns with no value at all by the seeded stand-ins (pm10 = 2 * pm25)."""
+    row = df.agg(*[F.count(f).alias(f) for f in FEATURES]).first()
+    empty = [f for f in FEATURES if row[f] == 0]
+    if not empty:
+        return df
+    return backfill_features(df.drop(*empty), key).select(*df.columns)
+
+
+def run(spark: SparkSession, files: DataFrame, out_dir: str, backfill: bool = False) -> DataFrame:
+    """Returns one row: data source, rows, split sizes, hold-out and cross-validated accuracy, paths.
+
+    With ``backfill``, features that no upload carries are filled with seeded
+    stand-in values keyed by (file_id, line_number); without it, such a feature
+    makes training fail rather than silently inventing data.
+    """
     cleaned, source = ingest.ingest(spark, files, f"{out_dir}/ingest")
+    if backfill:
+        cleaned = write_parquet(
+            backfill_empty_features(cleaned, F.struct(*[F.col(k) for k in KEY])), f"{out_dir}/backfilled"
+        )
     labelled = write_parquet(reports.with_labels(cleaned), f"{out_dir}/labelled")
     trained = training.train_model(spark, labelled, f"{out_dir}/model_run", KEY)
     folds = training.cross_validate(spark, trained)

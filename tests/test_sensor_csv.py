@@ -77,3 +77,19 @@ def test_ingest_falls_back_to_synthetic_rows(spark, tmp_path):
     table, source = ingest(spark, files, str(tmp_path / "run"))
     assert source == "synthetic" and table.count() == 1000
     assert table.where("pm25 IS NULL OR humidity IS NULL").count() == 0
+
+
+def test_full_run_backfills_absent_features_only_when_asked(spark, tmp_path):
+    import pytest
+
+    from smogline.plans.full_run import run
+
+    # Made-up uploads that never carry no2 or humidity.
+    lines = "\n".join(f"{(i % 60) + 0.5},{i % 40},st-{i % 3}" for i in range(400))
+    files = spark.createDataFrame(
+        [(1, "landing", "a.csv", "pm25,so2,location\n" + lines)], "file_id bigint, folder string, file_name string, content string"
+    )
+    with pytest.raises(ValueError):
+        run(spark, files, str(tmp_path / "strict"))
+    row = run(spark, files, str(tmp_path / "filled"), backfill=True).first()
+    assert row["source"] == "files" and row["n_rows"] == 400 and row["test_accuracy"] >= 0.9

@@ -15,9 +15,6 @@ from smogline.config import DEFAULT_LOCATION, FEATURES, REQUEST_DEFAULTS
 from smogline.functions.numbers import parse_decimal, strip_space
 from smogline.sources.tables import spread
 
-_NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-
 def _path(key: str) -> str:
     return f"$['{key}']"
 
@@ -26,40 +23,31 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
     """Add is_object, per-feature state columns, the eight valid values and location.
 
     For each feature: ``<f>_present`` (key present), ``<f>`` (valid value or NULL).
-    The work is split into narrow projection layers so that each generated
-    expression stays small enough for whole-stage code generation.
+    Text that starts with '{', ends with '}' and parses as JSON is an object.
+    A feature value is read through its text form: a JSON number prints as a
+    decimal number and a JSON string as its content, while booleans, arrays,
+    objects, NaN and infinities print as text that is not a finite decimal
+    number, so one pattern check decides validity. The work is split into
+    narrow projection layers so that each generated expression stays small.
     """
     text = strip_space(F.col("payload"))
     shaped = text.startswith("{") & text.endswith("}")
     keys = [*FEATURES, "location"]
     step = requests.withColumn("_v", F.when(shaped, F.try_parse_json(text)))
-    step = step.withColumn(
-        "is_object", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    )
+    step = step.withColumn("is_object", F.col("_v").isNotNull())
     step = step.withColumns({f"_r_{k}": F.expr(f"variant_get(_v, \"{_path(k)}\")") for k in keys})
-    kinds = {f"_k_{k}": F.schema_of_variant(F.col(f"_r_{k}")) for k in keys}
-    step = step.withColumns(kinds)
-    typed = {}
-    for f in FEATURES:
-        kind = F.col(f"_k_{f}")
-        typed[f"_n_{f}"] = F.when(
-            kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL"), F.try_variant_get(F.col(f"_r_{f}"), "$", "double")
-        )
-        typed[f"_s_{f}"] = F.when(kind == "STRING", F.try_variant_get(F.col(f"_r_{f}"), "$", "string"))
+    typed = {f"_s_{f}": F.try_variant_get(F.col(f"_r_{f}"), "$", "string") for f in FEATURES}
     typed["location"] = F.when(
-        F.col("is_object") & (F.col("_k_location") == "STRING"), F.try_variant_get(F.col("_r_location"), "$", "string")
+        F.schema_of_variant(F.col("_r_location")) == "STRING", F.try_variant_get(F.col("_r_location"), "$", "string")
     )
     step = step.withColumns(typed)
     valid = {}
     for f in FEATURES:
-        number = F.col(f"_n_{f}")
-        valid[f"{f}_present"] = F.col("is_object") & F.col(f"_r_{f}").isNotNull()
-        valid[f] = F.when(
-            F.col("is_object"), F.coalesce(F.when(F.abs(number) < F.lit(float("inf")), number), parse_decimal(F.col(f"_s_{f}")))
-        )
-    valid["location_present"] = F.col("is_object") & F.col("_r_location").isNotNull()
+        valid[f"{f}_present"] = F.col(f"_r_{f}").isNotNull()
+        valid[f] = parse_decimal(F.col(f"_s_{f}"))
+    valid["location_present"] = F.col("_r_location").isNotNull()
     step = step.withColumns(valid)
-    return step.drop("_v", *[c for k in keys for c in (f"_r_{k}", f"_k_{k}", f"_n_{k}", f"_s_{k}") if c in step.columns])
+    return step.drop("_v", *[f"_r_{k}" for k in keys], *[f"_s_{f}" for f in FEATURES])
 
 
 def reject_reason(parsed: DataFrame) -> Column:

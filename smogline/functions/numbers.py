@@ -16,9 +16,13 @@ def nan_to_null(c: Column) -> Column:
 
 
 
+# White space that JSON and CSV text may carry around a value.
+_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(text: Column) -> Column:
     """Text without surrounding white space (spaces, tabs, line ends)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(_SPACE))
 
 
 def parse_decimal(text: Column) -> Column:

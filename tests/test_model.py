@@ -81,3 +81,20 @@ def test_json_export_documents_parse(spark, sf001, trained):
     assert docs["dashboard_data"]["summary"]["model_accuracy"] == pytest.approx(trained.test_accuracy)
     ids = [row["reading_id"] for row in docs["sample_predictions"]]
     assert ids == sorted(ids) and len(ids) == 5
+
+
+def test_model_scoring_agrees_with_rules(spark, sf001, trained):
+    model_rows = q.score_requests_model_batch(spark, sf001).alias("m")
+    rule_rows = q.score_requests_batch(spark, sf001).alias("r")
+    joined = model_rows.join(rule_rows, "request_id")
+    stats = joined.agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("m.success")).alias("accepted"),
+        F.count_if(F.col("m.success") & (F.col("m.prediction") == F.col("r.prediction"))).alias("same"),
+        F.count_if(F.col("m.success") != F.col("r.success")).alias("diff_success"),
+        F.count_if(F.col("m.aqi") != F.col("r.aqi")).alias("diff_aqi"),
+        F.count_if(F.col("m.success") & (F.col("m.model_info.type") != "Decision Tree")).alias("bad_type"),
+    ).first()
+    assert stats["n"] == model_rows.count() == rule_rows.count()
+    assert stats["diff_success"] == 0 and stats["diff_aqi"] == 0 and stats["bad_type"] == 0
+    assert stats["same"] >= 0.97 * stats["accepted"]

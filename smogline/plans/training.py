@@ -32,12 +32,6 @@ def class_counts(labelled: DataFrame) -> dict[str, int]:
     return {r["risk_level"]: r["count"] for r in rows if r["risk_level"] is not None}
 
 
-def key_class_counts(keys: DataFrame) -> tuple[dict[str, int], int]:
-    """Rows per class (copies included) and the number of distinct keys."""
-    rows = keys.groupBy("risk_level").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("keys")).collect()
-    return {r["risk_level"]: int(r["rows"]) for r in rows}, sum(r["keys"] for r in rows)
-
-
 def prediction_pairs(rows: DataFrame, model, weight: str | None = None) -> DataFrame:
     carry = [weight] if weight else []
     scored = predict(rows.select("risk_level", *FEATURES, *carry), model)
@@ -57,12 +51,14 @@ def train_model(
 ) -> TrainedModel:
     """Fit, evaluate on the hold-out rows and save the pipeline with its card."""
     rows = labelled.where(F.col("risk_level").isNotNull())
-    keys = write_parquet(distinct_keys(rows, "risk_level", key_cols, FEATURES), f"{out_dir}/keys")
-    counts, n_keys = key_class_counts(keys)
+    counts = class_counts(rows)
     if not counts:
         raise ValueError("no labelled rows to train on")
+    keys = distinct_keys(rows, "risk_level", key_cols, FEATURES)
+    # The row count bounds the number of keys, which only sizes the hash buckets.
     split = write_parquet(
-        split_keys(keys, "risk_level", key_cols, counts, n_keys, folds=CV_FOLDS, seed=seed), f"{out_dir}/split"
+        split_keys(keys, "risk_level", key_cols, counts, sum(counts.values()), folds=CV_FOLDS, seed=seed),
+        f"{out_dir}/split",
     )
     quotas = test_quotas(counts)
     test_counts = {c: quotas.get(c, 0) for c in counts}

@@ -240,3 +240,27 @@ def high_risk_days(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days_observed"),
         F.count_if(F.col("high_rows") > 0).alias("high_risk_days"),
     )
+
+
+def station_stats(df: DataFrame) -> DataFrame:
+    """Mean, max and count of pm25 per station code with case and surrounding spaces folded.
+
+    Rows whose location is NULL or blank are left out; ``spellings`` counts the
+    distinct raw texts folded into each station.
+    """
+    p = nan_to_null(F.col("pm25"))
+    station = F.lower(F.trim(F.col("location")))
+    return (
+        df.where(F.col("location").isNotNull())
+        .withColumn("station", station)
+        .where(F.col("station") != "")
+        .groupBy("station")
+        .agg(
+            stable_mean(p).alias("avg_pm25"),
+            F.max(p).alias("max_pm25"),
+            F.count(p).alias("count_pm25"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("location").alias("spellings"),
+        )
+        .orderBy("station")
+    )

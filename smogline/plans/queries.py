@@ -215,6 +215,11 @@ def location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.location_stats(_readings(spark, data_dir))
 
 
+def station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, maximum and count of pm25 per station code, case and surrounding spaces folded."""
+    return reports.station_stats(_readings(spark, data_dir))
+
+
 def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, maximum and count of pm25 and High rows per station and observation day."""
     return reports.daily_station_summary(_readings(spark, data_dir))

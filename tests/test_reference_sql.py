@@ -16,6 +16,7 @@ QUERIES = {
     "label_encode": q.label_encode,
     "monthly_trends": q.monthly_trends,
     "location_stats": q.location_stats,
+    "station_stats": q.station_stats,
     "daily_station_summary": q.daily_station_summary,
     "high_risk_days": q.high_risk_days,
     "summary": q.summary,

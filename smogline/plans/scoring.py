@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from smogline.ml.scoring import model_scored
 from smogline.operators.responses import RESPONSE_COLUMNS, finish_response, rule_scored, scoring_inputs
 from smogline.sources import requests as req
-from smogline.sources.tables import write_parquet
 
 
 def respond(parsed: DataFrame, messages: DataFrame, model: PipelineModel | None = None, model_accuracy: float | None = None) -> DataFrame:
@@ -31,11 +30,17 @@ def score_batch(
 ) -> DataFrame:
     """Score each distinct request once; write the responses and the quarantine table.
 
-    Both outputs come from one written scoring table, so requests are parsed and
-    scored a single time.
+    Requests are parsed and scored once and written once, partitioned by
+    ``success``; the raw payload is kept only for refused requests. The
+    responses are that table's response columns, and the quarantine table is
+    written from the ``success=false`` partition alone.
     """
-    scored = write_parquet(respond(req.distinct_parsed_requests(requests), messages, model, model_accuracy), f"{out_dir}/scored")
-    scored.where(F.col("error").isNotNull()).select("request_id", "received_at", "payload", "error").write.mode(
+    scored = respond(req.distinct_parsed_requests(requests), messages, model, model_accuracy).withColumn(
+        "payload", F.when(F.col("error").isNotNull(), F.col("payload"))
+    )
+    scored.write.mode("overwrite").partitionBy("success").parquet(f"{out_dir}/responses")
+    written = requests.sparkSession.read.schema(scored.schema).parquet(f"{out_dir}/responses")
+    written.where(~F.col("success")).select("request_id", "received_at", "payload", "error").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/quarantine")
-    return write_parquet(scored.select(*RESPONSE_COLUMNS), f"{out_dir}/responses")
+    return written.select(*RESPONSE_COLUMNS)

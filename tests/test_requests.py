@@ -56,3 +56,18 @@ def test_defaults_and_location(spark):
     assert parsed[1]["location"] is None and parsed[2]["location"] is None
     assert parsed[3]["location"] == " Café "
     assert [parsed[0][f] for f in FEATURES] == [25.0, 50.0, 30.0, 10.0, 1.5, 40.0, 28.0, 65.0]
+
+
+def test_batch_writes_responses_and_quarantine(spark, sf001, messages, tmp_path):
+    from smogline.plans import queries as q
+    from smogline.plans.scoring import score_batch
+
+    requests = spark.read.parquet(f"{sf001}/score_requests.parquet")
+    responses = score_batch(requests, messages, str(tmp_path))
+    assert responses.columns == RESPONSE_COLUMNS
+    assert responses.count() == requests.select("request_id").distinct().count()
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    rejects = q.reject_requests(spark, sf001)
+    assert sorted(map(tuple, quarantine.select("request_id", "payload", "error").collect())) == sorted(
+        map(tuple, rejects.select("request_id", "payload", "error").collect())
+    )

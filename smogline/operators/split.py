@@ -41,7 +41,7 @@ def bucket_count(n_keys: int) -> int:
     return max(1, min(MAX_BUCKETS, math.ceil(n_keys / KEYS_PER_BUCKET)))
 
 
-def test_quotas(class_counts: dict[str, int], test_fraction: float = TEST_FRACTION) -> dict[str, int]:
+def holdout_quotas(class_counts: dict[str, int], test_fraction: float = TEST_FRACTION) -> dict[str, int]:
     """Test rows per class: t = ceil(f n) shared by floor, then largest remainder."""
     n = sum(class_counts.values())
     if n == 0:
@@ -104,7 +104,7 @@ def split_keys(
 ) -> DataFrame:
     """Per key: ``n_test`` test copies, ``n_train`` training copies and, when asked,
     ``fold_copies`` (training copies per fold, an array of ``folds`` counts)."""
-    quotas = test_quotas(class_counts, test_fraction)
+    quotas = holdout_quotas(class_counts, test_fraction)
     ranked = key_starts(keys, class_col, key_cols, n_keys, len(class_counts), seed)
     quota = _by_class(class_col, quotas)
     n_test = F.least(F.greatest(quota - F.col("start"), F.lit(0)), F.col("copies"))

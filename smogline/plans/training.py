@@ -23,7 +23,7 @@ from smogline.ml.persistence import model_card, save_model
 from smogline.ml.scoring import predict
 from smogline.ml.training import TrainedModel, balanced_weights, fit_pipeline, weighted_scaling_constants
 from smogline.operators import metrics
-from smogline.operators.split import distinct_keys, split_keys, test_quotas
+from smogline.operators.split import distinct_keys, holdout_quotas, split_keys
 from smogline.sources.tables import write_parquet
 
 
@@ -60,7 +60,7 @@ def train_model(
         split_keys(keys, "risk_level", key_cols, counts, sum(counts.values()), folds=CV_FOLDS, seed=seed),
         f"{out_dir}/split",
     )
-    quotas = test_quotas(counts)
+    quotas = holdout_quotas(counts)
     test_counts = {c: quotas.get(c, 0) for c in counts}
     train_counts = {c: counts[c] - test_counts[c] for c in counts}
     train = split.where(F.col("n_train") > 0)

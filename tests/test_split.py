@@ -4,9 +4,9 @@ from smogline.operators import split
 
 
 def test_quotas_largest_remainder():
-    q = split.test_quotas({"High": 4930, "Low": 2143, "Moderate": 2927})
+    q = split.holdout_quotas({"High": 4930, "Low": 2143, "Moderate": 2927})
     assert q == {"High": 986, "Low": 429, "Moderate": 585}
-    assert sum(split.test_quotas({"a": 1, "b": 1, "c": 1}).values()) == 1
+    assert sum(split.holdout_quotas({"a": 1, "b": 1, "c": 1}).values()) == 1
 
 
 def _rows(hot_copies):
@@ -32,7 +32,7 @@ def test_split_is_exact_balanced_and_partition_invariant(spark, monkeypatch):
     results = []
     for parts in (1, 5, 13):
         out, counts = _split(spark, rows, parts)
-        quotas = split.test_quotas(counts)
+        quotas = split.holdout_quotas(counts)
         per_class = out.groupBy("risk_level").agg(
             F.sum("n_test").alias("t"), F.sum("copies").alias("n"), *[F.sum(F.element_at("fold_copies", j + 1)).alias(f"f{j}") for j in range(5)]
         ).collect()
@@ -48,7 +48,7 @@ def test_split_is_exact_balanced_and_partition_invariant(spark, monkeypatch):
 def test_hot_key_straddling_the_quota_is_split_by_count(spark):
     rows = [(i, "High") for i in range(10)] + [(99, "High")] * 40
     out, counts = _split(spark, rows, 4)
-    assert sum(r["n_test"] for r in out.collect()) == split.test_quotas(counts)["High"] == 10
+    assert sum(r["n_test"] for r in out.collect()) == split.holdout_quotas(counts)["High"] == 10
     expanded = split.expand(out, [("is_test", F.col("n_test")), ("_train", F.col("n_train"))], chunk=7)
     got = expanded.groupBy("reading_id", "is_test").count().collect()
     by_key = {}

@@ -116,15 +116,31 @@ def raw_rows(parsed: DataFrame, names: list[str], keep: list[str] | None = None)
     """
     keep = keep or []
     positions = {n: F.array_position("header", n).cast("int") for n in names}
+    def is_name(name: str):
+        return lambda h: h == name
+
+    repeated = {n: F.size(F.filter("header", is_name(n))) > 1 for n in names}
     per_file = parsed.select(
-        "file_id", "rows", *keep, *[p.alias(f"_p_{i}") for i, p in enumerate(positions.values())]
+        "file_id",
+        "header",
+        "rows",
+        *keep,
+        *[p.alias(f"_p_{i}") for i, p in enumerate(positions.values())],
+        *[d.alias(f"_d_{i}") for i, d in enumerate(repeated.values())],
     )
+
+    def pick(r, k: int, name: str):
+        # A name the header repeats takes the first non-empty field among its columns.
+        candidates = F.zip_with("header", r, lambda h, v: F.when((h == name) & (F.trim(v) != ""), v))
+        first_filled = F.element_at(F.filter(candidates, lambda x: x.isNotNull()), 1)
+        return F.when(F.col(f"_d_{k}"), first_filled).otherwise(F.get(r, F.col(f"_p_{k}") - 1))
+
     # Pick the named fields inside the array function, then explode small structs.
     lines = F.transform(
         "rows",
         lambda r, i: F.struct(
             (i + 1).cast("int").alias("line_number"),
-            *[F.get(r, F.col(f"_p_{k}") - 1).alias(n) for k, n in enumerate(names)],
+            *[pick(r, k, n).alias(n) for k, n in enumerate(names)],
         ),
     )
     return per_file.select("file_id", *keep, F.inline(lines)).select("file_id", "line_number", *keep, *names)

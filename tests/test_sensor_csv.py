@@ -93,3 +93,12 @@ def test_full_run_backfills_absent_features_only_when_asked(spark, tmp_path):
         run(spark, files, str(tmp_path / "strict"))
     row = run(spark, files, str(tmp_path / "filled"), backfill=True).first()
     assert row["source"] == "files" and row["n_rows"] == 400 and row["test_accuracy"] >= 0.9
+
+
+def test_repeated_canonical_header_takes_first_filled_field(spark):
+    # Made-up upload whose header spells pm25 twice.
+    rows = [(1, "landing", "a.csv", "PM2.5,pm2_5,location\n,7.5,x\n3,4,y\n")]
+    files = spark.createDataFrame(rows, "file_id bigint, folder string, file_name string, content string")
+    parsed = sensor_csv.parse_files(sensor_csv.landed_csv(files))
+    got = {r["line_number"]: r["pm25"] for r in sensor_csv.scan(parsed).collect()}
+    assert got == {1: 7.5, 2: 3.0}

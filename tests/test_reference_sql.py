@@ -73,3 +73,15 @@ def test_dashboard_parts_equal_their_queries(spark, folder):
     assert doc["risk_distribution"] == {r["risk_level"]: r["percent"] for r in q.risk_distribution(spark, folder).collect()}
     assert doc["aqi_distribution"] == {r["aqi_category"]: r["percent"] for r in q.aqi_distribution(spark, folder).collect()}
     assert tuple(doc["summary"]) == tuple(q.summary(spark, folder).first())
+
+
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",
+              "TIMESTAMP": "timestamp_ntz", "DATE": "date"}
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_schema_equals_reference_sql(spark, folder, duck, name):
+    rel = duck.sql(reference_sql.statement(name))
+    want = [(c, DUCK_TYPES.get(str(t), str(t))) for c, t in zip(rel.columns, rel.types)]
+    got = [(f.name, f.dataType.simpleString()) for f in QUERIES[name](spark, folder).schema.fields]
+    assert got == want

@@ -331,6 +331,21 @@ def prediction_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.select(*[c for c in RESPONSE_COLUMNS if c != "error"])
 
 
+def requests_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct requests per channel and arrival day: accepted, refused and rule-path classes."""
+    parsed = _parsed(spark, data_dir)
+    ok = F.col("error").isNull()
+    level = F.when(ok, risk_level(F.col("pm25")))
+    return parsed.groupBy("channel", F.to_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(ok).alias("accepted"),
+        F.count_if(~ok).alias("refused"),
+        F.count_if(level == "Low").alias("low"),
+        F.count_if(level == "Moderate").alias("moderate"),
+        F.count_if(level == "High").alias("high"),
+    )
+
+
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-path responses and rejects for all stored requests, both written as tables."""
     return score_batch(

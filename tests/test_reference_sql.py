@@ -9,6 +9,7 @@ from smogline.plans import reference_sql
 QUERIES = {
     "parse_requests": q.parse_requests,
     "apply_defaults": q.apply_defaults,
+    "requests_by_channel": q.requests_by_channel,
     "risk_level": q.risk_level_query,
     "aqi": q.aqi_query,
     "aqi_category": q.aqi_category_query,

@@ -264,3 +264,19 @@ def station_stats(df: DataFrame) -> DataFrame:
         )
         .orderBy("station")
     )
+
+
+def late_arrivals(df: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per exact location and observation day: records, late records and the largest delay.
+
+    A record is late when it was ingested more than ``late_after_seconds`` after
+    its observation time; rows without a location or observation time are left out.
+    """
+    # Wall-clock difference, with no time-zone conversion.
+    delay = F.timestamp_diff("SECOND", F.col("observed_at"), F.col("ingested_at"))
+    rows = df.where(F.col("location").isNotNull() & F.col("observed_at").isNotNull()).withColumn("_delay", delay)
+    return rows.groupBy("location", F.to_date("observed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("_delay") > late_after_seconds).alias("late_records"),
+        F.max("_delay").alias("max_delay_seconds"),
+    )

@@ -225,6 +225,11 @@ def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_station_summary(_readings(spark, data_dir))
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed records per station and observation day, how many arrived over an hour late, and the largest delay."""
+    return reports.late_arrivals(_readings(spark, data_dir))
+
+
 def high_risk_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days with a High reading, and days observed, per station."""
     return reports.high_risk_days(_readings(spark, data_dir))

@@ -20,6 +20,7 @@ QUERIES = {
     "station_stats": q.station_stats,
     "daily_station_summary": q.daily_station_summary,
     "high_risk_days": q.high_risk_days,
+    "late_arrivals": q.late_arrivals,
     "summary": q.summary,
     "risk_counts": q.risk_counts,
     "risk_distribution": q.risk_distribution,

@@ -25,7 +25,7 @@ def features_nan_as_null(df: DataFrame, columns: list[str] | None = None) -> Dat
 
 
 def feature_medians(
-    df: DataFrame, columns: list[str] | None = None, max_collect: int = 1_000_000
+    df: DataFrame, columns: list[str] | None = None, max_collect: int = 200_000
 ) -> dict[str, float | None]:
     """Exact median per feature over its non-null, non-NaN values. Empty input raises."""
     cols = present_features(df) if columns is None else columns
@@ -49,7 +49,7 @@ def fill_with(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
     )
 
 
-def impute_median(df: DataFrame, max_collect: int = 1_000_000) -> tuple[DataFrame, dict[str, float | None]]:
+def impute_median(df: DataFrame, max_collect: int = 200_000) -> tuple[DataFrame, dict[str, float | None]]:
     """Fill missing features with the exact whole-table median. Returns the medians too."""
     medians = feature_medians(df, max_collect=max_collect)
     return fill_with(df, medians), medians

@@ -28,7 +28,7 @@ def _middle_ranks(n: int) -> tuple[int, int]:
 
 
 def exact_medians(
-    df: DataFrame, columns: list[str], max_collect: int = 1_000_000, accuracy: int = _ACCURACY
+    df: DataFrame, columns: list[str], max_collect: int = 200_000, accuracy: int = _ACCURACY
 ) -> dict[str, float | None]:
     """Exact median per column over its non-null values (mean of the two middle values)."""
     margin = 4.0 / accuracy

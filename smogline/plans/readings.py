@@ -18,7 +18,7 @@ def dedupe_readings(readings: DataFrame, out_path: str) -> DataFrame:
     return write_parquet(readings.dropDuplicates(["reading_id"]), out_path)
 
 
-def preprocess(readings: DataFrame, max_collect: int = 1_000_000) -> tuple[DataFrame, dict]:
+def preprocess(readings: DataFrame, max_collect: int = 200_000) -> tuple[DataFrame, dict]:
     """Fill features with exact whole-table medians and add calendar fields of observed_at."""
     filled, medians = impute_median(features_nan_as_null(readings), max_collect=max_collect)
     return with_calendar(filled, "observed_at").select(*PREPROCESSED_COLUMNS), medians

@@ -1,6 +1,6 @@
 """Command line: run one query and show or save its result.
 
-    spark-submit --py-files smogline.zip -m smogline monthly_trends /data/air --show 20
+    spark-submit --py-files smogline.zip smogline/__main__.py monthly_trends /data/air --show 20
     python -m smogline label_readings /data/air --out /data/air_out/labelled
 
 The name is a function of ``smogline.plans.queries`` (see the README table).

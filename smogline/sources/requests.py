@@ -1,9 +1,9 @@
 """Scoring requests: JSON payload text to typed inputs, defaults and rejects.
 
 Payloads are parsed once into Spark's VARIANT type (strict JSON: no single
-quotes, no NaN tokens, no duplicate keys). Each value's JSON type decides
-whether it is a valid number: a finite JSON number, or a string holding a finite
-decimal number. Everything stays inside the JVM; no Python runs per row.
+quotes, no NaN tokens, no duplicate keys). A feature value is valid when it is a
+finite JSON number or a string holding a finite decimal number. Everything
+stays inside the JVM; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from smogline.config import DEFAULT_LOCATION, FEATURES, REQUEST_DEFAULTS
 from smogline.functions.numbers import parse_decimal, strip_space
 from smogline.sources.tables import spread
 
+
 def _path(key: str) -> str:
     return f"$['{key}']"
 
@@ -54,12 +55,11 @@ def reject_reason(parsed: DataFrame) -> Column:
     """Human-readable reason a parsed request is refused, or NULL when it is accepted."""
     bad = [F.when(F.col(f"{f}_present") & F.col(f).isNull(), F.lit(f)) for f in FEATURES]
     bad_names = F.concat_ws(", ", *bad)
+    text = strip_space(F.col("payload"))
     return (
-        F.when(~F.col("is_object") & F.col("payload").rlike(r"^\s*$"), F.lit("payload is empty"))
-        .when(
-            ~F.col("is_object"),
-            F.lit("payload is not a JSON object"),
-        )
+        F.when(~F.col("is_object") & (text == ""), F.lit("payload is empty"))
+        .when(~F.col("is_object") & F.try_parse_json(text).isNotNull(), F.lit("payload is JSON but not an object"))
+        .when(~F.col("is_object"), F.lit("payload is not valid JSON"))
         .when(bad_names != "", F.concat(F.lit("invalid numeric value for: "), bad_names))
     )
 

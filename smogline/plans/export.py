@@ -49,6 +49,10 @@ def export_documents(documents: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = documents.sparkSession
     docs = write_parquet(documents, f"{out_dir}/_documents")
+    # Strict JSON parsing refuses NaN and infinity tokens, so this also proves
+    # that no non-finite number reached a document.
+    if docs.where(F.try_parse_json("body").isNull()).limit(1).count():
+        raise ValueError("an exported document is not valid JSON")
     for name in DOCUMENTS:
         docs.where(F.col("document") == name).select(F.col("body").alias("value")).coalesce(1).write.mode(
             "overwrite"

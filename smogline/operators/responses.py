@@ -61,10 +61,11 @@ def rule_scored(inputs: DataFrame) -> DataFrame:
     )
 
 
-def finish_response(scored: DataFrame, messages: DataFrame) -> DataFrame:
+def finish_response(scored: DataFrame, messages: DataFrame, clock: Column | None = None) -> DataFrame:
     """AQI (rounded half-even to one decimal), band and advice from the predicted class.
 
     Rows whose ``error`` is set keep only request_id, success = false and error.
+    ``clock`` gives responded_at (the local time of scoring by default).
     """
     raw_aqi = aqi(F.col("pm25"))
     with_index = scored.withColumns({"_aqi": raw_aqi, "aqi_category": aqi_category(raw_aqi)})
@@ -85,7 +86,7 @@ def finish_response(scored: DataFrame, messages: DataFrame) -> DataFrame:
         keep(F.col("aqi_category"), "aqi_category"),
         keep(parameters_struct(), "parameters"),
         keep(F.col("location"), "location"),
-        keep(F.localtimestamp(), "responded_at"),
+        keep(F.localtimestamp() if clock is None else clock.cast("timestamp_ntz"), "responded_at"),
         keep(F.col("model_info"), "model_info"),
         keep(F.struct(*[F.col(a).alias(a) for a in AUDIENCES]), "recommendations"),
         *[c for c in ("payload", "received_at") if c in advised.columns],

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.ml.scoring import model_scored
@@ -11,14 +11,23 @@ from smogline.operators.responses import RESPONSE_COLUMNS, finish_response, rule
 from smogline.sources import requests as req
 
 
-def respond(parsed: DataFrame, messages: DataFrame, model: PipelineModel | None = None, model_accuracy: float | None = None) -> DataFrame:
-    """Response rows for parsed requests (accepted and refused), plus payload and received_at."""
+def respond(
+    parsed: DataFrame,
+    messages: DataFrame,
+    model: PipelineModel | None = None,
+    model_accuracy: float | None = None,
+    clock: Column | None = None,
+) -> DataFrame:
+    """Response rows for parsed requests (accepted and refused), plus payload and received_at.
+
+    ``clock`` fixes responded_at (for example in tests); by default it is the scoring time.
+    """
     inputs = scoring_inputs(parsed)
     if model is None:
         scored = rule_scored(inputs)
     else:
         scored = model_scored(inputs, model, model_accuracy)
-    return finish_response(scored, messages)
+    return finish_response(scored, messages, clock)
 
 
 def score_batch(

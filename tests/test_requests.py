@@ -71,3 +71,13 @@ def test_batch_writes_responses_and_quarantine(spark, sf001, messages, tmp_path)
     assert sorted(map(tuple, quarantine.select("request_id", "payload", "error").collect())) == sorted(
         map(tuple, rejects.select("request_id", "payload", "error").collect())
     )
+
+
+def test_fixed_clock_makes_responses_repeatable(spark, messages):
+    clock = F.lit("2024-05-01 08:00:00")
+    parsed = req.parsed_requests(_requests(spark, list(ACCEPTED)))
+    first = respond(parsed, messages, clock=clock).select(*RESPONSE_COLUMNS)
+    second = respond(parsed, messages, clock=clock).select(*RESPONSE_COLUMNS)
+    rows = first.collect()
+    assert all(r["responded_at"].isoformat() == "2024-05-01T08:00:00" for r in rows)
+    assert sorted(map(str, rows)) == sorted(map(str, second.collect()))

@@ -370,7 +370,8 @@ def trained_model(spark: SparkSession, data_dir: str) -> TrainedModel:
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     if key not in _TRAINED:
         out = output_dir(spark, "train_risk_model")
-        labelled = reading_jobs.label_job(_readings(spark, data_dir), f"{out}/labelled")
+        cleaned, _ = reading_jobs.preprocess(_readings(spark, data_dir))
+        labelled = write_parquet(reading_jobs.label(cleaned), f"{out}/labelled/labelled")
         _TRAINED[key] = training.train_model(spark, labelled, out, ["reading_id"])
     return _TRAINED[key]
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smogline.functions.indices import advice_tier, aqi, aqi_category, risk_level
 from smogline.functions.numbers import nan_to_null
+from smogline.ml.persistence import is_directory
 from smogline.operators.responses import RESPONSE_COLUMNS
 from smogline.plans.scoring import respond
 from smogline.sources import requests as req
@@ -32,14 +33,20 @@ SCORED_READING_COLUMNS = ["reading_id", "location", "observed_at", "pm25", "risk
 def table_stream(
     spark: SparkSession, folder: str, name: str, schema, max_files: int = DEFAULT_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Files named ``<name>*.parquet`` under ``folder`` as a stream, oldest first."""
+    """The table ``name`` under ``folder`` as a stream of its files, oldest first.
+
+    A table stored as a directory ``<name>.parquet/`` streams that directory;
+    otherwise files named ``<name>*.parquet`` directly under ``folder`` are read.
+    """
     reader = (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", max_files)
         .option("latestFirst", "false")
     )
-    return reader.parquet(folder)
+    directory = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, directory):
+        return reader.parquet(directory)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def scored_readings(readings: DataFrame) -> DataFrame:

@@ -77,3 +77,12 @@ def test_stream_ingest_no_file_lost_or_repeated(spark, sf001, tmp_path):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     report = spark.read.parquet(f"{out}/report")
     assert report.count() == report.select("file_id").distinct().count() == sensor_csv.landed_csv(files).count()
+
+
+def test_stream_reads_a_table_stored_as_a_directory(spark, sf001, tmp_path):
+    folder = tmp_path / "tables"
+    spark.read.parquet(f"{sf001}/air_readings.parquet").repartition(3).write.parquet(str(folder / "air_readings.parquet"))
+    schema = spark.read.parquet(f"{sf001}/air_readings.parquet").schema
+    stream = streams.table_stream(spark, str(folder), "air_readings", schema)
+    streams.start_reading_scores(stream, str(tmp_path / "sink"), str(tmp_path / "ckpt")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "sink")).count() == spark.read.parquet(f"{sf001}/air_readings.parquet").count()

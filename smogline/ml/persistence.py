@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from smogline.config import CLASSES, FEATURES, MODEL_DESCRIPTION, MODEL_NAME, RULE_DESCRIPTION, RULE_MODEL_ACCURACY, RULE_MODEL_NAME
+from smogline.sources.tables import path_exists
 
 CARD_SCHEMA = T.StructType(
     [
@@ -21,22 +22,6 @@ CARD_SCHEMA = T.StructType(
 )
 
 
-def _status(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _status(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _status(spark, path)
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
 def save_model(spark: SparkSession, model: PipelineModel, path: str, card: dict) -> None:
     """Write the pipeline (scaling, tree, class order) and its card next to it."""
     model.write().overwrite().save(f"{path}/pipeline")

@@ -17,11 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smogline.functions.indices import advice_tier, aqi, aqi_category, risk_level
 from smogline.functions.numbers import nan_to_null
-from smogline.ml.persistence import is_directory
 from smogline.operators.responses import RESPONSE_COLUMNS
 from smogline.plans.scoring import respond
 from smogline.sources import requests as req
 from smogline.sources import sensor_csv
+from smogline.sources.tables import is_directory
 
 # Files per micro-batch when none is given, so that a large backlog is worked off
 # in bounded batches rather than one huge first batch.

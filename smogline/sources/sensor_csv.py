@@ -180,33 +180,28 @@ def _blank_to_null(c: Column) -> Column:
 
 
 def date_time_profile(parsed: DataFrame) -> DataFrame:
-    """Per canonical column whose name has 'date' or 'time': values, unparseable values, verdict."""
-    def date_time_fields(r):
-        zipped = F.arrays_zip(F.col("header").alias("name"), r.alias("value"))
-        return F.filter(zipped, lambda x: x["name"].contains("date") | x["name"].contains("time"))
-
-    pairs = parsed.select(F.explode(F.flatten(F.transform("rows", date_time_fields))).alias("p"))
-    value = _blank_to_null(F.col("p.value"))
-    stats = pairs.groupBy(F.col("p.name").alias("column_name")).agg(
-        F.count(value).alias("value_count"),
-        F.count_if(value.isNotNull() & parse_timestamp(value).isNull()).alias("bad_count"),
-    )
-    # Columns of readable files that hold no values (header-only files) still get a row.
-    names = (
-        parsed.where(F.col("readable"))
-        .select(F.explode(F.array_distinct("header")).alias("column_name"))
-        .where(F.col("column_name").contains("date") | F.col("column_name").contains("time"))
-        .distinct()
-    )
-    return (
-        names.join(stats, "column_name", "left")
-        .select(
-            "column_name",
-            F.coalesce("value_count", F.lit(0)).cast("bigint").alias("value_count"),
-            F.coalesce("bad_count", F.lit(0)).cast("bigint").alias("bad_count"),
-        )
-        .withColumn("parsed", F.col("bad_count") == 0)
+    """Per canonical column whose name has 'date' or 'time': values, unparseable values, verdict.
+
+    The candidate names (a short list from the headers of readable files) are
+    fixed first; one global aggregate over the data lines then counts, per
+    name, the non-empty values and those that do not parse.
+    """
+    names = [n for n in column_names(parsed) if "date" in n or "time" in n]
+    spark = parsed.sparkSession
+    schema = "column_name string, value_count bigint, bad_count bigint, parsed boolean"
+    if not names:
+        return spark.createDataFrame([], schema)
+    rows = raw_rows(parsed, names)
+    values = {n: _blank_to_null(F.col(n)) for n in names}
+    counts = rows.agg(
+        *[F.count(v).alias(f"n_{i}") for i, v in enumerate(values.values())],
+        *[F.count_if(v.isNotNull() & parse_timestamp(v).isNull()).alias(f"b_{i}") for i, v in enumerate(values.values())],
     )
+    entries = [
+        F.struct(F.lit(n).alias("column_name"), F.col(f"n_{i}").alias("value_count"), F.col(f"b_{i}").alias("bad_count"))
+        for i, n in enumerate(names)
+    ]
+    return counts.select(F.inline(F.array(*entries))).withColumn("parsed", F.col("bad_count") == 0)
 
 
 def timestamp_source(names: list[str]) -> Column | None:

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +100,23 @@ def test_model_scoring_agrees_with_rules(spark, sf001, trained):
     assert stats["n"] == model_rows.count() == rule_rows.count()
     assert stats["diff_success"] == 0 and stats["diff_aqi"] == 0 and stats["bad_type"] == 0
     assert stats["same"] >= 0.97 * stats["accepted"]
+
+
+def test_failing_fold_reports_null(spark, sf001, trained, monkeypatch):
+    from smogline.plans import training
+
+    real_fit = training.fit_pipeline
+
+    def flaky_fit(train, scaling, weights, seed=42, copies=None):
+        # Fail only the fit that leaves out fold 3.
+        plan = str(train._jdf.queryExecution().logical())
+        if copies == "_w" and re.search(r"element_at\(fold_copies#\d+, 3,", plan):
+            raise RuntimeError("fit failed for the test")
+        return real_fit(train, scaling, weights, seed, copies)
+
+    monkeypatch.setattr(training, "fit_pipeline", flaky_fit)
+    folds = training.cross_validate(spark, trained)
+    by_fold = {f["fold"]: f for f in folds}
+    assert by_fold[3]["accuracy"] is None
+    assert all(by_fold[k]["accuracy"] is not None for k in (1, 2, 4, 5))
+    assert sum(f["n_rows"] for f in folds) == trained.n_train

@@ -280,3 +280,30 @@ def late_arrivals(df: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
         F.count_if(F.col("_delay") > late_after_seconds).alias("late_records"),
         F.max("_delay").alias("max_delay_seconds"),
     )
+
+
+def label_reports(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """risk_counts and aqi_stats of a labelled table from one scan.
+
+    One global aggregate yields the three class counts and the AQI statistics;
+    its single row is enough to build both small report tables.
+    """
+    levels = ["High", "Low", "Moderate"]
+    a = F.col("aqi")
+    row = labelled.agg(
+        *[F.count_if(F.col("risk_level") == lv).alias(f"_r_{lv}") for lv in levels],
+        F.min(a).alias("min_aqi"),
+        F.max(a).alias("max_aqi"),
+        stable_mean(a).alias("mean_aqi"),
+        F.count(a).alias("value_count"),
+    ).first()
+    spark = labelled.sparkSession
+    present = sorted(((lv, row[f"_r_{lv}"]) for lv in levels if row[f"_r_{lv}"] > 0), key=lambda x: (-x[1], x[0]))
+    counts = spark.createDataFrame(
+        [(lv, float(levels.index(lv)), n) for lv, n in present], "risk_level string, label double, count bigint"
+    )
+    stats = spark.createDataFrame(
+        [(row["min_aqi"], row["max_aqi"], row["mean_aqi"], row["value_count"])],
+        "min_aqi double, max_aqi double, mean_aqi double, value_count bigint",
+    )
+    return counts, stats

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smogline.config import FEATURES
 from smogline.operators.cleaning import features_nan_as_null, impute_median, with_calendar
-from smogline.operators.reports import aqi_stats, dashboard, data_profile, risk_counts, with_labels
+from smogline.operators.reports import dashboard, data_profile, label_reports, with_labels
 from smogline.sources.tables import write_parquet
 
 PREPROCESSED_COLUMNS = ["reading_id", "location", "observed_at", *FEATURES, "year", "month", "day", "hour", "dayofweek", "is_weekend"]
@@ -58,11 +58,15 @@ def label(cleaned: DataFrame) -> DataFrame:
 
 
 def label_job(readings: DataFrame, out_dir: str) -> DataFrame:
-    """Write the labelled table, then report class counts and AQI statistics of the written rows."""
+    """Write the labelled table, then report class counts and AQI statistics of the written rows.
+
+    Both reports come from one aggregate over the written table.
+    """
     cleaned, _ = preprocess(readings)
     written = write_parquet(label(cleaned), f"{out_dir}/labelled")
-    risk_counts(written).write.mode("overwrite").parquet(f"{out_dir}/risk_counts")
-    aqi_stats(written).write.mode("overwrite").parquet(f"{out_dir}/aqi_stats")
+    counts, stats = label_reports(written)
+    counts.write.mode("overwrite").parquet(f"{out_dir}/risk_counts")
+    stats.write.mode("overwrite").parquet(f"{out_dir}/aqi_stats")
     return written
 
 

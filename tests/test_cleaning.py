@@ -101,3 +101,14 @@ def test_timestamp_layouts_and_real_times(spark):
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r["s"]: r["t"] for r in df.select("s", parse_timestamp(F.col("s")).alias("t")).collect()}
     assert {k: (v.isoformat() if v else None) for k, v in got.items()} == cases
+
+
+def test_label_reports_equal_the_report_queries(spark, sf001):
+    from smogline.operators import reports
+    from smogline.plans.readings import label, preprocess
+
+    cleaned, _ = preprocess(spark.read.parquet(f"{sf001}/air_readings.parquet"))
+    labelled = label(cleaned)
+    counts, stats = reports.label_reports(labelled)
+    assert [tuple(r) for r in counts.collect()] == [tuple(r) for r in reports.risk_counts(labelled).collect()]
+    assert tuple(stats.first()) == tuple(reports.aqi_stats(labelled).first())

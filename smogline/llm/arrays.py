@@ -19,13 +19,13 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about 4 MB of text, or one longer text."""
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, 4 MB by default, or one longer text."""
     for batch in batches:
         ends = np.frombuffer(batch.column(column).buffers()[1], np.int32)[batch.column(column).offset :][: batch.num_rows + 1]
         start = 0
         while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(ends, int(ends[start]) + BLOCK_BYTES, "right")) - 1)
+            stop = max(start + 1, int(np.searchsorted(ends, int(ends[start]) + size, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -16,12 +16,13 @@ def _hot_texts(rows: DataFrame, partitions: int) -> DataFrame:
     return counts.where(F.col("n") * 2 > share).select("hash", F.ceil(F.col("n") / share).cast("int").alias("parts"))
 
 
-def exact_duplicates(documents: DataFrame, normalised: Column | None = None, keep: str = "largest") -> DataFrame:
+def exact_duplicates(documents: DataFrame, normalised: Column | None = None, keep: str = "largest", carry: tuple[str, ...] = ()) -> DataFrame:
     """Group equal texts; the row with the largest (or smallest) doc_id of each group stays.
 
     ``normalised`` is the text to compare, by default the text as it is. Returns
     one row per input row, dropped ones too: doc_id, text (as compared), digest
-    (its SHA-256), keep_id, group_size and kept.
+    (its SHA-256), keep_id, group_size and kept,
+    and the columns in ``carry``.
 
     Sampled splitters deal the texts out by range and each range is sorted, so
     that equal texts become neighbours and are compared in full. A text with more
@@ -34,7 +35,7 @@ def exact_duplicates(documents: DataFrame, normalised: Column | None = None, kee
     """
     spark = documents.sparkSession
     text = F.coalesce(F.col("text") if normalised is None else normalised, F.lit(""))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *carry)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(_hot_texts(rows.select(F.xxhash64("text").alias("hash")), partitions))
     rows = rows.withColumn("hash", F.xxhash64("text")).join(hot, "hash", "left")
@@ -43,11 +44,12 @@ def exact_duplicates(documents: DataFrame, normalised: Column | None = None, kee
     largest = keep == "largest"
     equal = Window.partitionBy("text", "part").orderBy(F.desc_nulls_last("doc_id") if largest else F.asc_nulls_last("doc_id"))
     compared = (
-        rows.select("doc_id", "text", part.alias("part"))
+        rows.select("doc_id", "text", *carry, part.alias("part"))
         .repartitionByRange(partitions, "text", "part")
         .select(
             "doc_id",
             "text",
+            *carry,
             F.row_number().over(equal).alias("place"),
             F.first("doc_id").over(equal).alias("first_id"),
             F.count(F.lit(1)).over(equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
@@ -60,6 +62,7 @@ def exact_duplicates(documents: DataFrame, normalised: Column | None = None, kee
     return compared.join(F.broadcast(totals), "digest", "left").select(
         "doc_id",
         "text",
+        *carry,
         "digest",
         keep_id.alias("keep_id"),
         F.coalesce("total", "n").alias("group_size"),

@@ -17,10 +17,31 @@ SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the wanted keys among sorted keys, and whether they are there."""
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return places, keys[places] == wanted
+class Keys:
+    """A fixed set of 64-bit keys with a table of slots before the binary search."""
+
+    BITS = 20
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.sort(keys.astype(np.uint64))
+        slots = self._slots(self.keys)
+        self.table = np.full(1 << self.BITS, -1, np.int32)
+        self.table[slots] = np.arange(len(keys))
+        self.shared = np.bincount(slots, minlength=1 << self.BITS) > 1
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * _BASE >> np.uint64(64 - self.BITS)).astype(np.int64)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted keys are in the set, and their places in order."""
+        slots = self._slots(wanted)
+        filled = np.flatnonzero(self.table[slots] >= 0)
+        slots, wanted = slots[filled], wanted[filled]
+        places = self.table[slots]
+        crowded = np.flatnonzero(self.shared[slots])
+        places[crowded] = np.minimum(np.searchsorted(self.keys, wanted[crowded]), len(self.keys) - 1)
+        found = self.keys[places] == wanted
+        return filled[found], places[found]
 
 
 class Pieces:
@@ -55,13 +76,12 @@ class Pieces:
         rank[np.lexsort((np.arange(self.size + 1), -score))] = np.arange(self.size + 1)
         self.rank = np.where(lengths > 1, rank, -1.0)
         keys = np.array([self._key(names[i].replace(SPACE, " ")) for i in normal], np.uint64)
-        order = np.argsort(keys)
-        self.keys, self.ids = keys[order], np.array(normal)[order]
+        self.keys, self.ids = Keys(keys), np.array(normal)[np.argsort(keys)]
 
         known = {names[i]: i for i in normal}
         splits = [(known[n[:k]], known[n[k:]], i) for n, i in known.items() for k in range(1, len(n)) if n[:k] in known and n[k:] in known]
         a, b, whole = np.array(sorted(splits), np.int64).reshape(-1, 3).T
-        self.pairs, self.merged = a * (self.size + 1) + b, self.rank[whole]
+        self.pairs, self.merged = Keys(a * (self.size + 1) + b), self.rank[whole]
         self.left, self.right = np.arange(self.size + 1), np.arange(self.size + 1)
         for n in range(2, self.longest + 1):
             at = lengths[whole] == n
@@ -83,13 +103,14 @@ class Pieces:
         merges the one further left comes first.
         """
         apart = np.ones(len(a), bool)
-        limit = np.broadcast_to(before, len(a)).astype(np.float64)
+        limit = np.full(len(a), before, np.float64)
         at = np.arange(len(a))
         while len(at):
-            places, found = _find(self.pairs, a * (self.size + 1) + b)
-            met = found & (self.merged[places] < limit)
+            found, places = self.pairs.find((a * (self.size + 1) + b).astype(np.uint64))
+            met = found[self.merged[places] < limit[found]]
             apart[at[met]] = False
-            more = ~met & (np.maximum(self.rank[a], self.rank[b]) >= 0)
+            more = np.maximum(self.rank[a], self.rank[b]) >= 0
+            more[met] = False
             at, a, b = at[more], a[more], b[more]
             first = self.rank[a] > self.rank[b]
             limit = np.where(first, self.rank[a], self.rank[b] + 0.5)
@@ -106,18 +127,18 @@ class Pieces:
         back = np.ones((length + 1, n), np.int64)
         for end in range(1, length + 1):
             open_ = np.arange(n)
+            done = np.zeros(n, bool)
             for size in range(min(end, self.longest), 0, -1):
                 power = np.uint64(pow(int(_BASE), size, 2**64))
-                places, found = _find(self.keys, sums[end, open_] - sums[end - size, open_] * power)
-                rows, ids = open_[found], self.ids[places[found]]
+                found, places = self.keys.find(sums[end, open_] - sums[end - size, open_] * power)
+                rows, ids = open_[found], self.ids[places]
                 if end > size:
                     fits = self._apart(piece[end - size, rows], ids)
                     rows, ids = rows[fits], ids[fits]
                 piece[end, rows], back[end, rows] = ids, size
                 if len(rows):
-                    open_ = np.setdiff1d(open_, rows, assume_unique=True)
-                if not len(open_):
-                    break
+                    done[rows] = True
+                    open_ = open_[~done[open_]]
         return piece, back
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +206,8 @@ def encode_pieces(documents: DataFrame, path: str) -> DataFrame:
 
     def encode(batches):
         pieces = Pieces(path)
-        for batch in small_batches(batches):
+        # Larger batches repeat more words, and each different word is encoded once.
+        for batch in small_batches(batches, size=12 << 20):
             lists = pieces.encode(batch.column("text"))
             flat, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
             decoded = [pieces.decode(flat[a:b]).decode() for a, b in zip(bounds[:-1], bounds[1:])]

@@ -149,17 +149,21 @@ def train_quality(documents: DataFrame, labels: DataFrame, max_labels: int = 20_
     return _flatten(spark, path, list(model.treeWeights), depth)
 
 
-def score_quality(documents: DataFrame, model: Trees) -> DataFrame:
-    """doc_id and score, from 0 to 1, of every whole text; null and empty texts are scored as empty."""
+def score_quality(documents: DataFrame, model: Trees, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns in ``keep`` and a score from 0 to 1 for every whole text.
+
+    Null texts are scored as empty ones. There is one row per input row, so
+    repeated rows repeat; an empty table gives an empty result.
+    """
     model = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
         for batch in small_batches(batches):
             scores = pa.array(model.value.scores(statistics(batch.column("text"))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), scores], [*keep, "score"])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(score, "doc_id bigint, score double")
+    columns = ", ".join(f"{c} {dict(documents.dtypes)[c]}" for c in keep)
+    return documents.select(*dict.fromkeys((*keep, "text"))).mapInArrow(score, f"{columns}, score double")
 
 
 def held_out(folds: int, fold: int) -> Column:

@@ -9,20 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogline.llm.arrays import byte_codes, prefix_sums, range_hashes, small_batches, spans_of, text_bytes
-from smogline.llm.documents import same_document, texts
-from smogline.llm.repeats import RUNS, covered, merged_spans, repeated_windows, run_batch, window_runs
-from smogline.llm.sketches import MAX_BITS, bitmap, cells_of, holds
-from smogline.sources.tables import output_dir, read_table, write_parquet
+from smogline.llm.arrays import byte_codes, small_batches, spans_of, text_bytes
+from smogline.llm.documents import texts
+from smogline.llm.repeats import covered, cut_texts, repeated_spans, window_runs
+from smogline.llm.sketches import MAX_BITS, bitmap, cells_of
+from smogline.sources.tables import read_table
 
 BLOCK = 1 << 20
+SPACINGS = (32,)
 
 
 def _blocks(batches, depth: int) -> Iterator[tuple]:
-    """Overlapping blocks of about 1 MB, so that memory does not grow with the longest text.
-
-    Gives the batch, byte codes, the document of each byte and where documents begin.
-    """
+    """Byte codes in overlapping blocks of about 1 MB, so that memory does not grow with the longest text."""
     for batch in small_batches(batches):
         data, bounds = text_bytes(batch.column("text"))
         for low in range(0, len(data), BLOCK):
@@ -43,44 +41,6 @@ def _classes(rows: DataFrame, depth: int, gram: int) -> np.ndarray:
     return bitmap(counts.where("n > 1"), MAX_BITS)
 
 
-def repeated_byte_spans(rows: DataFrame, depth: int, gram: int) -> DataFrame:
-    """Per document, the spans covered by ``depth``-byte strings that start at two places or more."""
-    spark = rows.sparkSession
-    frequent = spark.sparkContext.broadcast(_classes(rows, depth, gram))
-
-    def second_digit(batches):
-        for batch, values, owner, first in _blocks(batches, depth):
-            starts, stops, least, _ = window_runs(values, owner, depth, gram)
-            cells = cells_of(least, 0, MAX_BITS)
-            kept = holds(frequent.value, cells)
-            starts, stops, cells, documents = starts[kept], stops[kept], cells[kept], owner[starts[kept]]
-            runs = range_hashes(prefix_sums(values), starts, stops + depth - 1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(documents)),
-                    batch.column("text_hash").take(pa.array(documents)),
-                    *(pa.array(x) for x in (starts - first[documents], stops - first[documents] + depth - 1, cells, runs.view(np.int64))),
-                ],
-                ["doc_id", "text_hash", "start", "stop", "cell", "run"],
-            )
-
-    schema = "doc_id bigint, text_hash bigint, start bigint, stop bigint, cell bigint, run bigint"
-    runs = write_parquet(rows.mapInArrow(second_digit, schema), output_dir(spark, "repeated-byte-runs"))
-    known = runs.groupBy("run", "cell").agg(F.count(F.lit(1)).alias("n"))
-    whole = runs.join(known.where("n > 1").select("run"), "run", "left_semi")
-    unsettled = spark.sparkContext.broadcast(bitmap(known.where("n = 1").select("cell").distinct(), MAX_BITS))
-
-    def last_digit(batches):
-        for batch, values, owner, first in _blocks(batches, depth):
-            starts, stops, least, _ = window_runs(values, owner, depth, gram)
-            kept = holds(unsettled.value, cells_of(least, 0, MAX_BITS))
-            yield run_batch(batch, values, owner, first, starts[kept], stops[kept], depth)
-
-    suffixes = write_parquet(rows.mapInArrow(last_digit, RUNS), output_dir(spark, "repeated-byte-suffixes"))
-    single = suffixes.join(known.where("n = 1").select("run"), "run", "left_semi")
-    return merged_spans(whole.select("doc_id", "text_hash", "start", "stop"), repeated_windows(suffixes, single, depth))
-
-
 def remove_repeated_bytes(documents: DataFrame, depth: int = 400, gram: int = 64) -> DataFrame:
     """Drop every byte covered by a ``depth``-byte string that also starts anywhere else.
 
@@ -89,15 +49,15 @@ def remove_repeated_bytes(documents: DataFrame, depth: int = 400, gram: int = 64
 
     Suffixes are told apart only through their first ``depth`` bytes, in passes
     that each read one digit and keep only the groups of two or more: the
-    smallest gram hash, the run of neighbouring suffixes that share it, then all
-    ``depth`` bytes. The groups left after the last pass are exactly the repeats.
+    smallest gram hash, the sampled grams at both ends, then all ``depth`` bytes.
+    Neighbouring suffixes that share a digit move as one run, and a run that has
+    an equal is settled. The groups left after the last pass are the repeats.
 
     Null and empty texts have no bytes. Repeated rows are copies of each other.
     An empty table gives an empty result; other columns are ignored.
     """
     rows = texts(documents)
-    spans = repeated_byte_spans(rows, depth, gram)
-    joined = rows.join(spans, same_document(rows, spans), "left").select(rows["doc_id"], "text", "spans")
+    spans = repeated_spans(rows, lambda batches: _blocks(batches, depth), depth, gram, [_classes(rows, depth, gram)], SPACINGS)
 
     def cut(batches):
         for batch in batches:
@@ -110,7 +70,7 @@ def remove_repeated_bytes(documents: DataFrame, depth: int = 400, gram: int = 64
             columns = [pa.array([row[k] for row in out], kind) for k, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return joined.mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return cut_texts(rows, spans, cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def repeated_byte_report(spark, data_dir: str) -> DataFrame:

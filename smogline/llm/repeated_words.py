@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogline.llm.arrays import SPACES, small_batches, span_hashes, spans_of, text_bytes
-from smogline.llm.documents import same_document, texts
-from smogline.llm.repeats import RUNS, covered, repeated_spans, run_batch, window_runs
-from smogline.llm.sketches import MAX_BITS, bitmap, cells_of, holds
+from smogline.llm.documents import texts
+from smogline.llm.repeats import covered, cut_texts, repeated_spans, window_runs
+from smogline.llm.sketches import MAX_BITS, bitmap, cells_of
 from smogline.sources.tables import output_dir, read_table, write_parquet
 
 SKETCH_ROWS = 2
 
 
-def _words(batch: pa.RecordBatch):
-    """Hash and document of every word, and the place of each document's first word."""
-    data, bounds = text_bytes(batch.column("text"))
-    starts, ends = spans_of(~SPACES[data])
-    first = np.searchsorted(starts, bounds)
-    return span_hashes(data, starts, ends), np.repeat(np.arange(len(bounds) - 1), np.diff(first)), first
+def _words(batches):
+    """Blocks of word hashes, with the document of every word and the place of each document's first word."""
+    for batch in small_batches(batches):
+        data, bounds = text_bytes(batch.column("text"))
+        starts, ends = spans_of(~SPACES[data])
+        first = np.searchsorted(starts, bounds)
+        yield batch, span_hashes(data, starts, ends), np.repeat(np.arange(len(bounds) - 1), np.diff(first)), first
 
 
 def _sketch(documents: DataFrame, window: int, gram: int) -> list[np.ndarray]:
@@ -32,8 +33,7 @@ def _sketch(documents: DataFrame, window: int, gram: int) -> list[np.ndarray]:
     """
 
     def count(batches):
-        for batch in small_batches(batches):
-            values, owner, _ = _words(batch)
+        for _, values, owner, _ in _words(batches):
             occurrences = window_runs(values, owner, window, gram)[3]
             for row in range(SKETCH_ROWS):
                 cells, n = np.unique(cells_of(occurrences, row, MAX_BITS), return_counts=True)
@@ -58,22 +58,8 @@ def remove_repeated_words(documents: DataFrame, window: int = 35, gram: int = 8)
     Null and empty texts have no words. Repeated rows are copies of each other.
     An empty table gives an empty result; other columns are ignored.
     """
-    spark = documents.sparkSession
     rows = texts(documents, end=" ")
-    sketch = spark.sparkContext.broadcast(_sketch(rows, window, gram))
-
-    def runs(batches):
-        for batch in small_batches(batches):
-            values, owner, first = _words(batch)
-            starts, stops, least, _ = window_runs(values, owner, window, gram)
-            kept = np.ones(len(starts), bool)
-            for row, bits in enumerate(sketch.value):
-                kept &= holds(bits, cells_of(least, row, MAX_BITS))
-            yield run_batch(batch, values, owner, first, starts[kept], stops[kept], window)
-
-    found = write_parquet(rows.mapInArrow(runs, RUNS), output_dir(spark, "repeated-word-runs"))
-    spans = repeated_spans(found, window)
-    joined = rows.join(spans, same_document(rows, spans), "left").select(rows["doc_id"], "text", "spans")
+    spans = repeated_spans(rows, _words, window, gram, _sketch(rows, window, gram))
 
     def cut(batches):
         for batch in batches:
@@ -85,7 +71,7 @@ def remove_repeated_words(documents: DataFrame, window: int = 35, gram: int = 8)
             columns = [pa.array([row[k] for row in out], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return joined.mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+    return cut_texts(rows, spans, cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
 
 
 def repeated_word_report(spark, data_dir: str) -> DataFrame:

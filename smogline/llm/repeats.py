@@ -2,20 +2,28 @@
 
 Each window is represented by its smallest gram hash (its minimiser), which
 equal windows share. Consecutive windows with one minimiser form a run, so a
-corpus has far fewer runs than windows. Whole runs are compared first; single
-windows only where a run as a whole has no equal.
+corpus has far fewer runs than windows. Whole runs are compared first, then
+shorter ones, and single windows only where a run as a whole has no equal.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogline.llm.arrays import minimisers, prefix_sums, range_hashes, rolling
+from smogline.llm.arrays import minimisers, mix, prefix_sums, range_hashes, rolling, small_batches
+from smogline.llm.documents import same_document
+from smogline.llm.sketches import MAX_BITS, bitmap, cells_of, holds
+from smogline.sources.tables import output_dir, write_parquet
 
-RUNS = "doc_id bigint, text_hash bigint, start bigint, run bigint, windows array<bigint>"
+# Gives, for each block of an Arrow batch: the batch, a hash per unit (word or byte), the
+# document of each unit, and where in the block each document begins.
+Blocks = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]]
+ROW = "doc_id bigint, text_hash bigint, start bigint"
 
 
 def window_runs(values: np.ndarray, owner: np.ndarray, window: int, gram: int):
@@ -37,65 +45,127 @@ def window_runs(values: np.ndarray, owner: np.ndarray, window: int, gram: int):
     return starts[kept], stops[kept], least[starts[kept]], grams[chosen]
 
 
-def run_batch(batch: pa.RecordBatch, values, owner, first, starts, stops, window: int) -> pa.RecordBatch:
-    """The given runs as rows: document, place, hash of all values in the run, hashes of its windows.
+def shorter_runs(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, window: int, gram: int, spacing: int):
+    """Cut runs where the first or last sampled gram inside the window changes; one in ``spacing`` grams is sampled.
 
-    ``first`` has the place in ``values`` where each document begins.
+    Returns starts, stops and a hash of those two grams, which equal windows share.
     """
-    sums = prefix_sums(values)
-    lengths = stops - starts
-    bounds = np.concatenate(([0], np.cumsum(lengths)))
-    each = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
-    documents = owner[starts]
-    hashes = pa.array(range_hashes(sums, each, each + window).view(np.int64))
-    return pa.RecordBatch.from_arrays(
-        [
-            batch.column("doc_id").take(pa.array(documents)),
-            batch.column("text_hash").take(pa.array(documents)),
-            pa.array(starts - first[documents]),
-            pa.array(range_hashes(sums, starts, stops + window - 1).view(np.int64)),
-            pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), hashes),
-        ],
-        ["doc_id", "text_hash", "start", "run", "windows"],
-    )
-
-
-def repeated_windows(runs: DataFrame, single: DataFrame, window: int) -> DataFrame:
-    """Spans of the windows in ``single``, a part of ``runs``, that occur more than once in ``runs``.
-
-    Counts are aggregated before the shuffle, so a window that a third of all
-    documents share is one row per task.
+    grams = rolling(prefix_sums(values), gram)
+    sampled = np.flatnonzero((grams >> np.uint64(7)) % np.uint64(spacing) == 0)
+    last_place = window - gram
+    cuts = np.unique(np.concatenate((sampled + 1, sampled - last_place, starts)))
+    inside = np.searchsorted(starts, cuts, "right") - 1
+    cuts = cuts[(inside >= 0) & (cuts < stops[np.maximum(inside, 0)])]
+    ends = np.minimum(np.append(cuts[1:], len(values)), stops[np.searchsorted(starts, cuts, "right") - 1])
+    first, last = np.searchsorted(sampled, cuts), np.searchsorted(sampled, cuts + last_place, "right") - 1
+    grams = np.append(grams[sampled], np.uint64(0))
+    keys = mix(grams[np.where(first <= last, first, -1)] * np.uint64(3) + grams[np.where(first <= last, last, -1)])
+    return cuts, ends, keys
+
+
+def _passes(bitmaps: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
+    passes = np.ones(len(keys), bool)
+    for row, bits in enumerate(bitmaps):
+        passes &= holds(bits, cells_of(keys, row, MAX_BITS))
+    return passes
+
+
+def repeated_spans(rows: DataFrame, blocks: Blocks, window: int, gram: int, frequent: list[np.ndarray], spacings: tuple[int, ...] = ()) -> DataFrame:
+    """Per document, the spans [start, stop) covered by windows that occur more than once.
+
+    ``frequent`` has a bitmap per sketch row of the minimisers that occur more
+    than once. Each further level cuts the runs that found no equal, and those
+    they may share windows with, by grams sampled at the next of ``spacings``; the
+    last level compares single windows. Counts are aggregated before the shuffle,
+    so a window that a third of all documents share is one row per task.
     """
-    counts = runs.select(F.explode("windows").alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
-    places = single.select("doc_id", "text_hash", "start", F.posexplode("windows").alias("place", "hash"))
-    start = F.col("start") + F.col("place")
-    return places.join(counts.where("n > 1"), "hash", "left_semi").select(
-        "doc_id", "text_hash", start.alias("start"), (start + window).alias("stop")
-    )
-
-
-def merged_spans(*parts: DataFrame) -> DataFrame:
-    """All spans [start, stop) of each document in one array."""
-    spans = parts[0]
-    for part in parts[1:]:
-        spans = spans.unionByName(part)
-    return spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-
-
-def repeated_spans(runs: DataFrame, window: int) -> DataFrame:
-    """Per document, the spans covered by windows that occur more than once."""
-    known = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
-    whole = runs.join(known.where("n > 1"), "run", "left_semi").select(
-        "doc_id", "text_hash", "start", (F.col("start") + F.size("windows") + window - 1).alias("stop")
-    )
-    single = runs.join(known.where("n = 1"), "run", "left_semi")
-    return merged_spans(whole, repeated_windows(runs, single, window))
+    spark = rows.sparkSession
+    folder = output_dir(spark, "repeats")
+    filters = [[spark.sparkContext.broadcast(frequent)], *([] for _ in spacings)]
+
+    def runs_at(level: int, values, owner):
+        starts, stops, keys, _ = window_runs(values, owner, window, gram)
+        for k in range(level + 1):
+            if k:
+                starts, stops, keys = shorter_runs(values, starts, stops, window, gram, spacings[k - 1])
+            for bitmaps in filters[k]:
+                kept = _passes(bitmaps.value, keys)
+                starts, stops, keys = starts[kept], stops[kept], keys[kept]
+        return starts, stops, keys
+
+    def places(batch, owner, first, starts):
+        documents = owner[starts]
+        ids = [batch.column(c).take(pa.array(documents)) for c in ("doc_id", "text_hash")]
+        return [*ids, pa.array(starts - first[documents])]
+
+    def runs_of(level: int):
+        def runs(batches):
+            for batch, values, owner, first in blocks(batches):
+                starts, stops, keys = runs_at(level, values, owner)
+                hashes = range_hashes(prefix_sums(values), starts, stops + window - 1).view(np.int64)
+                columns = [stops - starts + window - 1, cells_of(keys, 0, MAX_BITS), hashes]
+                yield pa.RecordBatch.from_arrays(
+                    [*places(batch, owner, first, starts), *map(pa.array, columns)], ["doc_id", "text_hash", "start", "size", "cell", "run"]
+                )
+
+        return runs
+
+    spans, single = [], None
+    for level in range(len(spacings) + 1):
+        runs = write_parquet(rows.mapInArrow(runs_of(level), f"{ROW}, size bigint, cell bigint, run bigint"), f"{folder}/{level}")
+        known = write_parquet(runs.groupBy("run", "cell").agg((F.count(F.lit(1)) > 1).alias("whole")), f"{folder}/{level}-known")
+        spans.append(runs.join(known.where("whole"), "run", "left_semi").select("doc_id", "text_hash", "start", "size"))
+        single = known.where("not whole")
+        filters[level].append(spark.sparkContext.broadcast([bitmap(single.select("cell").distinct(), MAX_BITS)]))
+
+    def windows(batches):
+        for batch, values, owner, first in blocks(batches):
+            starts, stops, _ = runs_at(len(spacings), values, owner)
+            sums, lengths = prefix_sums(values), stops - starts
+            bounds = np.concatenate(([0], np.cumsum(lengths)))
+            each = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+            hashes = pa.array(range_hashes(sums, each, each + window).view(np.int64))
+            columns = [range_hashes(sums, starts, stops + window - 1).view(np.int64), pa.ListArray.from_arrays(bounds.astype(np.int32), hashes)]
+            yield pa.RecordBatch.from_arrays(
+                [*places(batch, owner, first, starts), *map(pa.array, columns)], ["doc_id", "text_hash", "start", "run", "windows"]
+            )
+
+    last = write_parquet(rows.mapInArrow(windows, f"{ROW}, run bigint, windows array<bigint>"), f"{folder}/windows")
+    counts = last.select(F.explode("windows").alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    loose = last.join(single, "run", "left_semi").select("doc_id", "text_hash", "start", F.posexplode("windows").alias("place", "hash"))
+    found = loose.join(counts.where("n > 1"), "hash", "left_semi")
+    spans.append(found.select("doc_id", "text_hash", (F.col("start") + F.col("place")).alias("start"), F.lit(window).cast("long").alias("size")))
+    every = spans[0]
+    for part in spans[1:]:
+        every = every.unionByName(part)
+    grouped = every.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    return write_parquet(grouped, f"{folder}/spans")
+
+
+def cut_texts(rows: DataFrame, spans: DataFrame, cut: Callable, schema: str) -> DataFrame:
+    """Apply ``cut`` to Arrow batches of doc_id, text and spans; only texts with spans are shuffled to meet them."""
+    cell = F.col("text_hash").bitwiseAND((1 << MAX_BITS) - 1).alias("cell")
+    touched = rows.sparkSession.sparkContext.broadcast(bitmap(spans.select(cell).distinct(), MAX_BITS))
+
+    def part(wanted: bool):
+        def choose(batches):
+            for batch in small_batches(batches):
+                cells = batch.column("text_hash").to_numpy() & ((1 << MAX_BITS) - 1)
+                yield batch.filter(pa.array(holds(touched.value, cells) == wanted))
+
+        return rows.mapInArrow(choose, "doc_id bigint, text_hash bigint, text string")
+
+    some = part(True)
+    joined = some.join(spans, same_document(some, spans), "left").select(some["doc_id"], "text", "spans")
+    none = F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")
+    return joined.mapInArrow(cut, schema).unionByName(part(False).select("doc_id", "text", none).mapInArrow(cut, schema))
 
 
 def covered(spans: pa.Scalar, n: int) -> np.ndarray:
     """Which of n places an array of spans covers; a null array covers none."""
     depth = np.zeros(n + 1, np.int64)
     if spans.is_valid:
-        np.add.at(depth, spans.values.field("start").to_numpy(), 1)
-        np.add.at(depth, spans.values.field("stop").to_numpy(), -1)
+        starts, sizes = (spans.values.field(c).to_numpy() for c in ("start", "size"))
+        np.add.at(depth, starts, 1)
+        np.add.at(depth, starts + sizes, -1)
     return np.cumsum(depth[:-1]) > 0

@@ -175,10 +175,13 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
         labelled = buckets.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
         order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("leader"), F.col("component").alias("led"))
         leaders = labelled.groupBy("band").agg(F.min(order).alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
-        pairs = labelled.join(leaders.where("low != high").select("band", "first.leader", "first.led"), "band").where("component != led")
+        pairs = labelled.join(leaders.where("low != high").select("band", "first.*"), "band").where("component != led")
+        if not turn:
+            # One leader per text joins most of every large group, so that later turns have few pairs.
+            pairs = pairs.groupBy("node").agg(F.min_by("leader", "order").alias("leader"))
         pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         found = write_parquet(_similar(pairs, sets, similarity), f"{folder}/links-{turn}")
-        if not found.limit(1).count():
+        if turn and not found.limit(1).count():
             break
         links = found if links is None else links.union(found)
         groups = connected_components(links)

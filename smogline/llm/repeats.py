@@ -48,7 +48,7 @@ def window_runs(values: np.ndarray, owner: np.ndarray, window: int, gram: int):
 def shorter_runs(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, window: int, gram: int, spacing: int):
     """Cut runs where the first or last sampled gram inside the window changes; one in ``spacing`` grams is sampled.
 
-    Returns starts, stops and a hash of those two grams, which equal windows share.
+    Returns starts, stops, a hash of those two grams, which equal windows share, and the run that each comes from.
     """
     grams = rolling(prefix_sums(values), gram)
     sampled = np.flatnonzero((grams >> np.uint64(7)) % np.uint64(spacing) == 0)
@@ -56,11 +56,12 @@ def shorter_runs(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, wind
     cuts = np.unique(np.concatenate((sampled + 1, sampled - last_place, starts)))
     inside = np.searchsorted(starts, cuts, "right") - 1
     cuts = cuts[(inside >= 0) & (cuts < stops[np.maximum(inside, 0)])]
-    ends = np.minimum(np.append(cuts[1:], len(values)), stops[np.searchsorted(starts, cuts, "right") - 1])
+    inside = np.searchsorted(starts, cuts, "right") - 1
+    ends = np.minimum(np.append(cuts[1:], len(values)), stops[inside])
     first, last = np.searchsorted(sampled, cuts), np.searchsorted(sampled, cuts + last_place, "right") - 1
     grams = np.append(grams[sampled], np.uint64(0))
     keys = mix(grams[np.where(first <= last, first, -1)] * np.uint64(3) + grams[np.where(first <= last, last, -1)])
-    return cuts, ends, keys
+    return cuts, ends, keys, inside
 
 
 def _passes(bitmaps: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
@@ -71,69 +72,82 @@ def _passes(bitmaps: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
 
 
 def repeated_spans(rows: DataFrame, blocks: Blocks, window: int, gram: int, frequent: list[np.ndarray], spacings: tuple[int, ...] = ()) -> DataFrame:
-    """Per document, the spans [start, stop) covered by windows that occur more than once.
+    """Per document, the spans covered by windows that occur more than once.
 
     ``frequent`` has a bitmap per sketch row of the minimisers that occur more
-    than once. Each further level cuts the runs that found no equal, and those
-    they may share windows with, by grams sampled at the next of ``spacings``; the
+    than once. A run with an equal is settled. The next level cuts the others by
+    grams sampled at the next of ``spacings``, and compares them with each other
+    and with one copy of every settled run that may share windows with them; the
     last level compares single windows. Counts are aggregated before the shuffle,
     so a window that a third of all documents share is one row per task.
     """
     spark = rows.sparkSession
     folder = output_dir(spark, "repeats")
-    filters = [[spark.sparkContext.broadcast(frequent)], *([] for _ in spacings)]
-
-    def runs_at(level: int, values, owner):
+    frequent = spark.sparkContext.broadcast(frequent)
+    # Per finished level: the runs without an equal, and the copies of settled runs to compare them with.
+    chosen = []
+
+    def runs_at(level: int, batch, values, owner, first) -> tuple:
+        """Starts, stops, keys, hashes, names and weights of the runs to compare at a level; settled ones weigh 2."""
+        sums = prefix_sums(values)
+        texts = batch.column("text_hash").to_numpy().view(np.uint64)
         starts, stops, keys, _ = window_runs(values, owner, window, gram)
+        kept = _passes(frequent.value, keys)
+        starts, stops, keys = starts[kept], stops[kept], keys[kept]
+        weights = np.ones(len(starts), np.int64)
         for k in range(level + 1):
-            if k:
-                starts, stops, keys = shorter_runs(values, starts, stops, window, gram, spacings[k - 1])
-            for bitmaps in filters[k]:
-                kept = _passes(bitmaps.value, keys)
-                starts, stops, keys = starts[kept], stops[kept], keys[kept]
-        return starts, stops, keys
-
-    def places(batch, owner, first, starts):
+            hashes = range_hashes(sums, starts, stops + window - 1)
+            names = mix(hashes ^ mix(texts[owner[starts]] + (starts - first[owner[starts]]).astype(np.uint64)))
+            if k == len(chosen):
+                break
+            loose, copies = (holds(bits, cells_of(names, 0, MAX_BITS)) for bits in chosen[k].value)
+            weights[~loose] = 2
+            kept = loose | copies
+            starts, stops, keys, hashes, names, weights = (x[kept] for x in (starts, stops, keys, hashes, names, weights))
+            if k < len(spacings):
+                starts, stops, keys, parents = shorter_runs(values, starts, stops, window, gram, spacings[k])
+                weights = weights[parents]
+        return starts, stops, keys, hashes, names, weights
+
+    def batch_of(batch, owner, first, starts, names: list[str], columns: list) -> pa.RecordBatch:
         documents = owner[starts]
         ids = [batch.column(c).take(pa.array(documents)) for c in ("doc_id", "text_hash")]
-        return [*ids, pa.array(starts - first[documents])]
+        return pa.RecordBatch.from_arrays([*ids, pa.array(starts - first[documents]), *map(pa.array, columns)], ["doc_id", "text_hash", "start", *names])
 
     def runs_of(level: int):
         def runs(batches):
             for batch, values, owner, first in blocks(batches):
-                starts, stops, keys = runs_at(level, values, owner)
-                hashes = range_hashes(prefix_sums(values), starts, stops + window - 1).view(np.int64)
-                columns = [stops - starts + window - 1, cells_of(keys, 0, MAX_BITS), hashes]
-                yield pa.RecordBatch.from_arrays(
-                    [*places(batch, owner, first, starts), *map(pa.array, columns)], ["doc_id", "text_hash", "start", "size", "cell", "run"]
-                )
+                starts, stops, keys, hashes, names, weights = runs_at(level, batch, values, owner, first)
+                columns = [stops - starts + window - 1, cells_of(keys, 0, MAX_BITS), hashes.view(np.int64), cells_of(names, 0, MAX_BITS), weights]
+                yield batch_of(batch, owner, first, starts, ["size", "cell", "run", "name", "weight"], columns)
 
         return runs
 
-    spans, single = [], None
+    spans = []
     for level in range(len(spacings) + 1):
-        runs = write_parquet(rows.mapInArrow(runs_of(level), f"{ROW}, size bigint, cell bigint, run bigint"), f"{folder}/{level}")
-        known = write_parquet(runs.groupBy("run", "cell").agg((F.count(F.lit(1)) > 1).alias("whole")), f"{folder}/{level}-known")
-        spans.append(runs.join(known.where("whole"), "run", "left_semi").select("doc_id", "text_hash", "start", "size"))
-        single = known.where("not whole")
-        filters[level].append(spark.sparkContext.broadcast([bitmap(single.select("cell").distinct(), MAX_BITS)]))
+        kind = f"{ROW}, size bigint, cell bigint, run bigint, name bigint, weight bigint"
+        runs = write_parquet(rows.mapInArrow(runs_of(level), kind), f"{folder}/{level}")
+        known = runs.groupBy("run", "cell").agg((F.sum("weight") == 1).alias("loose"), F.min("name").alias("name"))
+        known = write_parquet(known, f"{folder}/{level}-known")
+        settled = runs.where("weight = 1").join(known.where("not loose"), "run", "left_semi")
+        spans.append(settled.select("doc_id", "text_hash", "start", "size"))
+        loose = known.where("loose")
+        copies = known.where("not loose").join(loose.select("cell").distinct(), "cell", "left_semi")
+        chosen.append(spark.sparkContext.broadcast([bitmap(x.select(F.col("name").alias("cell")), MAX_BITS) for x in (loose, copies)]))
 
     def windows(batches):
         for batch, values, owner, first in blocks(batches):
-            starts, stops, _ = runs_at(len(spacings), values, owner)
-            sums, lengths = prefix_sums(values), stops - starts
+            starts, stops, *_, weights = runs_at(len(spacings), batch, values, owner, first)
+            lengths = stops - starts
             bounds = np.concatenate(([0], np.cumsum(lengths)))
             each = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
-            hashes = pa.array(range_hashes(sums, each, each + window).view(np.int64))
-            columns = [range_hashes(sums, starts, stops + window - 1).view(np.int64), pa.ListArray.from_arrays(bounds.astype(np.int32), hashes)]
-            yield pa.RecordBatch.from_arrays(
-                [*places(batch, owner, first, starts), *map(pa.array, columns)], ["doc_id", "text_hash", "start", "run", "windows"]
-            )
-
-    last = write_parquet(rows.mapInArrow(windows, f"{ROW}, run bigint, windows array<bigint>"), f"{folder}/windows")
-    counts = last.select(F.explode("windows").alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
-    loose = last.join(single, "run", "left_semi").select("doc_id", "text_hash", "start", F.posexplode("windows").alias("place", "hash"))
-    found = loose.join(counts.where("n > 1"), "hash", "left_semi")
+            hashes = pa.array(range_hashes(prefix_sums(values), each, each + window).view(np.int64))
+            yield batch_of(batch, owner, first, starts, ["weight", "windows"], [weights, pa.ListArray.from_arrays(bounds.astype(np.int32), hashes)])
+
+    last = write_parquet(rows.mapInArrow(windows, f"{ROW}, weight bigint, windows array<bigint>"), f"{folder}/windows")
+    counts = last.select("weight", F.explode("windows").alias("hash")).groupBy("hash").agg(F.sum("weight").alias("n"))
+    places = last.where("weight = 1").select("doc_id", "text_hash", "start", F.posexplode("windows").alias("place", "hash"))
+    found = places.join(counts.where("n > 1"), "hash", "left_semi")
     spans.append(found.select("doc_id", "text_hash", (F.col("start") + F.col("place")).alias("start"), F.lit(window).cast("long").alias("size")))
     every = spans[0]
     for part in spans[1:]:

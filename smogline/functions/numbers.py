@@ -1,4 +1,4 @@
-"""Numeric helpers: NaN handling, decimal-text parsing and order-independent means."""
+"""Numeric helpers: NaN handling, white space and decimal text."""
 
 from __future__ import annotations
 
@@ -14,8 +14,6 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-
-
 # White space that JSON and CSV text may carry around a value.
 _SPACE = " \t\n\r\f\u000b"
 
@@ -31,24 +29,3 @@ def parse_decimal(text: Column) -> Column:
     # Text matching the pattern casts to a finite value or, on overflow, to an infinity.
     value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
-
-
-# Means are summed in integer units of 1e-9 (exact for readings with at most
-# nine decimals); values this large or larger take the slower exact decimal cast.
-_UNITS = 1e9
-_FAST_LIMIT = 9e9
-
-
-def stable_mean(c: Column) -> Column:
-    """Mean whose bits do not depend on partitioning or summation order.
-
-    Each value is rounded half-even to a whole number of 1e-9 units and the
-    units are summed exactly as DECIMAL(38, 0) (long-backed, so the per-row cost
-    stays close to a plain double sum); the exact total is divided as doubles.
-    """
-    scaled = c * F.lit(_UNITS)
-    units = (
-        F.when(F.abs(c) < F.lit(_FAST_LIMIT), F.rint(scaled).cast("bigint").cast("decimal(38,0)"))
-        .otherwise(F.rint(scaled).cast("decimal(38,0)"))
-    )
-    return (F.sum(units).cast("double") / F.lit(_UNITS)) / F.count(c)

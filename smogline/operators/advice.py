@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions.indices import advice_tier
-from smogline.sources.tables import broadcast_if_small
 
 AUDIENCES = ["general", "sensitive_groups", "actions"]
-# A message table larger than this is joined without broadcasting.
-MAX_BROADCAST_TIERS = 10_000
+TIERS = [1, 2, 3]
 
 
 def advice_lists(messages: DataFrame) -> DataFrame:
@@ -26,8 +24,13 @@ def advice_lists(messages: DataFrame) -> DataFrame:
 
 
 def with_advice(df: DataFrame, messages: DataFrame, risk_col: str, aqi_col: str) -> DataFrame:
-    """Add advice_tier and the general, sensitive_groups and actions lists."""
-    tiers = broadcast_if_small(advice_lists(messages), MAX_BROADCAST_TIERS)
+    """Add advice_tier and the general, sensitive_groups and actions lists.
+
+    A tier without messages has empty lists; rows without a tier have none.
+    """
+    tiers = F.broadcast(advice_lists(messages.where(F.col("tier").isin(TIERS))))
     tiered = df.withColumn("advice_tier", advice_tier(F.col(risk_col), F.col(aqi_col)))
-    return tiered.join(tiers, on="advice_tier", how="left")
+    joined = tiered.join(tiers, on="advice_tier", how="left")
+    empty = F.when(F.col("advice_tier").isNotNull(), F.array().cast("array<string>"))
+    return joined.withColumns({a: F.coalesce(F.col(a), empty) for a in AUDIENCES})
 

@@ -88,7 +88,7 @@ def exact_medians(
             if below <= k_lo and below + inside >= k_hi + 1:
                 s["below"], s["inside"] = below, inside
             else:
-                s["lo"], s["hi"], s["below"], s["inside"] = s["min"], s["max"], 0, s["n"]
+                s["lo"], s["hi"], s["below"], s["inside"] = s["min"], s["max"], *s.get("outer", (0, s["n"]))
             if s["lo"] == s["hi"]:
                 # Both middle ranks fall on one repeated value.
                 result[columns[i]] = float(s["lo"])
@@ -139,7 +139,7 @@ def exact_medians(
             ).first()
             for i, s in state.items():
                 q = narrowed[f"q_{i}"]
-                s["min"], s["max"] = s["lo"], s["hi"]
+                s["min"], s["max"], s["outer"] = s["lo"], s["hi"], (s["below"], s["inside"])
                 s["lo"], s["hi"] = q[0], q[1]
     return result
 

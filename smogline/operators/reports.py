@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from smogline.functions.indices import AQI_CATEGORIES, aqi, aqi_category, label_code, risk_level
-from smogline.functions.numbers import nan_to_null, stable_mean
+from smogline.functions.numbers import nan_to_null
 
 
 def data_profile(df: DataFrame) -> DataFrame:
     """One row per column: stored rows, column count, nulls (NaN included), total nulls.
 
-    Empty input fails when the result is computed.
+    Empty input is an error.
     """
+    if df.isEmpty():
+        raise ValueError("data_profile: input has no rows")
     cols = df.columns
     floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
 
@@ -31,9 +33,7 @@ def data_profile(df: DataFrame) -> DataFrame:
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("null_count")) for i, c in enumerate(cols)]
     total = sum((F.col(f"n_{i}") for i in range(len(cols))), F.lit(0).cast("bigint"))
     checked = agg.select(
-        F.when(F.col("row_count") > 0, F.col("row_count"))
-        .otherwise(F.raise_error(F.lit("data_profile: input has no rows")).cast("bigint"))
-        .alias("row_count"),
+        "row_count",
         total.alias("total_null_count"),
         F.array(*entries).alias("entries"),
     )
@@ -69,7 +69,7 @@ def aqi_stats(labelled: DataFrame) -> DataFrame:
     return labelled.agg(
         F.min(a).alias("min_aqi"),
         F.max(a).alias("max_aqi"),
-        stable_mean(a).alias("mean_aqi"),
+        F.avg(a).alias("mean_aqi"),
         F.count(a).alias("value_count"),
     )
 
@@ -79,7 +79,7 @@ def monthly_trends(df: DataFrame) -> DataFrame:
     return (
         df.where(F.col("year").isNotNull() & F.col("month").isNotNull())
         .groupBy("year", "month")
-        .agg(stable_mean(nan_to_null(F.col("pm25"))).alias("avg_pm25"))
+        .agg(F.avg(nan_to_null(F.col("pm25"))).alias("avg_pm25"))
         .select(
             "year",
             "month",
@@ -110,7 +110,7 @@ def location_stats(df: DataFrame) -> DataFrame:
     return (
         df.where(F.col("location").isNotNull())
         .groupBy("location")
-        .agg(stable_mean(p).alias("avg_pm25"), F.max(p).alias("max_pm25"), F.count(p).alias("count_pm25"))
+        .agg(F.avg(p).alias("avg_pm25"), F.max(p).alias("max_pm25"), F.count(p).alias("count_pm25"))
         .orderBy("location")
     )
 
@@ -119,7 +119,7 @@ def summary(labelled: DataFrame, model_accuracy: float = 0.0) -> DataFrame:
     p = nan_to_null(F.col("pm25"))
     return labelled.agg(
         F.count(F.lit(1)).alias("total_samples"),
-        stable_mean(p).alias("avg_pm25"),
+        F.avg(p).alias("avg_pm25"),
         F.max(p).alias("max_pm25"),
         F.min(p).alias("min_pm25"),
         F.count_if(F.col("risk_level") == "High").alias("high_risk_days"),
@@ -151,7 +151,7 @@ def dashboard(labelled: DataFrame, model_accuracy: float = 0.0) -> DataFrame:
     whole = labelled.agg(
         F.count(F.lit(1)).alias("total_samples"),
         F.count(p).alias("_n"),
-        stable_mean(p).alias("avg_pm25"),
+        F.avg(p).alias("avg_pm25"),
         F.max(p).alias("max_pm25"),
         F.min(p).alias("min_pm25"),
         *[F.count_if(F.col("risk_level") == lv).alias(f"_r_{lv}") for lv in levels],
@@ -198,14 +198,9 @@ def dashboard(labelled: DataFrame, model_accuracy: float = 0.0) -> DataFrame:
 
 
 def smallest_keys(df: DataFrame, key: str, n: int) -> list:
-    """The n smallest distinct key values, by top-k scans that grow until n distinct appear."""
-    k = max(2 * n, 8)
-    while True:
-        rows = df.select(key).where(F.col(key).isNotNull()).orderBy(key).limit(k).collect()
-        distinct = sorted({r[0] for r in rows})
-        if len(distinct) >= n or len(rows) < k:
-            return distinct[:n]
-        k *= 4
+    """The n smallest distinct key values; copies are dropped before the top n are taken."""
+    rows = df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(n).collect()
+    return [r[0] for r in rows]
 
 
 def preview(df: DataFrame, key: str = "reading_id", n: int = 5) -> DataFrame:
@@ -221,7 +216,7 @@ def daily_station_summary(df: DataFrame) -> DataFrame:
         df.where(F.col("location").isNotNull() & F.col("observed_at").isNotNull())
         .groupBy("location", F.to_date("observed_at").alias("day"))
         .agg(
-            stable_mean(p).alias("avg_pm25"),
+            F.avg(p).alias("avg_pm25"),
             F.max(p).alias("max_pm25"),
             F.count(p).alias("count_pm25"),
             F.count_if(p > 35.4).alias("high_rows"),
@@ -256,7 +251,7 @@ def station_stats(df: DataFrame) -> DataFrame:
         .where(F.col("station") != "")
         .groupBy("station")
         .agg(
-            stable_mean(p).alias("avg_pm25"),
+            F.avg(p).alias("avg_pm25"),
             F.max(p).alias("max_pm25"),
             F.count(p).alias("count_pm25"),
             F.count(F.lit(1)).alias("rows"),
@@ -294,7 +289,7 @@ def label_reports(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.count_if(F.col("risk_level") == lv).alias(f"_r_{lv}") for lv in levels],
         F.min(a).alias("min_aqi"),
         F.max(a).alias("max_aqi"),
-        stable_mean(a).alias("mean_aqi"),
+        F.avg(a).alias("mean_aqi"),
         F.count(a).alias("value_count"),
     ).first()
     spark = labelled.sparkSession

@@ -46,7 +46,7 @@ from smogline.plans.scoring import respond, score_batch
 from smogline.sources import requests as req
 from smogline.sources import sensor_csv
 from smogline.sources.synthetic import synthetic_twins
-from smogline.sources.tables import ADVICE, READINGS, REQUESTS, SENSOR_FILES, output_dir, read_table, spread, write_parquet
+from smogline.sources.tables import ADVICE, READINGS, REQUESTS, SENSOR_FILES, output_dir, read_table, spread, table_path, table_state, write_parquet
 from smogline.streaming import jobs as streams
 
 
@@ -360,20 +360,21 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the risk model ------------------------------------------------------------------------------
 
-# One trained model per (Spark application, data folder), so that the reports of
-# one training run are not refitted for every query in the same session.
-_TRAINED: dict[tuple[str, str], TrainedModel] = {}
+# One trained model per (Spark application, data folder), with the state of the readings it
+# was trained on, so that reports on unchanged readings do not fit the model again.
+_TRAINED: dict[tuple[str, str], tuple[tuple, TrainedModel]] = {}
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> TrainedModel:
-    """Train (once per session and folder) on the labelled readings and save the model."""
+    """Train on the labelled readings and save the model, once per session while the readings stay the same."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _TRAINED:
+    state = table_state(spark, table_path(data_dir, READINGS))
+    if key not in _TRAINED or _TRAINED[key][0] != state:
         out = output_dir(spark, "train_risk_model")
         cleaned, _ = reading_jobs.preprocess(_readings(spark, data_dir))
         labelled = write_parquet(reading_jobs.label(cleaned), f"{out}/labelled/labelled")
-        _TRAINED[key] = training.train_model(spark, labelled, out, ["reading_id"])
-    return _TRAINED[key]
+        _TRAINED[key] = state, training.train_model(spark, labelled, out, ["reading_id"])
+    return _TRAINED[key][1]
 
 
 def _labelled_written(spark: SparkSession, data_dir: str) -> DataFrame:

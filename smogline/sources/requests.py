@@ -1,7 +1,7 @@
 """Scoring requests: JSON payload text to typed inputs, defaults and rejects.
 
 Payloads are parsed once into Spark's VARIANT type (strict JSON: no single
-quotes, no NaN tokens, no duplicate keys). A feature value is valid when it is a
+quotes, no NaN tokens; of a repeated key the last value counts). A feature value is valid when it is a
 finite JSON number or a string holding a finite decimal number. Everything
 stays inside the JVM; no Python runs per row.
 """
@@ -24,7 +24,9 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
     """Add is_object, per-feature state columns, the eight valid values and location.
 
     For each feature: ``<f>_present`` (key present), ``<f>`` (valid value or NULL).
-    Text that starts with '{', ends with '}' and parses as JSON is an object.
+    Text that starts with '{', ends with '}' and is one JSON value is an object.
+    The parser stops after the first value, so the text is read as the first
+    element of an array whose second and last element must be an end mark.
     A feature value is read through its text form: a JSON number prints as a
     decimal number and a JSON string as its content, while booleans, arrays,
     objects, NaN and infinities print as text that is not a finite decimal
@@ -34,7 +36,10 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
     text = strip_space(F.col("payload"))
     shaped = text.startswith("{") & text.endswith("}")
     keys = [*FEATURES, "location"]
-    step = requests.withColumn("_v", F.when(shaped, F.try_parse_json(text)))
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    step = requests.withColumn("_w", F.when(shaped, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))))
+    alone = (F.try_variant_get("_w", "$[1]", "string") == "end") & F.expr("variant_get(_w, '$[2]')").isNull()
+    step = step.withColumn("_v", F.when(alone, F.expr("variant_get(_w, '$[0]')"))).drop("_w")
     step = step.withColumn("is_object", F.col("_v").isNotNull())
     step = step.withColumns({f"_r_{k}": F.expr(f"variant_get(_v, \"{_path(k)}\")") for k in keys})
     typed = {f"_s_{f}": F.try_variant_get(F.col(f"_r_{f}"), "$", "string") for f in FEATURES}

@@ -2,13 +2,13 @@
 
 Each file row is split into lines and fields with array functions, so a file is
 parsed by the task that reads its row: no shuffle, no Python. A file is
-readable unless its content is blank, a line holds an open quote, or a data
+readable unless its content is blank, a quote is still open at the end, or a data
 line has more fields than the header. Columns are matched by canonical header
 name, never by position, so files with different column orders stack safely.
 
 Format: commas; double-quoted fields with doubled quotes inside; LF or CRLF;
 a leading byte-order mark is ignored; the last line end is optional; blank
-lines are skipped. Quoted fields do not span lines.
+lines are skipped. Quoted fields may hold line breaks.
 """
 
 from __future__ import annotations
@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 
 from smogline.config import FEATURES
 from smogline.functions.headers import canonical_header
-from smogline.functions.numbers import parse_decimal
+from smogline.functions.numbers import parse_decimal, strip_space
 from smogline.functions.timestamps import parse_timestamp
 
 LANDING_FOLDER = "landing"
 # One field after a leading comma: a quoted field, or anything up to the next comma.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The possessive groups never backtrack, so that long fields need no deep stack.
+_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
+# Stands for a line feed inside quotes while a text is cut into lines.
+_BREAK = "\ue000"
+_KEYS = ["file_id", "line_number"]
 DATE_TIME_SOURCES = ["datetime", "date", "time", "timestamp"]
 
 
@@ -40,7 +44,7 @@ def _unquote(field: Column) -> Column:
 
 def _fields(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
-    return F.transform(raw, _unquote)
+    return F.transform(raw, lambda field: F.replace(_unquote(field), F.lit(_BREAK), F.lit("\n")))
 
 
 def _open_quote(line: Column) -> Column:
@@ -51,8 +55,9 @@ def _open_quote(line: Column) -> Column:
 def parse_files(files: DataFrame) -> DataFrame:
     """Per file: readable flag, raw and canonical header, and the data lines as field arrays."""
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
-    lines = F.transform(F.split(text, "\n"), lambda l: F.regexp_replace(l, "\r$", ""))
-    kept = F.filter(lines, lambda l: F.trim(l) != "")
+    quoted = F.transform(F.split(text, '"'), lambda part, i: F.when(i % 2 == 1, F.replace(part, F.lit("\n"), F.lit(_BREAK))).otherwise(part))
+    lines = F.transform(F.split(F.array_join(quoted, '"'), "\n"), lambda l: F.regexp_replace(l, "\r$", ""))
+    kept = F.filter(lines, lambda l: strip_space(l) != "")
     step = files.select("file_id", "file_name", kept.alias("_lines"))
     step = step.select(
         "file_id",
@@ -112,7 +117,8 @@ def raw_rows(parsed: DataFrame, names: list[str], keep: list[str] | None = None)
 
     A column the file lacks, or a missing trailing field, is NULL. When a header
     repeats a canonical name, the first occurrence is used. ``keep`` names per-file
-    columns carried onto every line.
+    columns carried onto every line. A column named like one of the keys file_id and
+    line_number gets the suffix ``_in_file``.
     """
     keep = keep or []
     positions = {n: F.array_position("header", n).cast("int") for n in names}
@@ -140,10 +146,12 @@ def raw_rows(parsed: DataFrame, names: list[str], keep: list[str] | None = None)
         "rows",
         lambda r, i: F.struct(
             (i + 1).cast("int").alias("line_number"),
-            *[pick(r, k, n).alias(n) for k, n in enumerate(names)],
+            *[pick(r, k, n).alias(f"_c_{k}") for k, n in enumerate(names)],
         ),
     )
-    return per_file.select("file_id", *keep, F.inline(lines)).select("file_id", "line_number", *keep, *names)
+    return per_file.select("file_id", *keep, F.inline(lines)).select(
+        "file_id", "line_number", *keep, *[F.col(f"_c_{k}").alias(f"{n}_in_file" if n in _KEYS else n) for k, n in enumerate(names)]
+    )
 
 
 def scan(parsed: DataFrame, extra: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -169,9 +177,9 @@ def header_names(parsed: DataFrame) -> DataFrame:
     )
 
 
-def column_names(parsed: DataFrame) -> list[str]:
-    """Canonical column names across readable files (a short list, one entry per distinct name)."""
-    rows = parsed.select(F.explode(F.array_distinct(_if_readable("header"))).alias("n")).distinct().collect()
+def column_names(parsed: DataFrame, pattern: str = "") -> list[str]:
+    """Distinct canonical column names across readable files that match a pattern."""
+    rows = parsed.select(F.explode(F.array_distinct(_if_readable("header"))).alias("n")).where(F.col("n").rlike(pattern)).distinct().collect()
     return sorted(r["n"] for r in rows)
 
 
@@ -186,13 +194,13 @@ def date_time_profile(parsed: DataFrame) -> DataFrame:
     fixed first; one global aggregate over the data lines then counts, per
     name, the non-empty values and those that do not parse.
     """
-    names = [n for n in column_names(parsed) if "date" in n or "time" in n]
+    names = column_names(parsed, "date|time")
     spark = parsed.sparkSession
     schema = "column_name string, value_count bigint, bad_count bigint, parsed boolean"
     if not names:
         return spark.createDataFrame([], schema)
     rows = raw_rows(parsed, names)
-    values = {n: _blank_to_null(F.col(n)) for n in names}
+    values = {n: _blank_to_null(rows[f"`{n.replace('`', '``')}`"]) for n in names}
     counts = rows.agg(
         *[F.count(v).alias(f"n_{i}") for i, v in enumerate(values.values())],
         *[F.count_if(v.isNotNull() & parse_timestamp(v).isNull()).alias(f"b_{i}") for i, v in enumerate(values.values())],
@@ -227,7 +235,7 @@ def with_timestamp(rows: DataFrame, names: list[str]) -> DataFrame:
 
 def readings_with_timestamp(parsed: DataFrame) -> DataFrame:
     """csv_scan rows plus the unified timestamp."""
-    names = column_names(parsed)
+    names = column_names(parsed, f"^({'|'.join(DATE_TIME_SOURCES)})$")
     sources = [c for c in DATE_TIME_SOURCES if c in names]
     return with_timestamp(scan(parsed, sources), names)
 

@@ -83,6 +83,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and modification time of every file of a table; it changes when the table does."""
+    fs, hpath = _status(spark, path)
+    files = fs.listFiles(hpath, True)
+    state = []
+    while files.hasNext():
+        status = files.next()
+        state.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(state))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _status(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

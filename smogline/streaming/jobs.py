@@ -36,7 +36,7 @@ def table_stream(
     """The table ``name`` under ``folder`` as a stream of its files, oldest first.
 
     A table stored as a directory ``<name>.parquet/`` streams that directory;
-    otherwise files named ``<name>*.parquet`` directly under ``folder`` are read.
+    otherwise the single file of that name is read. Other tables in ``folder`` are not.
     """
     reader = (
         spark.readStream.schema(schema)
@@ -46,7 +46,7 @@ def table_stream(
     directory = f"{folder.rstrip('/')}/{name}.parquet"
     if is_directory(spark, directory):
         return reader.parquet(directory)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def scored_readings(readings: DataFrame) -> DataFrame:

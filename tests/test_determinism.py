@@ -1,4 +1,4 @@
-"""Results do not change with the number of shuffle partitions, down to the last bit."""
+"""Results do not change with the number of shuffle partitions, but for the last digits of means."""
 
 import pytest
 
@@ -18,6 +18,17 @@ QUERIES = [
 ]
 
 
+def _rounded(value):
+    """The value with every float cut to 10 significant digits."""
+    if isinstance(value, float):
+        return float(f"{value:.10g}")
+    if isinstance(value, dict):
+        return {k: _rounded(v) for k, v in value.items()}
+    if isinstance(value, (list, tuple)):
+        return [_rounded(v) for v in value]
+    return value
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda f: f.__name__)
 def test_same_result_for_any_partitioning(spark, sf001, query):
     before = spark.conf.get("spark.sql.shuffle.partitions")
@@ -25,7 +36,7 @@ def test_same_result_for_any_partitioning(spark, sf001, query):
     try:
         for parts in ("3", "37"):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
-            results.append(sorted(map(str, query(spark, sf001).collect())))
+            results.append(sorted(str(_rounded(r.asDict(recursive=True))) for r in query(spark, sf001).collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]

@@ -16,11 +16,13 @@ def _split_into_files(spark, source, folder, name, parts):
 
 def _land(spark, part_dirs, landing, name, upto):
     import glob
+    import os
     import shutil
 
+    os.makedirs(f"{landing}/{name}.parquet", exist_ok=True)
     for i, d in enumerate(part_dirs[:upto]):
         for f in glob.glob(f"{d}/*.parquet"):
-            shutil.copy(f, f"{landing}/{name}_{i:03d}.parquet")
+            shutil.copy(f, f"{landing}/{name}.parquet/{i:03d}.parquet")
 
 
 def test_stream_predict_equals_batch_across_restart(spark, sf001, tmp_path):

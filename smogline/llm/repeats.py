@@ -50,6 +50,8 @@ def shorter_runs(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, wind
 
     Returns starts, stops, a hash of those two grams, which equal windows share, and the run that each comes from.
     """
+    if not len(starts):
+        return starts, stops, np.zeros(0, np.uint64), starts
     grams = rolling(prefix_sums(values), gram)
     sampled = np.flatnonzero((grams >> np.uint64(7)) % np.uint64(spacing) == 0)
     last_place = window - gram
@@ -127,12 +129,16 @@ def repeated_spans(rows: DataFrame, blocks: Blocks, window: int, gram: int, freq
     for level in range(len(spacings) + 1):
         kind = f"{ROW}, size bigint, cell bigint, run bigint, name bigint, weight bigint"
         runs = write_parquet(rows.mapInArrow(runs_of(level), kind), f"{folder}/{level}")
-        known = runs.groupBy("run", "cell").agg((F.sum("weight") == 1).alias("loose"), F.min("name").alias("name"))
+        known = runs.groupBy("run", "cell").agg(F.sum("weight").alias("n"), F.min("name").alias("name"))
         known = write_parquet(known, f"{folder}/{level}-known")
-        settled = runs.where("weight = 1").join(known.where("not loose"), "run", "left_semi")
+        settled = runs.where("weight = 1").join(known.where("n > 1"), "run", "left_semi")
         spans.append(settled.select("doc_id", "text_hash", "start", "size"))
-        loose = known.where("loose")
-        copies = known.where("not loose").join(loose.select("cell").distinct(), "cell", "left_semi")
+        loose = known.where("n = 1")
+        if level:
+            # The only run with its sampled grams has no window in common with any other; cell 0 has those without such grams.
+            alone = known.groupBy("cell").agg(F.sum("n").alias("all")).where("all = 1 and cell != 0")
+            loose = loose.join(alone, "cell", "left_anti")
+        copies = known.where("n > 1").join(loose.select("cell").distinct(), "cell", "left_semi")
         chosen.append(spark.sparkContext.broadcast([bitmap(x.select(F.col("name").alias("cell")), MAX_BITS) for x in (loose, copies)]))
 
     def windows(batches):

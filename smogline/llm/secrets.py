@@ -21,13 +21,14 @@ SAMPLE_DOCUMENTS = 2_000
 
 
 def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Strings labelled random or not: digests of document ids, and the words of the same documents.
+    """Strings labelled random or not: 16 digests per document id, and the words of the same documents.
 
     The documents are the ``max_documents`` whose ids have the smallest hashes.
     """
     ids = documents.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    digest = F.sha2(F.col("doc_id").cast("string"), 256)
-    random = ids.select(F.explode(F.array(digest, F.regexp_replace(F.base64(F.unhex(digest)), "=", ""))).alias("value"), F.lit(True).alias("random"))
+    digest = F.sha2(F.concat_ws("/", "doc_id", "k"), 256)
+    seeds = ids.select("doc_id", F.explode(F.sequence(F.lit(1), F.lit(16))).alias("k"))
+    random = seeds.select(F.explode(F.array(digest, F.regexp_replace(F.base64(F.unhex(digest)), "=", ""))).alias("value"), F.lit(True).alias("random"))
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("[A-Za-z0-9+/_=-]{2,}"), F.lit(0))
     ordinary = documents.join(F.broadcast(ids), "doc_id").select(F.explode(words).alias("value"), F.lit(False).alias("random"))
     return random.unionByName(ordinary.where(f"not value rlike '{PATTERNS['hex'][0]}|{PATTERNS['access'][0]}'"))

@@ -18,17 +18,19 @@ PATTERNS = {
 }
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SAMPLE_DOCUMENTS = 2_000
+# Weight, in counts, of a character's overall frequency against its frequency after another one.
+BACK_OFF = 5
 
 
 def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Strings labelled random or not: 16 digests per document id, and the words of the same documents.
+    """Strings labelled random or not: 16 base-64 digests per document id, and the words of the same documents.
 
     The documents are the ``max_documents`` whose ids have the smallest hashes.
     """
     ids = documents.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     digest = F.sha2(F.concat_ws("/", "doc_id", "k"), 256)
     seeds = ids.select("doc_id", F.explode(F.sequence(F.lit(1), F.lit(16))).alias("k"))
-    random = seeds.select(F.explode(F.array(digest, F.regexp_replace(F.base64(F.unhex(digest)), "=", ""))).alias("value"), F.lit(True).alias("random"))
+    random = seeds.select(F.regexp_replace(F.base64(F.unhex(digest)), "=", "").alias("value"), F.lit(True).alias("random"))
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("[A-Za-z0-9+/_=-]{2,}"), F.lit(0))
     ordinary = documents.join(F.broadcast(ids), "doc_id").select(F.explode(words).alias("value"), F.lit(False).alias("random"))
     return random.unionByName(ordinary.where(f"not value rlike '{PATTERNS['hex'][0]}|{PATTERNS['access'][0]}'"))
@@ -38,7 +40,7 @@ def train_markov(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random to ordinary, of every character given the one before.
 
     ``samples`` has the columns value and random. The result has one number per
-    pair of characters of ALPHABET; pairs that no sample has are near zero.
+    pair of characters of ALPHABET; rare pairs go by the second character alone.
     """
     chars = F.split("value", "")
     pairs = F.zip_with(chars, F.slice(chars, 2, F.greatest(F.length("value"), F.lit(1))), lambda a, b: F.concat(a, b))
@@ -46,8 +48,10 @@ def train_markov(samples: DataFrame) -> list[float]:
     seen = {(r.random, r.pair): r["count"] for r in counts.collect()}
     rates = {}
     for random in (True, False):
+        single = [sum(seen.get((random, a + b), 0) for a in ALPHABET) + 0.5 for b in ALPHABET]
+        single = [n / sum(single) for n in single]
         for a in ALPHABET:
-            row = [seen.get((random, a + b), 0) + 0.5 for b in ALPHABET]
+            row = [seen.get((random, a + b), 0) + BACK_OFF * p for b, p in zip(ALPHABET, single)]
             rates |= {(random, a + b): math.log(n / sum(row)) for b, n in zip(ALPHABET, row)}
     return [rates[True, a + b] - rates[False, a + b] for a in ALPHABET for b in ALPHABET]
 

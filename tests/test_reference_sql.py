@@ -40,8 +40,19 @@ QUERIES = {
 }
 
 
-def _norm(row):
-    return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in row)
+def _norm(row, columns):
+    """The row with NaN as text and means, whose last digits depend on the order of summation, to 10 digits."""
+
+    def value(name, v):
+        if not isinstance(v, float):
+            return v
+        return "NaN" if math.isnan(v) else float(f"{v:.10g}") if name.startswith(("avg_", "mean_")) else v
+
+    return tuple(map(value, columns, row))
+
+
+def _rows(df):
+    return [_norm(r, df.columns) for r in df.collect()]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -63,18 +74,19 @@ def test_every_statement_has_a_query():
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_equals_reference_sql(spark, folder, duck, name):
-    got = sorted((_norm(r) for r in QUERIES[name](spark, folder).collect()), key=repr)
-    want = sorted((_norm(r) for r in duck.execute(reference_sql.statement(name)).fetchall()), key=repr)
+    got = sorted(_rows(QUERIES[name](spark, folder)), key=repr)
+    found = duck.sql(reference_sql.statement(name))
+    want = sorted((_norm(r, found.columns) for r in found.fetchall()), key=repr)
     assert got == want
 
 
 def test_dashboard_parts_equal_their_queries(spark, folder):
     doc = q.dashboard(spark, folder).first()
-    assert [tuple(r) for r in doc["monthly_trends"]] == [tuple(r) for r in q.monthly_trends(spark, folder).collect()]
-    assert [tuple(r) for r in doc["location_stats"]] == [tuple(r) for r in q.location_stats(spark, folder).collect()]
+    for part in ("monthly_trends", "location_stats"):
+        assert [_norm(r, r.__fields__) for r in doc[part]] == _rows(getattr(q, part)(spark, folder))
     assert doc["risk_distribution"] == {r["risk_level"]: r["percent"] for r in q.risk_distribution(spark, folder).collect()}
     assert doc["aqi_distribution"] == {r["aqi_category"]: r["percent"] for r in q.aqi_distribution(spark, folder).collect()}
-    assert tuple(doc["summary"]) == tuple(q.summary(spark, folder).first())
+    assert _norm(doc["summary"], doc["summary"].__fields__) == _rows(q.summary(spark, folder))[0]
 
 
 DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",

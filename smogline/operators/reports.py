@@ -237,6 +237,29 @@ def high_risk_days(df: DataFrame) -> DataFrame:
     )
 
 
+def high_risk_streaks(df: DataFrame) -> DataFrame:
+    """Per station, its longest run of consecutive days with a High reading, and the run's first day.
+
+    Station codes are folded to lower case without surrounding spaces. Of equally
+    long runs the earliest counts; a station without a High day has 0 and NULL.
+    Readings are reduced to one row per station and day before any sorting.
+    """
+    high = F.coalesce(risk_level(nan_to_null(F.col("pm25"))) == "High", F.lit(False)) & F.col("observed_at").isNotNull()
+    days = (
+        df.where(F.col("location").isNotNull())
+        .groupBy(F.lower(F.trim(F.col("location"))).alias("station"), F.to_date("observed_at").alias("day"))
+        .agg(F.max(high).alias("high"))
+    )
+    # Consecutive days less their rank give one date for the whole run.
+    rank = F.row_number().over(Window.partitionBy("station", "high").orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", rank)).groupBy("station", "high", "run")
+    runs = runs.agg(F.count_if("high").cast("int").alias("n"), F.min(F.when(F.col("high"), F.col("day"))).alias("first"))
+    best = F.max_by(F.struct("n", "first"), F.struct("n", -F.unix_date("first")))
+    return runs.groupBy("station").agg(best.alias("best")).select(
+        "station", F.col("best.n").alias("longest_days"), F.col("best.first").alias("started_on")
+    )
+
+
 def station_stats(df: DataFrame) -> DataFrame:
     """Mean, max and count of pm25 per station code with case and surrounding spaces folded.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.config import FEATURES, MODEL_DESCRIPTION, MODEL_NAME
@@ -40,6 +40,12 @@ def samples_document(samples: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
+def without_infinities(body: Column) -> Column:
+    """JSON text with null for numbers that are not finite, which to_json writes as text."""
+    numbers = "|".join([*FEATURES, r"(?:avg|max|min|mean)_\w+"])
+    return F.regexp_replace(body, f'"({numbers})":"(?:-?Infinity|NaN)"', '"$1":null')
+
+
 def export_documents(documents: DataFrame, out_dir: str) -> DataFrame:
     """Write one JSON file per document, read them back and fail unless they match.
 
@@ -48,9 +54,7 @@ def export_documents(documents: DataFrame, out_dir: str) -> DataFrame:
     through the driver.
     """
     spark = documents.sparkSession
-    docs = write_parquet(documents, f"{out_dir}/_documents")
-    # Strict JSON parsing refuses NaN and infinity tokens, so this also proves
-    # that no non-finite number reached a document.
+    docs = write_parquet(documents.withColumn("body", without_infinities(F.col("body"))), f"{out_dir}/_documents")
     if docs.where(F.try_parse_json("body").isNull()).limit(1).count():
         raise ValueError("an exported document is not valid JSON")
     for name in DOCUMENTS:

@@ -235,6 +235,11 @@ def high_risk_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.high_risk_days(_readings(spark, data_dir))
 
 
+def high_risk_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive days with a High reading per station, and when it started."""
+    return reports.high_risk_streaks(_readings(spark, data_dir))
+
+
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline dashboard figures in one row (no model takes part)."""
     return reports.summary(reports.with_labels(_readings(spark, data_dir)), 0.0)
@@ -479,6 +484,18 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{trained.extras['out_dir']}/evaluation/report")
 
 
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of arrival, how many accepted requests the model and the thresholds class differently."""
+    model = trained_model(spark, data_dir).model
+    accepted = req.distinct_parsed_requests(read_table(spark, data_dir, REQUESTS)).where("error is null")
+    scored = predict(accepted.select("received_at", *FEATURES), model)
+    months = scored.groupBy(F.year("received_at").alias("year"), F.month("received_at").alias("month"))
+    counts = months.agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("prediction") != risk_level(F.col("pm25"))).alias("differing")
+    )
+    return counts.withColumn("differing_share", F.col("differing") / F.col("requests"))
+
+
 def score_requests_model_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-path responses and rejects for all stored requests, both written as tables."""
     trained = trained_model(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from smogline.operators import reports
 from smogline.operators.advice import with_advice
+from smogline.plans.export import without_infinities
 from smogline.sources import requests, sensor_csv
 from smogline.sources.tables import table_state
 from smogline.streaming.jobs import table_stream
@@ -82,3 +83,9 @@ def test_stream_leaves_other_tables_alone(spark, tmp_path):
     out = str(tmp_path / "out")
     stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start(out).awaitTermination()
     assert spark.read.parquet(out).agg(F.count("*")).first()[0] == 3
+
+
+def test_exported_numbers_are_finite(spark):
+    body = '{"location":"Infinity","avg_pm25":"Infinity","pm25":"-Infinity","max_pm25":1.5}'
+    row = spark.createDataFrame([(body,)], "body string").select(without_infinities(F.col("body"))).first()
+    assert row[0] == '{"location":"Infinity","avg_pm25":null,"pm25":null,"max_pm25":1.5}'

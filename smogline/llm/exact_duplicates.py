@@ -42,10 +42,11 @@ def exact_duplicates(documents: DataFrame, normalised: Column | None = None, kee
     part = F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("parts"))).cast("int")
 
     largest = keep == "largest"
-    equal = Window.partitionBy("text", "part").orderBy(F.desc_nulls_last("doc_id") if largest else F.asc_nulls_last("doc_id"))
+    equal = Window.partitionBy("head", "hash", "text", "part").orderBy(F.desc_nulls_last("doc_id") if largest else F.asc_nulls_last("doc_id"))
     compared = (
-        rows.select("doc_id", "text", *carry, part.alias("part"))
-        .repartitionByRange(partitions, "text", "part")
+        # The splitters are samples of short keys, so that no whole texts reach the driver.
+        rows.select("doc_id", "text", *carry, F.substring("text", 1, 64).alias("head"), "hash", part.alias("part"))
+        .repartitionByRange(partitions, "head", "hash", "part")
         .select(
             "doc_id",
             "text",

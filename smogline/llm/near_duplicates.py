@@ -13,6 +13,8 @@ from smogline.sources.tables import output_dir, read_table, write_parquet
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xD6E8FEB86659FD93)
+# Texts of a bucket that all others are compared with in one turn, after the first turn with one.
+LEADERS = 8
 
 
 def shingles(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,15 +134,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose multisets of shingles overlap enough."""
+    """The pairs (a, b) whose multisets of shingles overlap enough, with all their columns."""
+    columns = pairs.columns
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     sizes = sets.select("node", F.size("shingles").alias("size"))
     pairs = pairs.join(sizes.select(F.col("node").alias("a"), F.col("size").alias("m")), "a").join(sizes.select(F.col("node").alias("b"), F.col("size").alias("n")), "b")
-    pairs = pairs.where(F.least("m", "n") >= F.greatest("m", "n") * similarity).select("a", "b")
+    pairs = pairs.where(F.least("m", "n") >= F.greatest("m", "n") * similarity).select(columns)
     shared = F.size(F.array_intersect("left", "right"))
     enough = shared >= (F.size("left") + F.size("right") - shared) * similarity
-    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(enough).select(columns)
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 20, rows: int = 5) -> DataFrame:
@@ -150,8 +153,8 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
     doc_id of the group), class_size, and kept, which marks one row of each group.
 
     Equal texts are one node. Texts that agree in a band of their signatures
-    share a bucket, and each is compared with one leader of the bucket, never all
-    with all. Buckets that still hold different groups get another leader, until
+    share a bucket, and each is compared with a few leaders of the bucket, never all
+    with all. Buckets that still hold different groups get other leaders, until
     a turn finds no further link. Links join groups, so a group may hold documents
     that are alike only through others.
 
@@ -169,22 +172,32 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
     buckets = write_parquet(members.join(sizes, "band", "left_semi"), f"{folder}/buckets")
     sets = write_parquet(_shingle_sets(texts, buckets.select("node").distinct(), width), f"{folder}/shingles")
 
-    links, turn = None, 0
-    groups = buckets.select("node", F.col("node").alias("component")).distinct()
+    groups = write_parquet(buckets.select("node", F.col("node").alias("component")).distinct(), f"{folder}/groups")
+    turn = 0
     while True:
-        labelled = buckets.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("leader"), F.col("component").alias("led"))
-        leaders = labelled.groupBy("band").agg(F.min(order).alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
-        pairs = labelled.join(leaders.where("low != high").select("band", "first.*"), "band").where("component != led")
+        labelled = buckets.join(groups, "node")
+        # Random texts mostly lead from large groups, random groups mostly from small ones; both find links that the other misses.
+        draws = [F.xxhash64(column, F.lit(turn), F.lit(k)) for k in range(LEADERS // 2 if turn else 1) for column in (("node", "component") if turn else ("node",))]
+        firsts = [F.min(F.struct(draw.alias("order"), F.col("node").alias("leader"), F.col("component").alias("led"))) for draw in draws]
+        leaders = labelled.groupBy("band").agg(F.array(*firsts).alias("firsts"), F.min("component").alias("low"), F.max("component").alias("high"))
+        leaders = leaders.where("low != high").select("band", F.explode("firsts").alias("first")).select("band", "first.*")
+        pairs = labelled.join(leaders, "band").where("component != led")
         if not turn:
             # One leader per text joins most of every large group, so that later turns have few pairs.
-            pairs = pairs.groupBy("node").agg(F.min_by("leader", "order").alias("leader"))
-        pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+            pairs = pairs.groupBy("node", "component").agg(F.min_by(F.struct("leader", "led"), "order").alias("first")).select("node", "component", "first.*")
+        ends = F.struct("node", "component"), F.struct(F.col("leader").alias("node"), F.col("led").alias("component"))
+        pairs = pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
+        pairs = pairs.selectExpr("one.node a", "other.node b", "one.component one", "other.component other")
         found = write_parquet(_similar(pairs, sets, similarity), f"{folder}/links-{turn}")
-        if turn and not found.limit(1).count():
-            break
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
+        if found.isEmpty():
+            if turn:
+                break
+        else:
+            # Only groups that a new link touches are joined; the others keep their label.
+            joined = connected_components(found.select(F.col("one").alias("a"), F.col("other").alias("b")))
+            joined = joined.withColumnsRenamed({"component": "whole", "node": "component"})
+            groups = groups.join(joined, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+            groups = write_parquet(groups, f"{folder}/groups-{turn}")
         turn += 1
 
     grouped = signed.join(groups, "node", "left").select("doc_id", "node", F.coalesce("component", "node").alias("component"))

@@ -152,9 +152,24 @@ def repeated_spans(rows: DataFrame, blocks: Blocks, window: int, gram: int, freq
 
     last = write_parquet(rows.mapInArrow(windows, f"{ROW}, weight bigint, windows array<bigint>"), f"{folder}/windows")
     counts = last.select("weight", F.explode("windows").alias("hash")).groupBy("hash").agg(F.sum("weight").alias("n"))
-    places = last.where("weight = 1").select("doc_id", "text_hash", "start", F.posexplode("windows").alias("place", "hash"))
-    found = places.join(counts.where("n > 1"), "hash", "left_semi")
-    spans.append(found.select("doc_id", "text_hash", (F.col("start") + F.col("place")).alias("start"), F.lit(window).cast("long").alias("size")))
+    repeated = write_parquet(counts.where("n > 1").select("hash"), f"{folder}/repeated")
+    cell = F.col("hash").bitwiseAND((1 << MAX_BITS) - 1).alias("cell")
+    likely = spark.sparkContext.broadcast(bitmap(repeated.select(cell), MAX_BITS))
+
+    def places(batches):
+        """The windows that may be repeated, so that few others are shuffled to meet the exact hashes."""
+        for batch in batches:
+            windows = batch.column("windows")
+            lengths, hashes = windows.value_lengths().to_numpy(), windows.flatten().to_numpy()
+            kept = np.flatnonzero(holds(likely.value, cells_of(hashes.view(np.uint64), 0, MAX_BITS)))
+            run = np.repeat(np.arange(len(lengths)), lengths)[kept]
+            place = kept - (np.cumsum(lengths) - lengths)[run]
+            ids = [batch.column(c).take(pa.array(run)) for c in ("doc_id", "text_hash")]
+            starts = batch.column("start").to_numpy()[run] + place
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(starts), pa.array(hashes[kept])], ["doc_id", "text_hash", "start", "hash"])
+
+    found = last.where("weight = 1").select("doc_id", "text_hash", "start", "windows").mapInArrow(places, f"{ROW}, hash bigint").join(repeated, "hash", "left_semi")
+    spans.append(found.select("doc_id", "text_hash", "start", F.lit(window).cast("long").alias("size")))
     every = spans[0]
     for part in spans[1:]:
         every = every.unionByName(part)

@@ -38,6 +38,7 @@ from smogline.operators.cleaning import (
 from smogline.operators.cleaning import median_fill_report as fill_report
 from smogline.operators.responses import RESPONSE_COLUMNS
 from smogline.operators.split import distinct_keys, expand, split_keys
+from smogline.operators.validation import validate
 from smogline.plans import export, training
 from smogline.plans import ingest as ingest_job
 from smogline.plans import readings as reading_jobs
@@ -130,6 +131,11 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_jobs.dedupe_readings(_readings(spark, data_dir), f"{output_dir(spark, 'dedupe_readings')}/readings")
 
 
+def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible values and clock faults of every reading; valid and bad readings are written apart."""
+    return validate(_readings(spark, data_dir), output_dir(spark, "validate_readings"))
+
+
 def impute_median_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing features filled with their exact whole-table medians."""
     df = features_nan_as_null(_readings(spark, data_dir))

@@ -15,6 +15,12 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xD6E8FEB86659FD93)
 # Texts of a bucket that all others are compared with in one turn, after the first turn with one.
 LEADERS = 8
+# Turns with leaders, which join large groups cheaply before all remaining pairs are looked at.
+TURNS = 2
+# Numbers of 64 bits in the parity sketch of a text's shingles.
+SKETCH = 16
+# Cells that count shingles, to order them from rare to frequent.
+CELLS = 1 << 20
 
 
 def shingles(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +100,10 @@ def _band_keys(documents: DataFrame, width: int, bands: int, rows: int) -> DataF
 
 
 def _shingle_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The shingles of the texts in ``nodes`` as sets; the k-th occurrence of a shingle is an element of its own."""
+    """The shingles of the texts in ``nodes`` as sets; the k-th occurrence of a shingle is an element of its own.
+
+    ``sketch`` has one bit per cell of hashed shingles: whether an odd number of them fall there.
+    """
     cell = F.conv(F.substring(F.hex("node"), 1, 8), 16, 10).cast("long").bitwiseAND((1 << MAX_BITS) - 1)
     wanted = documents.sparkSession.sparkContext.broadcast(bitmap(nodes.select(cell.alias("cell")).distinct(), MAX_BITS))
 
@@ -107,9 +116,14 @@ def _shingle_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFra
             turn = np.arange(len(element)) - np.repeat(np.cumsum(weights) - weights, weights)
             values = mix(hashes[element] + turn.astype(np.uint64) * _STEP).astype(np.uint32).view(np.int32)
             bounds = np.searchsorted(owner[element], np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))], ["node", "shingles"])
+            cells = values.view(np.uint32).astype(np.int64) % (SKETCH * 64)
+            sketch = np.zeros(batch.num_rows * SKETCH, np.uint64)
+            np.bitwise_xor.at(sketch, owner[element] * SKETCH + cells // 64, np.uint64(1) << (cells % 64).astype(np.uint64))
+            starts = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * SKETCH)
+            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(values)), pa.ListArray.from_arrays(starts, pa.array(sketch.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), *lists], ["node", "shingles", "sketch"])
 
-    return documents.select("node", "text").mapInArrow(collect, "node binary, shingles array<int>").dropDuplicates(["node"])
+    return documents.select("node", "text").mapInArrow(collect, "node binary, shingles array<int>, sketch array<bigint>").dropDuplicates(["node"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -134,18 +148,94 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose multisets of shingles overlap enough, with all their columns."""
+    """The pairs (a, b) whose multisets of shingles overlap enough, with all their columns.
+
+    Sizes and sketches first rule out most other pairs: two sketches differ in no
+    more bits than there are shingles in only one of the texts.
+    """
     columns = pairs.columns
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    sizes = sets.select("node", F.size("shingles").alias("size"))
-    pairs = pairs.join(sizes.select(F.col("node").alias("a"), F.col("size").alias("m")), "a").join(sizes.select(F.col("node").alias("b"), F.col("size").alias("n")), "b")
-    pairs = pairs.where(F.least("m", "n") >= F.greatest("m", "n") * similarity).select(columns)
+    brief = sets.select("node", F.size("shingles").alias("size"), "sketch")
+    pairs = pairs.join(brief.toDF("a", "m", "p"), "a").join(brief.toDF("b", "n", "q"), "b")
+    apart = F.expr(" + ".join(f"bit_count(p[{k}] ^ q[{k}])" for k in range(SKETCH)))
+    near = apart * (1 + similarity) <= (F.col("m") + F.col("n")) * (1 - similarity) + 1e-6
+    pairs = pairs.where((F.least("m", "n") >= F.greatest("m", "n") * similarity) & near).select(columns)
     shared = F.size(F.array_intersect("left", "right"))
     enough = shared >= (F.size("left") + F.size("right") - shared) * similarity
     return pairs.join(left, "a").join(right, "b").where(enough).select(columns)
 
 
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of every set, so many that two similar sets have one of them in common.
+
+    ``place`` is the shingle's place in its set, from rare to frequent. Counts are
+    kept per cell of hashed shingles; any order that all sets share gives whole results.
+    """
+
+    def count(batches):
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column("shingles").flatten().to_numpy().view(np.uint32) % CELLS, minlength=CELLS)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    counts = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def choose(batches):
+        for batch in small_batches(batches, "shingles", 1 << 20):
+            values = batch.column("shingles").flatten().to_numpy()
+            sizes = batch.column("shingles").value_lengths().to_numpy().astype(np.int64)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            n = counts.value[values.view(np.uint32) % CELLS]
+            order = np.lexsort((values, n, owner))
+            place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            # A shingle that is alone in its cell is in no other set.
+            chosen = (place <= (sizes - np.ceil(sizes * similarity - 1e-6))[owner]) & (n[order] > 1)
+            owner = pa.array(owner[chosen])
+            columns = batch.column("node").take(owner), batch.column("component").take(owner), pa.array(sizes).take(owner)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(values[order][chosen]), pa.array(place[chosen])], ["node", "component", "size", "shingle", "place"])
+
+    return sets.select("node", "component", "shingles").mapInArrow(choose, "node binary, component binary, size bigint, shingle int, place bigint")
+
+
+def _leader_pairs(labelled: DataFrame, turn: int) -> DataFrame:
+    """The texts of every bucket with several groups, each with leaders from other groups of the bucket."""
+    # Random texts mostly lead from large groups, random groups mostly from small ones; both find links that the other misses.
+    draws = [F.xxhash64(column, F.lit(turn), F.lit(k)) for k in range(LEADERS // 2 if turn else 1) for column in (("node", "component") if turn else ("node",))]
+    firsts = [F.min(F.struct(draw.alias("order"), F.col("node").alias("leader"), F.col("component").alias("led"))) for draw in draws]
+    leaders = labelled.groupBy("band").agg(F.array(*firsts).alias("firsts"), F.min("component").alias("low"), F.max("component").alias("high"))
+    leaders = leaders.where("low != high").select("band", F.explode("firsts").alias("first")).select("band", "first.*")
+    pairs = labelled.join(leaders, "band").where("component != led")
+    if turn:
+        return pairs.select("node", "component", "leader", "led")
+    # One leader per text joins most of every large group, so that later turns have few pairs.
+    return pairs.groupBy("node", "component").agg(F.min_by(F.struct("leader", "led"), "order").alias("first")).select("node", "component", "first.*")
+
+
+def _open_pairs(labelled: DataFrame, sets: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """Every pair of texts from different groups that can be similar enough, among the texts of buckets with several groups.
+
+    Similar texts share one of their rarest shingles, and from the first that they
+    share on, both have enough shingles left. Texts of the largest group under a
+    shingle are paired only with those of other groups.
+    """
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    texts = labelled.join(mixed, "band", "left_semi").select("node", "component").distinct()
+    rare = write_parquet(_rare_shingles(write_parquet(sets.join(texts, "node"), f"{folder}/open"), similarity), f"{folder}/rare")
+    groups = rare.groupBy("shingle", "component").count().groupBy("shingle")
+    groups = groups.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    rare = rare.join(groups.select("shingle", "largest"), "shingle")
+    ones = rare.where("component != largest").select("shingle", "node", "component", F.col("size").alias("m"), F.col("place").alias("i"))
+    others = rare.select("shingle", F.col("node").alias("leader"), F.col("component").alias("led"), F.col("size").alias("n"), F.col("place").alias("j"))
+    left = F.least(F.col("m") - F.col("i"), F.col("n") - F.col("j"))
+    enough = left * (1 + similarity) >= (F.col("m") + F.col("n")) * similarity - 1e-6
+    return ones.join(others, "shingle").where((F.col("component") != F.col("led")) & enough).select("node", "component", "leader", "led")
+
+
 def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 20, rows: int = 5) -> DataFrame:
     """Group documents whose multisets of ``width``-word shingles have a Jaccard similarity of 0.8 or more.
 
@@ -153,9 +243,10 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
     doc_id of the group), class_size, and kept, which marks one row of each group.
 
     Equal texts are one node. Texts that agree in a band of their signatures
-    share a bucket, and each is compared with a few leaders of the bucket, never all
-    with all. Buckets that still hold different groups get other leaders, until
-    a turn finds no further link. Links join groups, so a group may hold documents
+    share a bucket. Each is first compared with a few leaders of the bucket, which
+    joins most of every large group. Then all texts of buckets that still hold different
+    groups are compared, except pairs whose sizes and rarest shingles rule a link out, so
+    no link within a bucket is lost. Links join groups, so a group may hold documents
     that are alike only through others.
 
     A-Z are lower-cased and white space separates words. Texts without words,
@@ -173,32 +264,19 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, width: int =
     sets = write_parquet(_shingle_sets(texts, buckets.select("node").distinct(), width), f"{folder}/shingles")
 
     groups = write_parquet(buckets.select("node", F.col("node").alias("component")).distinct(), f"{folder}/groups")
-    turn = 0
-    while True:
+    for turn in range(TURNS + 1):
         labelled = buckets.join(groups, "node")
-        # Random texts mostly lead from large groups, random groups mostly from small ones; both find links that the other misses.
-        draws = [F.xxhash64(column, F.lit(turn), F.lit(k)) for k in range(LEADERS // 2 if turn else 1) for column in (("node", "component") if turn else ("node",))]
-        firsts = [F.min(F.struct(draw.alias("order"), F.col("node").alias("leader"), F.col("component").alias("led"))) for draw in draws]
-        leaders = labelled.groupBy("band").agg(F.array(*firsts).alias("firsts"), F.min("component").alias("low"), F.max("component").alias("high"))
-        leaders = leaders.where("low != high").select("band", F.explode("firsts").alias("first")).select("band", "first.*")
-        pairs = labelled.join(leaders, "band").where("component != led")
-        if not turn:
-            # One leader per text joins most of every large group, so that later turns have few pairs.
-            pairs = pairs.groupBy("node", "component").agg(F.min_by(F.struct("leader", "led"), "order").alias("first")).select("node", "component", "first.*")
+        pairs = _leader_pairs(labelled, turn) if turn < TURNS else _open_pairs(labelled, sets, similarity, folder)
         ends = F.struct("node", "component"), F.struct(F.col("leader").alias("node"), F.col("led").alias("component"))
         pairs = pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
         pairs = pairs.selectExpr("one.node a", "other.node b", "one.component one", "other.component other")
         found = write_parquet(_similar(pairs, sets, similarity), f"{folder}/links-{turn}")
-        if found.isEmpty():
-            if turn:
-                break
-        else:
+        if not found.isEmpty():
             # Only groups that a new link touches are joined; the others keep their label.
             joined = connected_components(found.select(F.col("one").alias("a"), F.col("other").alias("b")))
             joined = joined.withColumnsRenamed({"component": "whole", "node": "component"})
             groups = groups.join(joined, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
             groups = write_parquet(groups, f"{folder}/groups-{turn}")
-        turn += 1
 
     grouped = signed.join(groups, "node", "left").select("doc_id", "node", F.coalesce("component", "node").alias("component"))
     classes = grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.min(F.struct("doc_id", "node")).alias("kept"), F.count(F.lit(1)).alias("class_size"))

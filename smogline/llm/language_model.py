@@ -13,7 +13,8 @@ from smogline.llm.arrays import LOWER, SPACES, small_batches, span_hashes, spans
 from smogline.llm.quality import held_out
 from smogline.sources.tables import output_dir, read_table, write_parquet
 
-ORDER = 4
+# Bytes of context; with the byte that follows, they fill a 64-bit number.
+ORDER = 7
 END = np.uint64(1)
 # Rows of a lookup table held by every task: 12 bytes each.
 MAX_TABLE = 1 << 22
@@ -108,7 +109,7 @@ def weigh_contexts(grams: DataFrame, order: int = ORDER) -> DataFrame:
     bits = grams.select("value", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("k"))
     decision = (F.expr("shiftleft(1L, k)") + F.expr("shiftright(value & 255, 8 - k)")).alias("decision")
     bit = F.expr("shiftright(value & 255, 7 - k) & 1").alias("bit")
-    bits = bits.select("value", F.shiftright("value", 8).alias("context"), decision, bit, "n")
+    bits = bits.select("value", F.shiftrightunsigned("value", 8).alias("context"), decision, bit, "n")
 
     logs = _log_gamma(F.col("zeros") + 0.5) + _log_gamma(F.col("ones") + 0.5) - _log_gamma(F.col("zeros") + F.col("ones") + 1.0)
     own = (logs - math.log(math.pi)).alias("own")
@@ -160,7 +161,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     A-Z are lower-cased first. Returns one row per input row:
 
     - doc_id, training
-    - score: byte model, context-tree weighting over 0 to 4 bytes of context, the end of the text included
+    - score: byte model, context-tree weighting over 0 to 7 bytes of context, the end of the text included
     - n_tokens, n_known, train_tokens, base_score: words and the end of the text under
       unigram counts with 0.1 added; known tokens occur in the training texts
 

@@ -47,11 +47,11 @@ def remove_repeated_bytes(documents: DataFrame, depth: int = 400, gram: int = 64
     Returns one row per input row: doc_id, n_bytes, n_removed, n_spans (maximal
     removed runs) and kept, the remaining UTF-8 bytes, which may split a character.
 
-    Suffixes are told apart only through their first ``depth`` bytes, in passes
-    that each read one digit and keep only the groups of two or more: the
-    smallest gram hash, the sampled grams at both ends, then all ``depth`` bytes.
-    Neighbouring suffixes that share a digit move as one run, and a run that has
-    an equal is settled. The groups left after the last pass are the repeats.
+    Suffixes are grouped by hashes, not sorted: by the smallest gram hash, by the
+    sampled grams at both ends, then by a 64-bit hash of all ``depth`` bytes. Each pass
+    keeps only the groups of two or more. Neighbouring suffixes that share a hash move as
+    one run, and a run that has an equal is settled. The groups left after the last pass
+    are the repeats.
 
     Null and empty texts have no bytes. Repeated rows are copies of each other.
     An empty table gives an empty result; other columns are ignored.

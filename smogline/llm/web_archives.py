@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Callable, Iterator
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.sources.tables import output_dir, write_parquet
+from smogline.sources.tables import broadcast_if_small, output_dir, write_parquet
 
 # Fields of an ARC header line by version of the format; only the URL may hold spaces.
 ARC_FIELDS = {
@@ -17,6 +18,7 @@ ARC_FIELDS = {
     2: ("url", "ip", "date", "content_type", "result_code", "checksum", "location", "offset", "file_name", "length"),
 }
 ARCHIVE_BYTES = 32 << 20
+HEADER_BYTES = 600
 BATCH_BYTES = 4 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -73,7 +75,8 @@ def _read(spark: SparkSession, path: str, parse: Callable[[bytes], Iterator[Reco
         for batch in batches:
             for archive, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 waiting, size = [], 0
-                for record in parse(content.as_buffer().to_pybytes()):
+                data = content.as_buffer().to_pybytes()
+                for record in parse(gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data):
                     waiting.append({"archive": archive, **record})
                     size += len(record["payload"])
                     if size > BATCH_BYTES:
@@ -88,8 +91,8 @@ def _read(spark: SparkSession, path: str, parse: Callable[[bytes], Iterator[Reco
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ARC archives under a path, version blocks left out.
 
-    An archive is read by one task, so it should not be much larger than the
-    customary 100 MB.
+    Archives may be compressed with gzip. Each is read by one task, so it should not
+    be much larger than the customary 100 MB.
     """
     texts, blobs = ["archive", "url", "ip", "date", "content_type"], ["http_head", "payload"]
     schema = pa.schema([*[(c, pa.string()) for c in texts], ("start", pa.int64()), ("truncated", pa.bool_()), *[(c, pa.binary()) for c in blobs]])
@@ -103,25 +106,36 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, warc_records, schema, "archive string, fields map<string,string>, http_head binary, payload binary")
 
 
-def _with_originals(records: DataFrame, order: Column, least_bytes: int) -> DataFrame:
-    """Add ``original``: of records with equal payloads, the one that the others repeat."""
-    spark = records.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    named = F.struct("id", "url", "date")
-    groups = records.where(F.length("payload") >= least_bytes).groupBy("digest")
-    groups = groups.agg(F.count(F.lit(1)).alias("n"), F.max_by(named, F.struct(order, "id")).alias("original"))
-    repeated = write_parquet(groups.where("n > 1"), output_dir(spark, "repeated-payloads"))
-    # At most as many payloads as there are partitions fill more than a partition each.
-    share = max(1, records.count() // partitions)
+def _payloads(records: DataFrame, order: Column, least_bytes: int) -> DataFrame:
+    """Per distinct payload: its records, their bytes and, if there are several, the one that the others repeat."""
+    several = (F.count(F.lit(1)) > 1) & (F.max(F.length("payload")) >= least_bytes)
+    groups = records.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.length("payload") + F.length("http_head")).alias("bytes"),
+        F.when(several, F.max_by(F.struct("id", "url", "date"), F.struct(order, "id"))).alias("original"),
+    )
+    return write_parquet(groups, output_dir(records.sparkSession, "payloads"))
+
+
+def _with_originals(records: DataFrame, payloads: DataFrame, rows: int) -> DataFrame:
+    """Add ``original``, the record that a record repeats.
+
+    Payloads with more than a partition's share of the rows are few, and are broadcast.
+    So are the others if few repeat; else a join meets them, in which these rows and
+    those with a payload of their own are dealt out evenly.
+    """
+    share = max(1, rows // int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    repeated = payloads.where("original is not null")
     hot = repeated.where(F.col("n") > share).select("digest", F.col("original").alias("frequent"))
     rest = repeated.where(F.col("n") <= share).select(F.col("digest").alias("key"), "original")
-    key = F.when(F.col("frequent").isNull() & (F.length("payload") >= least_bytes), F.col("digest")).otherwise(F.col("id"))
-    found = records.join(F.broadcast(hot), "digest", "left").withColumn("key", key).join(rest, "key", "left")
+    found = records.join(F.broadcast(hot), "digest", "left")
+    key = F.when(F.col("frequent").isNull(), F.col("digest")).otherwise(F.col("id"))
+    found = found.withColumn("key", key).join(broadcast_if_small(rest, 100_000), "key", "left")
     return found.withColumn("original", F.coalesce("frequent", "original")).drop("key", "frequent")
 
 
 def convert_arc(archives: DataFrame, folder: str, order: Column, least_bytes: int = 1000) -> None:
-    """Write the records of ``read_arc`` as WARC archives of about 32 MB each.
+    """Write the records of ``read_arc`` as WARC archives of about 32 MB each, compressed with gzip.
 
     Identifiers derive from a record's place and content, so a repeated run gives
     the same ones. Records with an HTTP head become responses, others resources. Of
@@ -133,7 +147,6 @@ def convert_arc(archives: DataFrame, folder: str, order: Column, least_bytes: in
     what is left. Records stored twice are copies of each other. Without records,
     no archive holds any.
     """
-    spark = archives.sparkSession
     digits = F.concat(F.substring("date", 1, 14), F.substring(F.lit("00000101000000"), F.length("date") + 1, F.lit(14)))
     digest = F.sha1("payload")
     name = F.md5(F.concat_ws(" ", "archive", "start", "url", "date", digest))
@@ -144,8 +157,9 @@ def convert_arc(archives: DataFrame, folder: str, order: Column, least_bytes: in
             "id": F.concat(F.lit("<urn:uuid:"), F.regexp_replace(name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-3$3-8$4-$5"), F.lit(">")),
         }
     )
-    stored = write_parquet(rows, output_dir(spark, "arc-records"))
-    rows = _with_originals(stored, order, least_bytes)
+    payloads = _payloads(rows, order, least_bytes)
+    count, size = payloads.agg(F.coalesce(F.sum("n"), F.lit(1)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    rows = _with_originals(rows, payloads, count)
     revisit = F.col("original.id") != F.col("id")
     is_http = F.length("http_head") > 0
     block = F.when(revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
@@ -167,5 +181,5 @@ def convert_arc(archives: DataFrame, folder: str, order: Column, least_bytes: in
     }
     lines = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.concat(F.lit(f"{field}: "), value) for field, value in fields.items()])
     record = rows.select(F.concat(F.encode(lines, "UTF-8"), F.lit(b"\r\n\r\n"), block).cast("string"))
-    size = stored.agg(F.avg(F.length("payload") + F.length("http_head") + 600)).first()[0] or 1
-    record.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", max(1, int(ARCHIVE_BYTES / size))).text(folder)
+    per_archive = max(1, ARCHIVE_BYTES * count // (size + HEADER_BYTES * count))
+    record.write.option("compression", "gzip").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", per_archive).text(folder)

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 256 << 10
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
@@ -20,7 +20,7 @@ LOWER[65:91] += 32
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``size`` bytes of text, 4 MB by default, or one longer text."""
+    """Cut batches so that each holds about ``size`` bytes of text, 256 KB by default, or one longer text."""
     for batch in batches:
         ends = np.frombuffer(batch.column(column).buffers()[1], np.int32)[batch.column(column).offset :][: batch.num_rows + 1]
         start = 0
@@ -45,12 +45,15 @@ def spans_of(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(n: int, base: int = _BASE) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
-    if len(_powers.get(base, ())) < n:
-        steps = np.full(max(n, 1 << 16), base, np.uint64)
+    """base ** 0 .. base ** (n - 1), modulo 2 ** 64; those for one block are kept."""
+    kept = _powers.get(base)
+    if kept is None or len(kept) < n:
+        steps = np.full(max(n, BLOCK_BYTES + 4096), base, np.uint64)
         steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
+        kept = np.multiply.accumulate(steps)
+        if len(kept) <= BLOCK_BYTES + 4096:
+            _powers[base] = kept
+    return kept[:n]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -15,12 +15,12 @@ from smogline.llm.repeats import covered, cut_texts, repeated_spans, window_runs
 from smogline.llm.sketches import MAX_BITS, bitmap, cells_of
 from smogline.sources.tables import read_table
 
-BLOCK = 1 << 20
+BLOCK = 256 << 10
 SPACINGS = (32,)
 
 
 def _blocks(batches, depth: int) -> Iterator[tuple]:
-    """Byte codes in overlapping blocks of about 1 MB, so that memory does not grow with the longest text."""
+    """Byte codes in overlapping blocks of about 256 KB, so that memory does not grow with the longest text."""
     for batch in small_batches(batches):
         data, bounds = text_bytes(batch.column("text"))
         for low in range(0, len(data), BLOCK):

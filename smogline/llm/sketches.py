@@ -15,7 +15,11 @@ def cells_of(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
 
 
 def bitmap(cells: DataFrame, bits: int) -> np.ndarray:
-    """The set of cells in column ``cell`` as 2 ** bits / 8 bytes, at most 16 MB on the driver."""
+    """The set of cells in column ``cell``, at most 16 MB on the driver.
+
+    A sparse set is folded in half until about one cell in 32 is taken, so that
+    tasks hold no more than the number of values needs.
+    """
     cell = F.col("cell") + 1
     parts = (
         cells.groupBy(F.bitmap_bucket_number(cell).alias("bucket"))
@@ -26,8 +30,11 @@ def bitmap(cells: DataFrame, bits: int) -> np.ndarray:
     out = np.zeros(size, np.uint8)
     for bucket, part in parts:
         out[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
+    while len(out) > 4096 and int(np.bitwise_count(out).sum()) * 8 <= len(out):
+        out = out[: len(out) // 2] | out[len(out) // 2 :]
     return out
 
 
 def holds(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    cells = cells & (len(bitmap) * 8 - 1)
     return (bitmap[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1

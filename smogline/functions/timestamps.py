@@ -37,3 +37,8 @@ def parse_timestamp(text: Column) -> Column:
         .when(t.rlike(_US), us)
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
+
+
+def hour_start(ts: Column) -> Column:
+    """The full wall-clock hour at or before a TIMESTAMP_NTZ, whatever the session's time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

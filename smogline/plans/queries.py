@@ -49,6 +49,7 @@ from smogline.sources import sensor_csv
 from smogline.sources.synthetic import synthetic_twins
 from smogline.sources.tables import ADVICE, READINGS, REQUESTS, SENSOR_FILES, output_dir, read_table, spread, table_path, table_state, write_parquet
 from smogline.streaming import jobs as streams
+from smogline.streaming import stations
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -620,6 +621,22 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/readings").drop("batch_id")
 
 
+def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's current air quality, kept up to date while the stored readings arrive as a stream."""
+    out = output_dir(spark, "stream_station_status")
+    readings = streams.table_stream(spark, data_dir, READINGS, _readings(spark, data_dir).schema)
+    _run_to_end(stations.start_station_status(readings, f"{out}/latest", f"{out}/checkpoint"))
+    return stations.station_status(spark, f"{out}/latest")
+
+
+def stream_rolling_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's 24-hour mean pm25 at each full hour, kept up to date while the stored readings arrive."""
+    out = output_dir(spark, "stream_rolling_pm25")
+    readings = streams.table_stream(spark, data_dir, READINGS, _readings(spark, data_dir).schema)
+    _run_to_end(stations.start_rolling_means(readings, f"{out}/hours", f"{out}/checkpoint"))
+    return stations.current_rolling_means(spark, f"{out}/hours")
+
+
 # ---- exports and the full run --------------------------------------------------------------------
 
 

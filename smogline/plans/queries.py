@@ -43,7 +43,7 @@ from smogline.plans import export, training
 from smogline.plans import ingest as ingest_job
 from smogline.plans import readings as reading_jobs
 from smogline.plans.full_run import run as run_full
-from smogline.plans.scoring import respond, score_batch
+from smogline.plans.scoring import respond, score_batch, score_from_feed
 from smogline.sources import requests as req
 from smogline.sources import sensor_csv
 from smogline.sources.synthetic import synthetic_twins
@@ -348,6 +348,11 @@ def prediction_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.select(*[c for c in RESPONSE_COLUMNS if c != "error"])
 
 
+def score_requests_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted requests scored with what their station last measured in place of absent inputs."""
+    return score_from_feed(read_table(spark, data_dir, REQUESTS), _readings(spark, data_dir))
+
+
 def requests_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests per channel and arrival day: accepted, refused and rule-path classes."""
     parsed = _parsed(spark, data_dir)

@@ -6,7 +6,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogline.config import FEATURES, REQUEST_DEFAULTS
+from smogline.functions.indices import aqi, risk_level
+from smogline.functions.stations import station_key
 from smogline.ml.scoring import model_scored
+from smogline.operators.asof import last_measured
+from smogline.operators.cleaning import features_nan_as_null
 from smogline.operators.responses import RESPONSE_COLUMNS, finish_response, rule_scored, scoring_inputs
 from smogline.sources import requests as req
 
@@ -53,3 +58,25 @@ def score_batch(
         "overwrite"
     ).parquet(f"{out_dir}/quarantine")
     return written.select(*RESPONSE_COLUMNS)
+
+
+def score_from_feed(requests: DataFrame, readings: DataFrame) -> DataFrame:
+    """Score accepted requests on the rule path, absent inputs taken from their station's last readings.
+
+    A request's station is its location, if that is a text. Inputs that neither the
+    request nor an earlier reading gives take the service defaults. ``from_station``
+    lists the inputs that readings gave.
+    """
+    parsed = req.distinct_parsed_requests(requests).where("error is null")
+    asked = parsed.select(
+        "request_id",
+        F.col("received_at").alias("asked_at"),
+        F.when(F.col("location_present"), station_key(F.col("location"))).alias("station"),
+        *[F.when(F.col(f"{f}_present"), F.col(f)).alias(f) for f in FEATURES],
+    )
+    feed = features_nan_as_null(readings).withColumn("station", station_key(F.col("location")))
+    found = last_measured(asked, feed, FEATURES)
+    taken = [F.when(F.col(f).isNull() & F.col(f"last_{f}").isNotNull(), F.lit(f)) for f in FEATURES]
+    inputs = [F.coalesce(f, f"last_{f}", F.lit(REQUEST_DEFAULTS[f])).alias(f) for f in FEATURES]
+    filled = found.select("request_id", *inputs, F.array_compact(F.array(*taken)).alias("from_station"))
+    return filled.withColumns({"prediction": risk_level(F.col("pm25")), "aqi": aqi(F.col("pm25"))})

@@ -312,6 +312,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = distinct_keys(labelled, "risk_level", ["reading_id"], [])
     # The row count bounds the number of keys, which only sizes the hash buckets.
     split = split_keys(keys, "risk_level", ["reading_id"], counts, sum(counts.values()))
+    # Written once, since light and heavy keys are expanded apart.
+    split = write_parquet(split, output_dir(spark, "stratified_split"))
     rows = expand(split, [("is_test", F.col("n_test")), ("_train", F.col("n_train"))])
     return rows.select("reading_id", "risk_level", "is_test")
 

@@ -16,8 +16,37 @@ from smogline.functions.numbers import parse_decimal, strip_space
 from smogline.sources.tables import spread
 
 
+# Texts and numbers of any length; deeper nesting than this could exhaust a task's stack.
+_STRICT_JSON = {
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": "2000",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+# A payload of at most this many characters nests less than half as deep.
+_SHORT = 1000
+
+
+def _json(text: Column) -> Column:
+    """The first JSON value of a text as VARIANT, or NULL when it has none."""
+    return F.from_json(text, "variant", _STRICT_JSON)
+
+
 def _path(key: str) -> str:
-    return f"$['{key}']"
+    return f"$[0]['{key}']"
+
+
+def _value(key: str, may_be_deep: Column) -> Column:
+    """The value of a key as VARIANT, read from the whole by path so that unknown keys are never copied.
+
+    An array or object is no valid value of any key. In a payload long enough to
+    nest deeply it is replaced by an empty one, since copying it could exhaust the stack.
+    """
+    path = _path(key)
+    holds_values = [F.try_variant_get("_w", path, kind).isNotNull() for kind in ("array<double>", "map<string,double>")]
+    return F.when(may_be_deep & (holds_values[0] | holds_values[1]), F.parse_json(F.lit("[]"))).otherwise(F.expr(f"variant_get(_w, \"{path}\")"))
 
 
 def parse_payloads(requests: DataFrame) -> DataFrame:
@@ -26,7 +55,8 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
     For each feature: ``<f>_present`` (key present), ``<f>`` (valid value or NULL).
     Text that starts with '{', ends with '}' and is one JSON value is an object.
     The parser stops after the first value, so the text is read as the first
-    element of an array whose second and last element must be an end mark.
+    element of an array whose second and last element must be an end mark, a digest
+    of the text, which no text can hold itself.
     A feature value is read through its text form: a JSON number prints as a
     decimal number and a JSON string as its content, while booleans, arrays,
     objects, NaN and infinities print as text that is not a finite decimal
@@ -37,11 +67,11 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
     shaped = text.startswith("{") & text.endswith("}")
     keys = [*FEATURES, "location"]
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    step = requests.withColumn("_w", F.when(shaped, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))))
-    alone = (F.try_variant_get("_w", "$[1]", "string") == "end") & F.expr("variant_get(_w, '$[2]')").isNull()
-    step = step.withColumn("_v", F.when(alone, F.expr("variant_get(_w, '$[0]')"))).drop("_w")
-    step = step.withColumn("is_object", F.col("_v").isNotNull())
-    step = step.withColumns({f"_r_{k}": F.expr(f"variant_get(_v, \"{_path(k)}\")") for k in keys})
+    step = requests.withColumn("_w", F.when(shaped, _json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))))
+    alone = (F.try_variant_get("_w", "$[1]", "string") == F.md5(text)) & F.expr("variant_get(_w, '$[2]')").isNull()
+    is_object = F.coalesce(alone, F.lit(False))
+    step = step.withColumn("is_object", is_object).withColumn("_w", F.when(F.col("is_object"), F.col("_w")))
+    step = step.withColumns({f"_r_{k}": _value(k, F.length(text) > _SHORT) for k in keys})
     typed = {f"_s_{f}": F.try_variant_get(F.col(f"_r_{f}"), "$", "string") for f in FEATURES}
     typed["location"] = F.when(
         F.schema_of_variant(F.col("_r_location")) == "STRING", F.try_variant_get(F.col("_r_location"), "$", "string")
@@ -53,7 +83,7 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
         valid[f] = parse_decimal(F.col(f"_s_{f}"))
     valid["location_present"] = F.col("_r_location").isNotNull()
     step = step.withColumns(valid)
-    return step.drop("_v", *[f"_r_{k}" for k in keys], *[f"_s_{f}" for f in FEATURES])
+    return step.drop("_w", *[f"_r_{k}" for k in keys], *[f"_s_{f}" for f in FEATURES])
 
 
 def reject_reason(parsed: DataFrame) -> Column:
@@ -63,7 +93,7 @@ def reject_reason(parsed: DataFrame) -> Column:
     text = strip_space(F.col("payload"))
     return (
         F.when(~F.col("is_object") & (text == ""), F.lit("payload is empty"))
-        .when(~F.col("is_object") & F.try_parse_json(text).isNotNull(), F.lit("payload is JSON but not an object"))
+        .when(~F.col("is_object") & _json(text).isNotNull(), F.lit("payload is JSON but not an object"))
         .when(~F.col("is_object"), F.lit("payload is not valid JSON"))
         .when(bad_names != "", F.concat(F.lit("invalid numeric value for: "), bad_names))
     )

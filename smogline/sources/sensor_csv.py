@@ -25,8 +25,10 @@ LANDING_FOLDER = "landing"
 # One field after a leading comma: a quoted field, or anything up to the next comma.
 # The possessive groups never backtrack, so that long fields need no deep stack.
 _FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
-# Stands for a line feed inside quotes while a text is cut into lines.
-_BREAK = "\ue000"
+# Stands for a line feed inside quotes while a text is cut into lines; the
+# mark itself, where a text holds it, is written as the second pair meanwhile.
+_MARK = "\ue000"
+_BREAK, _MARK_ITSELF = _MARK + "1", _MARK + "0"
 _KEYS = ["file_id", "line_number"]
 DATE_TIME_SOURCES = ["datetime", "date", "time", "timestamp"]
 
@@ -42,9 +44,13 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _restore(field: Column) -> Column:
+    return F.replace(F.replace(field, F.lit(_BREAK), F.lit("\n")), F.lit(_MARK_ITSELF), F.lit(_MARK))
+
+
 def _fields(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
-    return F.transform(raw, lambda field: F.replace(_unquote(field), F.lit(_BREAK), F.lit("\n")))
+    return F.transform(raw, lambda field: _restore(_unquote(field)))
 
 
 def _open_quote(line: Column) -> Column:
@@ -54,7 +60,7 @@ def _open_quote(line: Column) -> Column:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Per file: readable flag, raw and canonical header, and the data lines as field arrays."""
-    text = F.regexp_replace(F.col("content"), "^\ufeff", "")
+    text = F.replace(F.regexp_replace(F.col("content"), "^\ufeff", ""), F.lit(_MARK), F.lit(_MARK_ITSELF))
     quoted = F.transform(F.split(text, '"'), lambda part, i: F.when(i % 2 == 1, F.replace(part, F.lit("\n"), F.lit(_BREAK))).otherwise(part))
     lines = F.transform(F.split(F.array_join(quoted, '"'), "\n"), lambda l: F.regexp_replace(l, "\r$", ""))
     kept = F.filter(lines, lambda l: strip_space(l) != "")

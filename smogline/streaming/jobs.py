@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smogline.functions.indices import advice_tier, aqi, aqi_category, risk_level
 from smogline.functions.numbers import nan_to_null
+from smogline.operators.cleaning import with_calendar
 from smogline.operators.responses import RESPONSE_COLUMNS
 from smogline.plans.scoring import respond
 from smogline.sources import requests as req
@@ -107,7 +108,8 @@ def start_file_ingest(files: DataFrame, readings_sink: str, report_sink: str, ch
     """Parse each newly landed CSV upload into readings; per-file load status alongside.
 
     The timestamp source is chosen per file (datetime, else date + time, else date,
-    else timestamp), since the set of columns of future files is unknown. Features
+    else timestamp), since the set of columns of future files is unknown. Calendar
+    fields are those of that timestamp. Features
     are not filled, because medians need the whole table.
     """
 
@@ -115,9 +117,8 @@ def start_file_ingest(files: DataFrame, readings_sink: str, report_sink: str, ch
         parsed = sensor_csv.parse_files(sensor_csv.landed_csv(batch)).persist()
         try:
             sensor_csv.load_report(parsed).write.mode("overwrite").parquet(f"{report_sink}/batch_id={batch_id}")
-            sensor_csv.readings_with_file_timestamp(parsed).write.mode("overwrite").parquet(
-                f"{readings_sink}/batch_id={batch_id}"
-            )
+            readings = with_calendar(sensor_csv.readings_with_file_timestamp(parsed), "timestamp")
+            readings.write.mode("overwrite").parquet(f"{readings_sink}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
 

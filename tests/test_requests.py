@@ -81,3 +81,20 @@ def test_fixed_clock_makes_responses_repeatable(spark, messages):
     rows = first.collect()
     assert all(r["responded_at"].isoformat() == "2024-05-01T08:00:00" for r in rows)
     assert sorted(map(str, rows)) == sorted(map(str, second.collect()))
+
+
+def test_payloads_that_strain_the_parser(spark):
+    """Payloads made up for the test: an end mark inside, a very long text, deep nesting."""
+    long_name = "y" * 21_000_000
+    payloads = [
+        '{"pm25": 5},"end"],{"x":1}',
+        '{"pm25": 5}, {"x": 1}',
+        f'{{"pm25": 5, "location": "{long_name}"}}',
+        '{"pm25": 5, "x": ' + "[" * 1100 + "]" * 1100 + "}",
+        '{"pm25": ' + "[" * 1990 + "]" * 1990 + "}",
+        '{"pm25": ' + "[" * 50_000 + "]" * 50_000 + "}",
+    ]
+    parsed = req.parsed_requests(_requests(spark, payloads)).select("request_id", "pm25", F.length("location").alias("n"), F.col("error").isNull().alias("ok"))
+    rows = {r.request_id: (r.ok, r.n) for r in parsed.collect()}
+    assert [rows[k][0] for k in range(6)] == [False, False, True, True, False, False]
+    assert rows[2][1] == len(long_name)

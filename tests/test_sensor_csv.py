@@ -102,3 +102,11 @@ def test_repeated_canonical_header_takes_first_filled_field(spark):
     parsed = sensor_csv.parse_files(sensor_csv.landed_csv(files))
     got = {r["line_number"]: r["pm25"] for r in sensor_csv.scan(parsed).collect()}
     assert got == {1: 7.5, 2: 3.0}
+
+
+def test_private_use_characters_come_back_unchanged(spark):
+    """Made up for the test: the mark for quoted line feeds stands in the file itself."""
+    text = 'pm25,"loc\n1"\n1,"a\nb1"\n2,0\n'
+    files = spark.createDataFrame([(1, "landing", "f.csv", text)], "file_id long, folder string, file_name string, content string")
+    row = sensor_csv.parse_files(files).first()
+    assert row.header_raw == ["pm25", "loc\n1"] and row.rows == [["1", "a\nb1"], ["2", "0"]]

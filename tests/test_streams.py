@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
+from smogline.operators.cleaning import with_calendar
 from smogline.operators.responses import RESPONSE_COLUMNS
+from smogline.plans.ingest import INGESTED_COLUMNS
 from smogline.plans.scoring import score_batch
 from smogline.streaming import jobs as streams
 
@@ -74,7 +76,8 @@ def test_stream_ingest_no_file_lost_or_repeated(spark, sf001, tmp_path):
         streams.start_file_ingest(stream, f"{out}/readings", f"{out}/report", f"{out}/checkpoint").awaitTermination()
     got = spark.read.parquet(f"{out}/readings").drop("batch_id")
     files = spark.read.parquet(f"{sf001}/sensor_files.parquet")
-    want = sensor_csv.readings_with_file_timestamp(sensor_csv.parse_files(sensor_csv.landed_csv(files)))
+    want = with_calendar(sensor_csv.readings_with_file_timestamp(sensor_csv.parse_files(sensor_csv.landed_csv(files))), "timestamp")
+    assert set(INGESTED_COLUMNS) == set(got.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     report = spark.read.parquet(f"{out}/report")

@@ -21,6 +21,8 @@ from smogline.functions.indices import (
     rule_probabilities,
 )
 from smogline.functions.numbers import nan_to_null
+from smogline.ml.estimation import estimate_pm25
+from smogline.ml.forecast import forecast_risk
 from smogline.ml.inspect import PROFILE_SCHEMA
 from smogline.ml.persistence import load_model, serving_info
 from smogline.ml.scoring import predict, readings_scored
@@ -498,6 +500,16 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{trained.extras['out_dir']}/evaluation/report")
 
 
+def estimate_missing_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct reading's pm25 as a trained model estimates it from the other seven features."""
+    return estimate_pm25(_readings(spark, data_dir), output_dir(spark, "estimate_missing_pm25"))
+
+
+def forecast_station_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk level of each station's days beside the level forecast from the days before."""
+    return forecast_risk(_readings(spark, data_dir), output_dir(spark, "forecast_station_risk"))
+
+
 def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of arrival, how many accepted requests the model and the thresholds class differently."""
     model = trained_model(spark, data_dir).model

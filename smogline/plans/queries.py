@@ -39,6 +39,7 @@ from smogline.operators.cleaning import (
 )
 from smogline.operators.cleaning import median_fill_report as fill_report
 from smogline.operators.responses import RESPONSE_COLUMNS
+from smogline.operators.series import hourly_series
 from smogline.operators.split import distinct_keys, expand, split_keys
 from smogline.operators.validation import validate
 from smogline.plans import export, training
@@ -244,6 +245,11 @@ def high_risk_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.high_risk_days(_readings(spark, data_dir))
 
 
+def hourly_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly means per station without missing hours, short gaps interpolated; written as a table."""
+    return write_parquet(hourly_series(_readings(spark, data_dir)), output_dir(spark, "hourly_station_series"))
+
+
 def high_risk_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest run of consecutive days with a High reading per station, and when it started."""
     return reports.high_risk_streaks(_readings(spark, data_dir))

@@ -14,6 +14,8 @@ from pyspark.sql.types import DoubleType, FloatType
 from smogline.functions.indices import AQI_CATEGORIES, aqi, aqi_category, label_code, risk_level
 from smogline.functions.numbers import nan_to_null
 
+LEVELS = ["Low", "Moderate", "High"]
+
 
 def data_profile(df: DataFrame) -> DataFrame:
     """One row per column: stored rows, column count, nulls (NaN included), total nulls.
@@ -141,28 +143,38 @@ def dashboard(labelled: DataFrame, model_accuracy: float = 0.0) -> DataFrame:
     aggregate that yields the risk shares, the AQI-band shares and the summary
     together. Only aggregated rows are gathered into the document.
     """
-    month_rows = monthly_trends(labelled).select(F.struct("year", "month", "period", "avg_pm25").alias("m"))
-    place_rows = location_stats(labelled).select(
-        F.struct("location", "avg_pm25", "max_pm25", "count_pm25").alias("l")
-    )
+    return dashboard_row(monthly_trends(labelled), location_stats(labelled), labelled.agg(F.avg(nan_to_null(F.col("pm25"))).alias("avg_pm25"), *totals()), model_accuracy)
+
+
+def totals() -> list[F.Column]:
+    """Aggregates of labelled readings that the dashboard needs besides the mean; all of them can be merged."""
     p = nan_to_null(F.col("pm25"))
     band = aqi_category(F.col("aqi"))
-    levels = ["Low", "Moderate", "High"]
-    whole = labelled.agg(
+    return [
         F.count(F.lit(1)).alias("total_samples"),
         F.count(p).alias("_n"),
-        F.avg(p).alias("avg_pm25"),
         F.max(p).alias("max_pm25"),
         F.min(p).alias("min_pm25"),
-        *[F.count_if(F.col("risk_level") == lv).alias(f"_r_{lv}") for lv in levels],
+        *[F.count_if(F.col("risk_level") == lv).alias(f"_r_{lv}") for lv in LEVELS],
         *[F.count_if(band == c).alias(f"_a_{i}") for i, c in enumerate(AQI_CATEGORIES)],
-    )
+    ]
+
+
+def distributions() -> list[F.Column]:
+    """Shares of the risk levels and AQI bands from the counts in ``totals``."""
+    return [
+        _shares({lv: F.col(f"_r_{lv}") for lv in LEVELS}, F.col("_n")).alias("risk_distribution"),
+        _shares({c: F.col(f"_a_{i}") for i, c in enumerate(AQI_CATEGORIES)}, F.col("_n")).alias("aqi_distribution"),
+    ]
+
+
+def dashboard_row(months: DataFrame, places: DataFrame, whole: DataFrame, model_accuracy: float = 0.0) -> DataFrame:
+    """The dashboard from its aggregated parts: monthly trends, location statistics and one row of totals."""
+    month_rows = months.select(F.struct("year", "month", "period", "avg_pm25").alias("m"))
+    place_rows = places.select(F.struct("location", "avg_pm25", "max_pm25", "count_pm25").alias("l"))
     head_rows = whole.select(
         F.struct(
-            _shares({lv: F.col(f"_r_{lv}") for lv in levels}, F.col("_n")).alias("risk_distribution"),
-            _shares({c: F.col(f"_a_{i}") for i, c in enumerate(AQI_CATEGORIES)}, F.col("_n")).alias(
-                "aqi_distribution"
-            ),
+            *distributions(),
             F.struct(
                 "total_samples",
                 "avg_pm25",

@@ -40,12 +40,14 @@ from smogline.operators.cleaning import (
 from smogline.operators.cleaning import median_fill_report as fill_report
 from smogline.operators.responses import RESPONSE_COLUMNS
 from smogline.operators.series import hourly_series
+from smogline.operators.shifts import sensor_shifts as find_shifts
 from smogline.operators.split import distinct_keys, expand, split_keys
 from smogline.operators.validation import validate
 from smogline.plans import export, training
 from smogline.plans import ingest as ingest_job
 from smogline.plans import readings as reading_jobs
 from smogline.plans.full_run import run as run_full
+from smogline.plans.history import update_dashboard
 from smogline.plans.scoring import respond, score_batch, score_from_feed
 from smogline.sources import requests as req
 from smogline.sources import sensor_csv
@@ -250,6 +252,11 @@ def hourly_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(hourly_series(_readings(spark, data_dir)), output_dir(spark, "hourly_station_series"))
 
 
+def sensor_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a station lies lastingly higher or lower against all stations than it usually does."""
+    return find_shifts(_readings(spark, data_dir))
+
+
 def high_risk_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest run of consecutive days with a High reading per station, and when it started."""
     return reports.high_risk_streaks(_readings(spark, data_dir))
@@ -266,6 +273,11 @@ def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dashboard(labelled, 0.0)
 
 
+def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the dashboard stood at the end of each day of arrival; the current one is written as JSON."""
+    return update_dashboard(_readings(spark, data_dir), output_dir(spark, "dashboard_history"))
+
+
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard over the labelled (median-filled) readings, written as one JSON document."""
     out = output_dir(spark, "dashboard_export")

@@ -39,15 +39,16 @@ def hourly_series(readings: DataFrame) -> DataFrame:
         F.when(first, F.col("readings")).otherwise(0).alias("readings"),
         *[F.when(first, F.col(f)).alias(f) for f in FEATURES],
     )
-    return grid.select("station", "hour", "readings", *[_interpolated(f).alias(f) for f in FEATURES])
+    station = Window.partitionBy("station").rowsBetween(Window.unboundedPreceding, 0)
+    # Backwards in time: a frame that grows costs one step per row, one that shrinks is read anew for each.
+    neighbours = {"before": station.orderBy("hour"), "after": station.orderBy(F.desc("hour"))}
+    known = {f: F.when(F.col(f).isNotNull(), F.struct("hour", F.col(f).alias("value"))) for f in FEATURES}
+    found = [F.last(known[f], ignorenulls=True).over(window).alias(f"{side}_{f}") for side, window in neighbours.items() for f in FEATURES]
+    return grid.select("*", *found).select("station", "hour", "readings", *[_interpolated(f).alias(f) for f in FEATURES])
 
 
 def _interpolated(feature: str) -> Column:
-    known = F.when(F.col(feature).isNotNull(), F.struct("hour", F.col(feature).alias("value")))
-    station = Window.partitionBy("station").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.last(known, ignorenulls=True).over(station.orderBy("hour"))
-    # Backwards in time: a frame that grows costs one step per row, one that shrinks is read anew for each.
-    after = F.last(known, ignorenulls=True).over(station.orderBy(F.desc("hour")))
+    before, after = F.col(f"before_{feature}"), F.col(f"after_{feature}")
     length = F.timestamp_diff("HOUR", before["hour"], after["hour"])
     share = F.timestamp_diff("HOUR", before["hour"], F.col("hour")) / length
     line = before["value"] + (after["value"] - before["value"]) * share

@@ -28,6 +28,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size:
             stop = max(start + 1, int(np.searchsorted(ends, int(ends[start]) + size, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+        # Arrow keeps freed memory for later; several workers share a machine's memory.
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(array: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

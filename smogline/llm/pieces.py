@@ -207,7 +207,7 @@ def encode_pieces(documents: DataFrame, path: str) -> DataFrame:
     def encode(batches):
         pieces = Pieces(path)
         # Larger batches repeat more words, and each different word is encoded once.
-        for batch in small_batches(batches, size=3 << 20):
+        for batch in small_batches(batches, size=6 << 20):
             lists = pieces.encode(batch.column("text"))
             flat, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
             decoded = [pieces.decode(flat[a:b]).decode() for a, b in zip(bounds[:-1], bounds[1:])]

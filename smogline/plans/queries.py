@@ -38,6 +38,7 @@ from smogline.operators.cleaning import (
     impute_median,
 )
 from smogline.operators.cleaning import median_fill_report as fill_report
+from smogline.operators.drift import sample_distances
 from smogline.operators.responses import RESPONSE_COLUMNS
 from smogline.operators.series import hourly_series
 from smogline.operators.shifts import sensor_shifts as find_shifts
@@ -46,6 +47,7 @@ from smogline.operators.validation import validate
 from smogline.plans import export, training
 from smogline.plans import ingest as ingest_job
 from smogline.plans import readings as reading_jobs
+from smogline.plans.combined import combine_readings
 from smogline.plans.full_run import run as run_full
 from smogline.plans.history import update_dashboard
 from smogline.plans.scoring import respond, score_batch, score_from_feed
@@ -540,6 +542,27 @@ def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("differing_share", F.col("differing") / F.col("requests"))
 
 
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of arrival and feature, how far the values callers send lie from all known readings."""
+
+    def values(rows: DataFrame, keys: list[str], columns: dict) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(f).alias("feature"), c.alias("value")) for f, c in columns.items()])
+        return rows.select(*keys, F.inline(pairs)).where("value is not null")
+
+    out = output_dir(spark, "request_feature_drift")
+    month = [F.year("received_at").alias("year"), F.month("received_at").alias("month")]
+    sent = {f: F.when(F.col(f"{f}_present"), F.col(f)) for f in FEATURES}
+    accepted = _parsed(spark, data_dir).where("error is null").select(*month, *[c.alias(f) for f, c in sent.items()])
+    accepted = write_parquet(accepted, f"{out}/accepted")
+    readings = _readings(spark, data_dir).select("reading_id", *FEATURES).dropDuplicates(["reading_id"])
+    known = values(readings, [], {f: nan_to_null(F.col(f)) for f in FEATURES})
+    found = sample_distances(values(accepted, ["year", "month"], {f: F.col(f) for f in FEATURES}), known, ["year", "month"], out)
+    months = accepted.select("year", "month").distinct().withColumn("feature", F.explode(F.array(*map(F.lit, FEATURES))))
+    return months.join(found, ["year", "month", "feature"], "left").select(
+        "year", "month", "feature", F.coalesce("sent", F.lit(0)).cast("long").alias("sent"), "distance"
+    )
+
+
 def score_requests_model_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-path responses and rejects for all stored requests, both written as tables."""
     trained = trained_model(spark, data_dir)
@@ -578,6 +601,11 @@ def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_csv.load_report(_parsed_files(spark, data_dir))
 
 
+def combine_feed_and_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station feed and the uploaded CSV files as one table without repeats (written)."""
+    return combine_readings(_readings(spark, data_dir), _parsed_files(spark, data_dir), output_dir(spark, "combine_feed_and_uploads"))
+
+
 def parse_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which date or time columns of the uploads parse as timestamps in every value."""
     return sensor_csv.date_time_profile(_parsed_files(spark, data_dir))

@@ -10,13 +10,16 @@ Approach, per column:
 3. Otherwise a counting pass checks each bracket (widening it to [min, max] when
    it misses the middle ranks); once a bracket holds at most ``max_collect``
    values, its distinct values with counts are collected. Larger brackets are
-   narrowed again with a sketch over the bracket rows only.
+   narrowed again with a sketch over the bracket rows only, or, when a sketch
+   no longer narrows them, halved at a value until they are small enough.
 
 All columns advance together, so every pass is one scan of the table.
 """
 
 from __future__ import annotations
 
+import struct
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,11 +97,16 @@ def exact_medians(
                 result[columns[i]] = float(s["lo"])
                 del state[i]
                 continue
-            # Collect when the bracket is small, or when narrowing made no progress.
-            s["stalled"] = s.get("previous", None) is not None and s["inside"] >= s["previous"]
+            if "previous" in s and s["inside"] >= s["previous"]:
+                # The sketch made no progress.
+                found = halve_bracket(df, columns[i], s, max_collect)
+                if found is not None:
+                    result[columns[i]] = found
+                    del state[i]
+                    continue
             s["previous"] = s["inside"]
 
-        small = {i: s for i, s in state.items() if s["inside"] <= max_collect or s["stalled"]}
+        small = {i: s for i, s in state.items() if s["inside"] <= max_collect}
         if small:
             pairs = F.explode(
                 F.array(
@@ -144,6 +152,39 @@ def exact_medians(
     return result
 
 
+def _halfway(lo: float, hi: float) -> float:
+    """The double in the middle of all doubles from lo to hi, and below hi; 64 halvings part any two."""
+
+    def place(x: float) -> int:
+        n = struct.unpack("<q", struct.pack("<d", abs(x)))[0]
+        return -n if x < 0 else n
+
+    middle = (place(lo) + place(hi)) // 2
+    size = struct.unpack("<d", struct.pack("<q", abs(middle)))[0]
+    return -size if middle < 0 else size
+
+
+def halve_bracket(df: DataFrame, column: str, s: dict, max_collect: int) -> float | None:
+    """Halve a bracket that holds the middle ranks until it has at most ``max_collect`` values.
+
+    Returns the median when a bracket of one repeated value remains or a cut falls
+    between the two middle values, else None; ``s`` then describes the small bracket.
+    """
+    c = F.col(column)
+    k_lo, k_hi = _middle_ranks(s["n"])
+    while s["inside"] > max_collect and s["lo"] < s["hi"]:
+        low = c <= F.lit(_halfway(s["lo"], s["hi"]))
+        rows = df.where(c.between(F.lit(s["lo"]), F.lit(s["hi"])))
+        count, last, first = rows.agg(F.count_if(low), F.max(F.when(low, c)), F.min(F.when(~low, c))).first()
+        if k_hi < s["below"] + count:
+            s["hi"], s["inside"] = last, count
+        elif k_lo >= s["below"] + count:
+            s["lo"], s["below"], s["inside"] = first, s["below"] + count, s["inside"] - count
+        else:
+            return (last + first) / 2.0
+    return float(s["lo"]) if s["lo"] == s["hi"] else None
+
+
 def _bracket_groups(df: DataFrame, columns: list[str], state: dict[int, dict], max_collect: int):
     """Per column: (values below the bracket, [(value, count)] inside it), or None if too many groups."""
     entries = []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from smogline.functions.calendar import calendar_columns
 from smogline.functions.headers import canonical_header
 from smogline.operators.cleaning import feature_medians, impute_median
-from smogline.operators.medians import exact_medians
+from smogline.operators.medians import exact_medians, halve_bracket
 
 
 def test_even_count_median_is_mean_of_middle(spark):
@@ -71,6 +71,17 @@ def test_canonical_headers_and_idempotence(spark):
         assert r["cc"] == r["c"]
 
 
+@pytest.mark.parametrize("middle", [[0.0, 1e-300], [5.0] * 40, [-1e308, -2.0, 3.0]])
+def test_brackets_that_a_sketch_cannot_narrow_are_halved(spark, middle):
+    values = [-1e308, *[-k / 7 - 2 for k in range(60)], *middle, *[k / 7 + 6 for k in range(60)], 1e308]
+    df = spark.createDataFrame([(v,) for v in values], "a double")
+    # With an accuracy of 2 every bracket spans all values.
+    assert exact_medians(df, ["a"], max_collect=3, accuracy=2)["a"] == statistics.median(values)
+    s = {"n": len(values), "lo": min(values), "hi": max(values), "below": 0, "inside": len(values)}
+    found = halve_bracket(df, "a", s, 3)
+    assert s["inside"] <= 3 if found is None else found == statistics.median(values)
+
+
 def test_median_report_from_profile_matches_direct_report(spark, sf001):
     from smogline.operators.cleaning import features_nan_as_null, median_fill_report
     from smogline.operators.reports import data_profile

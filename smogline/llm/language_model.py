@@ -16,7 +16,7 @@ from smogline.sources.tables import output_dir, read_table, write_parquet
 # Bytes of context; with the byte that follows, they fill a 64-bit number.
 ORDER = 7
 END = np.uint64(1)
-# Rows of a lookup table held by every task: 12 bytes each.
+# Rows of a lookup table held by every task: 12 bytes each, 16 for word counts.
 MAX_TABLE = 1 << 22
 MAX_FREQUENT = 1 << 20
 
@@ -88,9 +88,9 @@ def _count(rows: DataFrame, values_of, kept: bool) -> DataFrame:
 
 
 def _log_gamma(x: Column) -> Column:
-    """Stirling's series at x + 6, brought back by the recurrence; exact to about 1e-10 from x = 0.5."""
+    """Stirling's series at x + 6, brought back by the recurrence; exact to about 1e-9 from x = 0.5."""
     y = x + 6
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
+    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y)
     steps = x
     for k in range(1, 6):
         steps = steps * (x + k)
@@ -140,9 +140,9 @@ def weigh_contexts(grams: DataFrame, order: int = ORDER) -> DataFrame:
     return bits.join(mixed, ["context", "decision"]).groupBy("value").agg(F.sum(F.log(chance)).alias("log"))
 
 
-def _table(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+def _table(rows: DataFrame, value: Column) -> tuple[np.ndarray, np.ndarray]:
     """A bounded lookup table on the driver: sorted keys and their values."""
-    found = rows.select("value", F.col(value).cast("float")).toArrow()
+    found = rows.select("value", value).toArrow()
     keys, values = found.column(0).to_numpy().view(np.uint64), found.column(1).to_numpy()
     order = np.argsort(keys)
     return keys[order], values[order]
@@ -194,11 +194,11 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     least = max(sizes, default=0) + 1
     while least > 0 and sum(n for size, n in sizes.items() if size >= least - 1) <= MAX_FREQUENT:
         least -= 1
-    frequent = spark.sparkContext.broadcast(_table(words.where(F.col("n") >= 2**least), "n"))
+    frequent = spark.sparkContext.broadcast(_table(words.where(F.col("n") >= 2**least), F.col("n").cast("double")))
     slices = max(1, math.ceil(logs.count() / MAX_TABLE))
 
     def scan(part: int) -> DataFrame:
-        table = spark.sparkContext.broadcast(_table(logs.where(F.pmod(F.xxhash64("value"), F.lit(slices)) == part), "log"))
+        table = spark.sparkContext.broadcast(_table(logs.where(F.pmod(F.xxhash64("value"), F.lit(slices)) == part), F.col("log").cast("float")))
 
         def score(batches):
             for batch in small_batches(batches):

@@ -717,6 +717,9 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_documents(docs, output_dir(spark, "json_export"))
 
 
-def full_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load uploads (or synthetic rows), clean, label, train, evaluate, save, dashboard, export."""
-    return run_full(spark, read_table(spark, data_dir, SENSOR_FILES), output_dir(spark, "full_training_run"))
+def full_training_run(spark: SparkSession, data_dir: str, backfill: bool = False) -> DataFrame:
+    """Load uploads (or synthetic rows), clean, label, train, evaluate, save, dashboard, export.
+
+    With ``backfill``, features that no upload carries get seeded stand-in values; otherwise they make training fail.
+    """
+    return run_full(spark, read_table(spark, data_dir, SENSOR_FILES), output_dir(spark, "full_training_run"), backfill)

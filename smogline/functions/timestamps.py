@@ -42,3 +42,8 @@ def parse_timestamp(text: Column) -> Column:
 def hour_start(ts: Column) -> Column:
     """The full wall-clock hour at or before a TIMESTAMP_NTZ, whatever the session's time zone."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def hour_number(ts: Column) -> Column:
+    """Full wall-clock hours from the start of 1970 to a TIMESTAMP_NTZ."""
+    return F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

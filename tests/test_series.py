@@ -48,3 +48,9 @@ def test_series_equals_plain_interpolation(spark, odd):
     for r in rows:
         for got, value in zip([r.readings, *[r[f] for f in FEATURES]], want[r.station, r.hour], strict=True):
             assert got == value or math.isclose(got, value, rel_tol=1e-9)
+
+
+def test_empty_hours_are_neither_sorted_nor_moved(spark, odd):
+    plan = hourly_series(spark.read.parquet(f"{odd}/air_readings.parquet"))._jdf.queryExecution().executedPlan().toString()
+    after_filling = plan[: plan.index("Generate explode")]
+    assert "Sort" not in after_filling and "Exchange" not in after_filling and "Window" not in after_filling

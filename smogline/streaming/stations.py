@@ -8,14 +8,14 @@ rows however the readings were divided into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smogline.functions.indices import advice_tier, aqi, aqi_category, risk_level
 from smogline.functions.numbers import nan_to_null
 from smogline.functions.stations import station_key
-from smogline.functions.timestamps import hour_start
+from smogline.functions.timestamps import hour_number, hour_start
 from smogline.operators.validation import reading_problems
 from smogline.sources.tables import path_exists
 
@@ -103,15 +103,22 @@ def start_rolling_means(readings: DataFrame, folder: str, checkpoint: str, avail
 def rolling_means(sums: DataFrame) -> DataFrame:
     """Mean pm25 of the 24 hours before every full hour, from hourly sums that may come in parts.
 
-    An hour counts towards the 24 full hours that follow its start.
+    An hour counts towards the 24 full hours that follow its start. Each hour with
+    readings takes along the sums of the day up to it, and gives the means until the
+    station's next such hour; no hour is copied into all the days that it counts in.
     """
     merged = sums.groupBy("station", "hour").agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"))
-    ends = F.explode(F.sequence(F.lit(1), F.lit(WINDOW_HOURS))).alias("ahead")
-    each = merged.select("station", "hour", "readings", "total", ends)
-    end = F.timestamp_add("HOUR", F.col("ahead"), F.col("hour")).alias("hour_end")
-    sums = each.groupBy("station", end).agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"))
-    mean = F.col("total") / F.col("readings")
-    return sums.select("station", "hour_end", "readings", mean.alias("mean_pm25"), risk_level(F.round(mean, 6)).alias("risk_level"))
+    station = Window.partitionBy("station").orderBy("place")
+    day = F.collect_list(F.struct("place", "readings", "total")).over(station.rangeBetween(1 - WINDOW_HOURS, 0)).alias("day")
+    until = F.coalesce(F.least(F.lead("place").over(station) - F.col("place"), F.lit(WINDOW_HOURS)), F.lit(WINDOW_HOURS)).cast("int").alias("until")
+    days = merged.withColumn("place", hour_number(F.col("hour"))).select("station", "hour", "place", day, until)
+    each = days.select("*", F.explode(F.sequence(F.lit(1), F.col("until"))).alias("ahead"))
+    inside = F.filter("day", lambda x: x["place"] >= F.col("place") + F.col("ahead") - WINDOW_HOURS)
+    ends = each.select("station", F.timestamp_add("HOUR", F.col("ahead"), F.col("hour")).alias("hour_end"), inside.alias("inside"))
+    readings = F.aggregate("inside", F.lit(0).cast("bigint"), lambda n, x: n + x["readings"])
+    total = F.aggregate("inside", F.lit(0.0), lambda n, x: n + x["total"])
+    means = ends.select("station", "hour_end", readings.alias("readings"), (total / readings).alias("mean_pm25"))
+    return means.select("*", risk_level(F.round("mean_pm25", 6)).alias("risk_level"))
 
 
 def current_rolling_means(spark: SparkSession, folder: str) -> DataFrame:

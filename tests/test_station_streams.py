@@ -71,3 +71,12 @@ def test_rolling_means_count_every_reading_once(spark, tmp_path, backwards):
 def test_tables_are_empty_before_the_first_batch(spark, tmp_path):
     assert stations.station_status(spark, str(tmp_path / "none")).count() == 0
     assert stations.current_rolling_means(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_the_24_means_of_an_hour_are_neither_sorted_nor_moved(spark):
+    sums = spark.createDataFrame([("a", START, 1, 2.0), ("a", START, 1, 4.0), ("a", START + dt.timedelta(hours=30), 1, 7.0)], stations.HOURS)
+    means = stations.rolling_means(sums)
+    plan = means._jdf.queryExecution().executedPlan().toString()
+    after_copying = plan[: plan.index("Generate explode")]
+    assert "Exchange" not in after_copying and "Sort" not in after_copying and "Aggregate" not in after_copying
+    assert {(r.readings, r.mean_pm25) for r in means.collect()} == {(2, 3.0), (1, 7.0)} and means.count() == 48

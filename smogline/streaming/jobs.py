@@ -22,7 +22,7 @@ from smogline.operators.responses import RESPONSE_COLUMNS
 from smogline.plans.scoring import respond
 from smogline.sources import requests as req
 from smogline.sources import sensor_csv
-from smogline.sources.tables import is_directory
+from smogline.sources.tables import is_directory, write_parquet
 
 # Files per micro-batch when none is given, so that a large backlog is worked off
 # in bounded batches rather than one huge first batch.
@@ -74,14 +74,12 @@ def start_reading_scores(readings: DataFrame, sink: str, checkpoint: str, availa
 
 def _request_batch_writer(messages: DataFrame, responses: str, quarantine: str, model: PipelineModel | None, accuracy: float | None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = respond(req.parsed_requests(batch), messages, model, accuracy).persist()
-        try:
-            scored.select(*RESPONSE_COLUMNS).write.mode("overwrite").parquet(f"{responses}/batch_id={batch_id}")
-            scored.where(F.col("error").isNotNull()).select("request_id", "received_at", "payload", "error").write.mode(
-                "overwrite"
-            ).parquet(f"{quarantine}/batch_id={batch_id}")
-        finally:
-            scored.unpersist()
+        # Scored once and written once; a response with its advice is far larger than its request, so none is cached.
+        scored = respond(req.parsed_requests(batch), messages, model, accuracy)
+        scored = scored.withColumn("payload", F.when(F.col("error").isNotNull(), F.col("payload")))
+        written = write_parquet(scored, f"{responses}/batch_id={batch_id}")
+        refused = written.where(F.col("error").isNotNull()).select("request_id", "received_at", "payload", "error")
+        refused.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
 
     return write_batch
 

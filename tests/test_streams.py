@@ -91,3 +91,15 @@ def test_stream_reads_a_table_stored_as_a_directory(spark, sf001, tmp_path):
     stream = streams.table_stream(spark, str(folder), "air_readings", schema)
     streams.start_reading_scores(stream, str(tmp_path / "sink"), str(tmp_path / "ckpt")).awaitTermination()
     assert spark.read.parquet(str(tmp_path / "sink")).count() == spark.read.parquet(f"{sf001}/air_readings.parquet").count()
+
+
+def test_responses_are_not_cached(spark, sf001, tmp_path, monkeypatch):
+    requests = spark.read.parquet(f"{sf001}/score_requests.parquet")
+    messages = spark.read.parquet(f"{sf001}/advice_messages.parquet")
+    monkeypatch.setattr(type(requests), "persist", None)
+    stream = streams.table_stream(spark, sf001, "score_requests", requests.schema)
+    streams.start_request_scoring(stream, messages, f"{tmp_path}/responses", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint").awaitTermination()
+    responses, refused = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("responses", "quarantine"))
+    assert responses.count() == requests.count()
+    assert refused.count() == responses.where("not success").count() > 0
+    assert refused.select("request_id", "payload").exceptAll(requests.select("request_id", "payload")).count() == 0

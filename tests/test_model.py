@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +121,22 @@ def test_failing_fold_reports_null(spark, sf001, trained, monkeypatch):
     assert by_fold[3]["accuracy"] is None
     assert all(by_fold[k]["accuracy"] is not None for k in (1, 2, 4, 5))
     assert sum(f["n_rows"] for f in folds) == trained.n_train
+
+
+@pytest.mark.parametrize(("keys_at_once", "most"), [(0, 1), (10**9, 5)])
+def test_large_folds_take_turns(spark, trained, monkeypatch, keys_at_once, most):
+    from smogline.plans import training
+
+    running, seen = [], []
+
+    def fit(*args, **kwargs):
+        running.append(1)
+        time.sleep(0.5)
+        seen.append(len(running))
+        running.pop()
+        raise RuntimeError("no fit is needed for the test")
+
+    monkeypatch.setattr(training, "fit_pipeline", fit)
+    monkeypatch.setattr(training, "MAX_KEYS_AT_ONCE", keys_at_once)
+    training.cross_validate(spark, trained)
+    assert len(seen) == 5 and max(seen) <= most and (most == 1 or max(seen) > 1)

@@ -57,3 +57,18 @@ def test_hot_key_straddling_the_quota_is_split_by_count(spark):
     assert sum(v.get(True, 0) for v in by_key.values()) == 10
     assert sum(sum(v.values()) for v in by_key.values()) == 50
     assert sum(by_key[99].values()) == 40
+
+
+def test_split_does_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    rows, results = _rows(50), []
+    for keys_per_bucket in (100, 10**9):
+        monkeypatch.setattr(split, "KEYS_PER_BUCKET", keys_per_bucket)
+        out, _ = _split(spark, rows, 3)
+        results.append(sorted((r["reading_id"], r["n_test"], tuple(r["fold_copies"])) for r in out.collect()))
+    assert results[0] == results[1]
+
+
+def test_distinct_keys_are_found_without_sorting(spark):
+    df = spark.createDataFrame(_rows(1), "reading_id bigint, risk_level string")
+    plan = split.distinct_keys(df, "risk_level", ["reading_id"], [])._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan

@@ -72,3 +72,23 @@ def test_distinct_keys_are_found_without_sorting(spark):
     df = spark.createDataFrame(_rows(1), "reading_id bigint, risk_level string")
     plan = split.distinct_keys(df, "risk_level", ["reading_id"], [])._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_row_split_equals_the_ranked_split(spark):
+    rows = _rows(2500) + [(None, "High")] * 3 + [(k, "Low") for k in range(6000, 6040) for _ in range(50)]
+    df = spark.createDataFrame([(k, c, float(k or 0)) for k, c in rows], "reading_id bigint, risk_level string, pm25 double")
+    for seed in range(4):
+        out, counts = split.split_rows(df.repartition(7), "risk_level", ["reading_id"], ["pm25"], seed=seed)
+        assert counts == {c: sum(1 for _, other in rows if other == c) for c in counts}
+        keys = split.distinct_keys(df, "risk_level", ["reading_id"], ["pm25"])
+        ranked = split.split_keys(keys, "risk_level", ["reading_id"], counts, len(rows), seed=seed)
+        per_key = [F.sum(c).alias(c) for c in ("n_test", "n_train")]
+        columns = ["risk_level", "reading_id", "pm25"]
+        got = {tuple(r) for r in out.groupBy(*columns).agg(*per_key).collect()}
+        assert got == {tuple(r) for r in ranked.select(*columns, "n_test", "n_train").collect()}
+
+
+def test_row_split_does_not_shuffle_the_rows(spark):
+    df = spark.createDataFrame(_rows(0), "reading_id bigint, risk_level string")
+    out, _ = split.split_rows(df, "risk_level", ["reading_id"], [])
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
